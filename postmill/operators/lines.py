@@ -19,24 +19,30 @@ _OUTPUT_FIELDS = ("id", "author", "created_utc", "title", "body", "num_comments"
 _REQUIRED = {"submission": SUBMISSION_FIELDS, "comment": COMMENT_FIELDS}
 
 
-def _value(key: str) -> Column:
-    return F.expr(f"variant_get(_v, '$.{key}')")
+_ALL_KEYS = tuple(dict.fromkeys([*SUBMISSION_FIELDS, *COMMENT_FIELDS, "subreddit"]))
+
+
+def _val(key: str) -> str:
+    return f"_val_{key}"
+
+
+def _kind(key: str) -> str:
+    return f"_kind_{key}"
 
 
 def _type_ok(key: str) -> Column:
     """Present key's value has the right JSON type (missing keys pass here)."""
-    v = _value(key)
-    kind = F.expr(f"schema_of_variant(variant_get(_v, '$.{key}'))")
+    kind = F.col(_kind(key))
     if key in INTEGER_FIELDS:
-        digits = F.expr(f"try_variant_get(_v, '$.{key}', 'string')").rlike("^[0-9]+$")
+        digits = F.expr(f"try_variant_get({_val(key)}, '$', 'string')").rlike("^[0-9]+$")
         ok = kind.isin(*_INTEGER_TYPES) | ((kind == "STRING") & digits)
     else:
         ok = kind.isin(*_STRING_TYPES)
-    return v.isNull() | F.coalesce(ok, F.lit(False))
+    return F.col(_val(key)).isNull() | F.coalesce(ok, F.lit(False))
 
 
 def _present(key: str) -> Column:
-    return _value(key).isNotNull()
+    return F.col(_val(key)).isNotNull()
 
 
 def _mode_rule(mode: str, make) -> Column:
@@ -47,30 +53,40 @@ def _mode_rule(mode: str, make) -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """One row per line: line_id, file, community, mode, window_start, status
+    """One row per line: line_id, community, mode, window_start, status
     ('ok', 'malformed' or 'missing_key') and the typed fields of ok lines.
 
     malformed: not exactly one JSON object (empty and cut lines included), a
     required value of the wrong type, or an unknown mode. missing_key: a
     required key of the mode is absent. A string of digits counts as a number;
     null values and extra keys are allowed.
+
+    Each stage is its own projection, so every line is parsed once and each
+    key looked up once (the optimizer keeps expensive expressions from being
+    repeated when it merges projections).
     """
     parts = F.split("file", "/")
-    with_path = lines.select(
+    parsed = lines.select(
         "line_id",
-        "file",
-        "line",
         F.element_at(parts, 2).alias("community"),
         F.element_at(parts, 3).alias("mode"),
         F.try_to_date(F.element_at(parts, 4), "yyyy-MM-dd").alias("window_start"),
+        F.trim("line").alias("_trimmed"),
         F.expr("try_parse_json(line)").alias("_v"),
     )
-    trimmed = F.trim("line")
+    looked_up = parsed.select(
+        "*",
+        F.expr("schema_of_variant(_v)").alias("_top"),
+        *[F.expr(f"variant_get(_v, '$.{k}')").alias(_val(k)) for k in _ALL_KEYS],
+    )
+    typed = looked_up.select(
+        "*", *[F.expr(f"schema_of_variant({_val(k)})").alias(_kind(k)) for k in _ALL_KEYS if k != "subreddit"]
+    )
     one_object = (
         F.col("_v").isNotNull()
-        & F.expr("schema_of_variant(_v)").startswith("OBJECT")
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
+        & F.col("_top").startswith("OBJECT")
+        & F.col("_trimmed").startswith("{")
+        & F.col("_trimmed").endswith("}")
     )
     mode = F.col("mode")
     types_ok = F.when(mode == "submission", _mode_rule("submission", _type_ok)).when(
@@ -85,7 +101,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(~keys_ok, "missing_key")
         .otherwise("ok")
     )
-    staged = with_path.withColumn("status", status)
+    staged = typed.withColumn("status", status)
     ok = F.col("status") == "ok"
 
     def field(key: str) -> Column:
@@ -94,12 +110,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         for m, keys in _REQUIRED.items():
             if key in keys:
                 in_mode = in_mode | (mode == m)
-        return F.when(ok & in_mode, F.expr(f"try_variant_get(_v, '$.{key}', '{kind}')")).alias(key)
+        return F.when(ok & in_mode, F.expr(f"try_variant_get({_val(key)}, '$', '{kind}')")).alias(key)
 
     return staged.select(
-        "line_id", "file", "community", "mode", "window_start", "status",
+        "line_id", "community", "mode", "window_start", "status",
         *[field(k) for k in _OUTPUT_FIELDS],
-        F.when(ok, F.expr("try_variant_get(_v, '$.subreddit', 'string')")).alias("subreddit"),
+        F.when(ok, F.expr(f"try_variant_get({_val('subreddit')}, '$', 'string')")).alias("subreddit"),
     )
 
 
@@ -115,5 +131,5 @@ def first_valid_records(classified: DataFrame) -> DataFrame:
 def quarantine(classified: DataFrame) -> DataFrame:
     """Invalid lines with their reason."""
     return classified.filter(F.col("status") != "ok").select(
-        "line_id", "file", "community", "mode", "window_start", F.col("status").alias("reason")
+        "line_id", "community", "mode", "window_start", F.col("status").alias("reason")
     )

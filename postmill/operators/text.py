@@ -31,9 +31,8 @@ class Lexicon:
 
 def _bounded_rows(df: DataFrame, limit: int) -> list | None:
     """The rows of ``df`` if it holds at most ``limit`` of them, else None."""
-    if df.limit(limit + 1).count() > limit:
-        return None
-    return df.collect()
+    rows = df.limit(limit + 1).collect()
+    return None if len(rows) > limit else rows
 
 
 def _inline_lemmas(lexicon: Lexicon):

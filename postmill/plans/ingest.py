@@ -15,6 +15,7 @@ from postmill.operators import lines as ln
 from postmill.operators import pages as pg
 from postmill.operators.records import current_captures, window_extract
 from postmill.sources import lake
+from postmill.sources.layout import cluster_for_write, spread
 
 
 def window_batch(records: DataFrame, community: str, mode: str, window: Window) -> DataFrame:
@@ -60,11 +61,13 @@ def land_pages(spark: SparkSession, pages: DataFrame, out_root: str) -> tuple[Da
     """Rebuild runs from response pages; write the records keyed by community,
     mode and window start and the skipped pages beside them. Returns both,
     read back."""
+    pages = spread(pages)
     records = pg.extract_runs(pg.unwrap_pages(pages))
     keyed = records.join(
         pages.select("run_id", "after_utc").distinct(), "run_id"
     ).withColumn("window_start", utc_date("after_utc")).drop("after_utc")
-    keyed.write.partitionBy("subreddit", "mode", "window_start").mode("overwrite").option(
+    keys = ["subreddit", "mode", "window_start"]
+    cluster_for_write(keyed, keys, ["run_id", "id"]).write.partitionBy(*keys).mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).parquet(f"{out_root}/records")
     pg.skipped_pages(pages).write.mode("overwrite").parquet(f"{out_root}/skipped")
@@ -86,13 +89,16 @@ def land_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> tuple[Da
     """Validate landed JSON Lines, quarantine bad lines with their reason and
     land one typed row per (mode, id) keyed by community, mode and window
     start. Returns (records, quarantine), read back."""
-    classified = ln.classify_lines(lines)
+    # Classify once: both outputs read the checkpointed result, so no line is parsed twice.
+    classified = ln.classify_lines(spread(lines)).checkpoint(eager=True)
     ln.quarantine(classified).write.mode("overwrite").parquet(f"{out_root}/quarantine")
     firsts = ln.first_valid_records(classified)
-    firsts.select(
+    keys = ["community", "mode", "window_start"]
+    landed = firsts.select(
         "line_id", "subreddit", "id", "author", "created_utc", "title", "body", "num_comments",
-        "total_awards_received", "community", "mode", "window_start",
-    ).write.partitionBy("community", "mode", "window_start").mode("overwrite").option(
+        "total_awards_received", *keys,
+    )
+    cluster_for_write(landed, keys, ["id"]).write.partitionBy(*keys).mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).parquet(f"{out_root}/records")
     return spark.read.schema(LANDED_SCHEMA).parquet(f"{out_root}/records"), spark.read.parquet(f"{out_root}/quarantine")

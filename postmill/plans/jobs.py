@@ -33,6 +33,7 @@ from postmill.plans import ingest, load, wordcount
 from postmill.session import run_folder, run_suffix
 from postmill.sources import files, lake, tables
 from postmill.sources.archive import read_table
+from postmill.sources.layout import cluster_for_write, spread
 
 COMMUNITY = DEFAULT_COMMUNITY
 WEEK = DEFAULT_WINDOW
@@ -137,7 +138,9 @@ def backfill_wordcount(spark: SparkSession, root: str) -> DataFrame:
     """Counts for every submission feed week, written partitioned by day."""
     ws = Workspace(spark, "backfill_wordcount")
     rows = wordcount.backfill_wordcount(_subs(spark, root), read_table(spark, root, "feeds"), lexicon(spark, root))
-    rows.write.partitionBy("submission_date").mode("overwrite").parquet(ws.path("wordcount"))
+    cluster_for_write(rows, ["submission_date"], ["subreddit", "word"]).write.partitionBy("submission_date").mode(
+        "overwrite"
+    ).parquet(ws.path("wordcount"))
     back = spark.read.schema(
         "subreddit STRING, window_start DATE, word STRING, wordcount BIGINT, submission_date DATE"
     ).parquet(ws.path("wordcount"))
@@ -328,7 +331,8 @@ def ingest_cursor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "response_pages")
+    # Parsing bodies is per-row CPU work: spread a few large files over all cores.
+    return spread(read_table(spark, root, "response_pages"))
 
 
 def unwrap_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -358,7 +362,7 @@ def extract_from_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def jsonl_parse(spark: SparkSession, root: str) -> DataFrame:
-    out = lines.classify_lines(read_table(spark, root, "record_lines"))
+    out = lines.classify_lines(spread(read_table(spark, root, "record_lines")))
     return out.select(
         "line_id", "mode", "status", "id", "author", "created_utc", "title", "body", "num_comments", "total_awards_received"
     )
@@ -501,14 +505,20 @@ def refresh_wordcount_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_posts(spark: SparkSession, root: str) -> DataFrame:
-    """One posts table per submission feed, each loaded over the feed's range."""
+    """One posts table per submission feed, each loaded over the feed's range.
+
+    Every feed's batch comes from one scan of the archive, staged once; each
+    feed's table is then replaced from its slice of the stage.
+    """
     ws = Workspace(spark, "backfill_posts")
     feeds = read_table(spark, root, "feeds").filter(F.col("mode") == SUBMISSION)
-    # The feeds table is configuration: a handful of rows, one load each.
+    staged = load.feed_post_batches(_subs(spark, root), feeds, ws.path("stage"))
     out = None
+    # The feeds table is configuration: a handful of rows, one table each.
     for f in feeds.select("feed_id", "subreddit", "start_date", "end_date").collect():
         table = ws.table(f"posts_feed_{f.feed_id}")
-        load.load_feed_posts(spark, table, _subs(spark, root), f.subreddit, Window.of_dates(f.start_date, f.end_date))
+        batch = staged.filter(F.col("feed_id") == f.feed_id).drop("feed_id")
+        load.load_posts_batch(spark, table, batch, Window.of_dates(f.start_date, f.end_date))
         rows = spark.table(table).select(F.lit(f.subreddit).alias("subreddit"), *load.POSTS_DDL_COLUMNS)
         out = rows if out is None else out.unionByName(rows)
     return out

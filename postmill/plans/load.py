@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmill.config import COMMENT, SUBMISSION, Window, date_column
-from postmill.operators.records import project_comments_table, project_warehouse
+from postmill.functions.time import utc_date
+from postmill.operators.records import current_captures, project_comments_table, project_warehouse
 from postmill.operators.text import Lexicon
 from postmill.plans.ingest import window_batch
 from postmill.plans.wordcount import wordcount_by_date
 from postmill.sources import tables
+from postmill.sources.layout import cluster_for_write
 
 POSTS_DDL = "id STRING, title STRING, author STRING, num_comments BIGINT, total_awards_received BIGINT, submission_date DATE"
 POSTS_DDL_COLUMNS = ("id", "title", "author", "num_comments", "total_awards_received", "submission_date")
@@ -67,10 +69,43 @@ def append_wordcount(spark: SparkSession, table: str, counts: DataFrame, mode: s
     tables.append(spark, table, counts.select("word", F.col("wordcount").cast("long"), day))
 
 
-def load_feed_posts(spark: SparkSession, table: str, submissions: DataFrame, community: str, window: Window) -> None:
-    """Load a feed's whole range (any number of weeks) into its posts table.
+def load_posts_batch(spark: SparkSession, table: str, batch: DataFrame, window: Window) -> None:
+    """Replace a window (any number of weeks) of a posts table with ``batch``.
 
-    Weeks never share a day, so loading the range at once equals loading its
+    Weeks never share a day, so loading a range at once equals loading its
     weeks one by one, in any order or repeatedly.
     """
-    load_posts_window(spark, table, submissions, community, window)
+    tables.create_partitioned_table(spark, table, POSTS_DDL, "submission_date")
+    tables.replace_window(spark, table, batch, "submission_date", window)
+
+
+def feed_post_batches(submissions: DataFrame, feeds: DataFrame, stage: str) -> DataFrame:
+    """Posts-table rows of every feed over its whole range, from one scan.
+
+    Records join their feed by community (feeds are a small table) and range;
+    the current capture is taken per (feed, id). The result is written once,
+    partitioned by feed, and returned read back.
+    """
+    f = feeds.select("feed_id", F.lower("subreddit").alias("_key"), "start_date", "end_date")
+    r = submissions.select(
+        "id", F.lower("subreddit").alias("_key"), "title", "author", "created_utc", "num_comments",
+        "total_awards_received", "retrieved_utc",
+    )
+    start, end = F.unix_date("start_date").cast("long") * 86400, F.unix_date("end_date").cast("long") * 86400
+    tagged = r.join(f, (r["_key"] == f["_key"]) & (r["created_utc"] >= start) & (r["created_utc"] < end))
+    cur = current_captures(
+        tagged.select("feed_id", "id", "title", "author", "created_utc", "num_comments", "total_awards_received", "retrieved_utc"),
+        columns=["title", "author", "created_utc", "num_comments", "total_awards_received"],
+        key=["feed_id", "id"],
+    )
+    batch = cur.select(
+        "feed_id", "id", "title", "author", "num_comments", "total_awards_received",
+        utc_date("created_utc").alias("submission_date"),
+    )
+    cluster_for_write(batch, ["feed_id"], ["submission_date", "id"]).write.partitionBy("feed_id").mode(
+        "overwrite"
+    ).parquet(stage)
+    return batch.sparkSession.read.schema(
+        "id STRING, title STRING, author STRING, num_comments BIGINT, total_awards_received BIGINT, "
+        "submission_date DATE, feed_id BIGINT"
+    ).parquet(stage)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from postmill.config import as_date, flat_schema
+from postmill.sources.layout import cluster_for_write
 
 LAKE_KEYS = ("subreddit", "mode", "window_start")
 _KEY_TYPES = {"subreddit": T.StringType(), "mode": T.StringType(), "window_start": T.DateType()}
@@ -37,7 +38,8 @@ def publish(df: DataFrame, root: str) -> None:
     """Write rows carrying the key columns; each key present replaces its folder,
     keys absent from ``df`` stay as they are (dynamic partition overwrite)."""
     (
-        df.write.partitionBy(*LAKE_KEYS)
+        cluster_for_write(df, LAKE_KEYS, ["id"] if "id" in df.columns else [])
+        .write.partitionBy(*LAKE_KEYS)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(root)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmill.config import Window
+from postmill.sources.layout import cluster_for_write
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -36,12 +37,14 @@ def create_partitioned_table_as(spark: SparkSession, table: str, df: DataFrame,
     """Create and fill the table from ``df`` on the first run; later runs do nothing."""
     if spark.catalog.tableExists(table):
         return
-    df.write.partitionBy(partition_col).format("parquet").saveAsTable(table)
+    cluster_for_write(df, [partition_col]).write.partitionBy(partition_col).format("parquet").saveAsTable(table)
 
 
 def append(spark: SparkSession, table: str, df: DataFrame) -> None:
     """Insert rows by position, with no key check."""
-    df.write.insertInto(table)
+    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    ordered = df.toDF(*spark.table(table).columns)
+    cluster_for_write(ordered, parts).write.insertInto(table)
 
 
 def drop_days(spark: SparkSession, table: str, partition_col: str, days: Iterable[dt.date]) -> None:
@@ -67,6 +70,28 @@ def _batch_days(batch: DataFrame, partition_col: str) -> list[dt.date]:
     return [r[0] for r in batch.select(partition_col).distinct().collect()]
 
 
+def _staged(batch: DataFrame) -> DataFrame:
+    """The batch written once to the checkpoint folder, so validating it and
+    inserting it read the same rows without computing them twice."""
+    return batch.checkpoint(eager=True)
+
+
+def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_cols: list[str]) -> None:
+    """Dynamic partition overwrite: only partitions present in ``rows`` change.
+
+    ``insertInto`` ignores the writer option, so the session setting is set
+    around the write and restored after it.
+    """
+    columns = spark.table(table).columns
+    clustered = cluster_for_write(rows.select(*columns), partition_cols, [c for c in columns if c not in partition_cols][:1])
+    previous = spark.conf.get(_OVERWRITE_MODE)
+    spark.conf.set(_OVERWRITE_MODE, "dynamic")
+    try:
+        clustered.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(_OVERWRITE_MODE, previous)
+
+
 def replace_window(spark: SparkSession, table: str, batch: DataFrame, partition_col: str, window: Window) -> None:
     """Make the window's days of ``table`` hold exactly ``batch``.
 
@@ -75,18 +100,14 @@ def replace_window(spark: SparkSession, table: str, batch: DataFrame, partition_
     are dropped afterwards. Running it twice gives the same table.
     """
     allowed = set(window.days)
-    days = _batch_days(batch, partition_col)
+    staged = _staged(batch)
+    days = _batch_days(staged, partition_col)
     outside = [d for d in days if d not in allowed]
     if outside:
-        raise ValueError(f"batch holds days outside {window.first_day}..{window.last_day}: {sorted(map(str, (d for d in outside if d)))}")
+        shown = sorted(str(d) for d in outside)[:5]
+        raise ValueError(f"batch holds days outside {window.first_day}..{window.last_day}: {shown}")
     if days:
-        previous = spark.conf.get(_OVERWRITE_MODE)
-        spark.conf.set(_OVERWRITE_MODE, "dynamic")
-        try:
-            columns = spark.table(table).columns
-            batch.select(*columns).write.insertInto(table, overwrite=True)
-        finally:
-            spark.conf.set(_OVERWRITE_MODE, previous)
+        _overwrite_partitions(spark, table, staged, [partition_col])
     drop_days(spark, table, partition_col, allowed - set(days))
 
 
@@ -102,17 +123,13 @@ def replace_partitions(
     """Make the partitions named by ``keys`` hold exactly ``rows``: partitions
     with rows are overwritten, the other named ones are dropped. ``rows`` must
     only hold keys from ``keys``; other partitions stay untouched."""
-    present = {tuple(r) for r in rows.select(*partition_cols).distinct().collect()}
+    staged = _staged(rows)
+    present = {tuple(r) for r in staged.select(*partition_cols).distinct().collect()}
     stray = present - set(keys)
     if stray:
         raise ValueError(f"rows outside the partitions being replaced: {sorted(stray)[:5]}")
     if present:
-        previous = spark.conf.get(_OVERWRITE_MODE)
-        spark.conf.set(_OVERWRITE_MODE, "dynamic")
-        try:
-            rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-        finally:
-            spark.conf.set(_OVERWRITE_MODE, previous)
+        _overwrite_partitions(spark, table, staged, partition_cols)
     gone = sorted(set(keys) - present)
     if gone:
         specs = [
