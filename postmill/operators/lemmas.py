@@ -1,0 +1,79 @@
+"""A lemma dictionary derived from the corpus itself.
+
+Where no pretrained lemma model is at hand, English inflections can still be
+undone by suffix rules, provided a rule's result is a real word. The corpus
+supplies the words: a candidate lemma is accepted only when it occurs as a
+token of the corpus. Supplied irregular forms ('fell' -> 'fall') win over
+the rules. Everything is a Spark job over the distinct tokens: candidates are
+exploded, joined to the token set, and the first accepted candidate per form
+is kept.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# English inflection rules, tried in this order: (suffix pattern, replacement).
+# Doubled final consonants ('stopped', 'running', 'bigger') are undone by the
+# back-referencing rules.
+SUFFIX_RULES = [
+    ("ies$", "y"),
+    ("sses$", "ss"),
+    ("xes$", "x"),
+    ("ches$", "ch"),
+    ("shes$", "sh"),
+    ("zes$", "z"),
+    ("ses$", "s"),
+    ("es$", "e"),
+    ("es$", ""),
+    ("([^su])s$", "$1"),
+    ("ied$", "y"),
+    ("([^aeiou])\\1ed$", "$1"),
+    ("ed$", "e"),
+    ("ed$", ""),
+    ("ying$", "ie"),
+    ("([^aeiou])\\1ing$", "$1"),
+    ("ing$", "e"),
+    ("ing$", ""),
+    ("ier$", "y"),
+    ("iest$", "y"),
+    ("([^aeiou])\\1er$", "$1"),
+    ("([^aeiou])\\1est$", "$1"),
+    ("er$", ""),
+    ("er$", "e"),
+    ("est$", ""),
+    ("est$", "e"),
+]
+
+# Forms shorter than this are left alone ('is', 'as', 'bed').
+MIN_FORM_LENGTH = 4
+
+
+def candidate_lemmas(form_col: str = "form"):
+    """Array of (rule position, candidate) for a form, one per matching rule."""
+    form = F.col(form_col)
+    cands = []
+    for i, (pattern, repl) in enumerate(SUFFIX_RULES):
+        cand = F.when(form.rlike(pattern), F.regexp_replace(form, pattern, repl))
+        cands.append(F.struct(F.lit(i).alias("rule"), cand.alias("lemma")))
+    return F.filter(F.array(*cands), lambda c: c["lemma"].isNotNull() & (c["lemma"] != form))
+
+
+def derive_lemmas(tokens: DataFrame, irregular: DataFrame | None = None) -> DataFrame:
+    """(form, lemma) for every distinct token with an accepted lemma.
+
+    ``tokens`` has one column ``token`` (repeats allowed); ``irregular`` is a
+    supplied (form, lemma) dictionary whose entries take priority.
+    """
+    words = tokens.select(F.col("token").alias("lemma")).distinct()
+    forms = words.select(F.col("lemma").alias("form")).filter(F.length("form") >= MIN_FORM_LENGTH)
+    cands = forms.select("form", F.explode(candidate_lemmas("form")).alias("c")).select(
+        "form", F.col("c.rule").alias("rule"), F.col("c.lemma").alias("lemma")
+    )
+    accepted = cands.join(words, "lemma", "left_semi")
+    best = accepted.groupBy("form").agg(F.min_by("lemma", "rule").alias("lemma"))
+    if irregular is None:
+        return best
+    given = irregular.select("form", "lemma")
+    return best.join(given, "form", "left_anti").unionByName(given)

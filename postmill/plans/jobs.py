@@ -28,6 +28,7 @@ from postmill.functions import text as tx
 from postmill.functions.ids import base36_to_long, base36_valid
 from postmill.functions.time import utc_date, week_start_of_epoch
 from postmill.operators import activity, audit, lines, pages, ranking, records, terms, windows
+from postmill.operators import lemmas as lemmas_op
 from postmill.operators.text import Lexicon, text_terms
 from postmill.plans import ingest, load, wordcount
 from postmill.session import run_folder, run_suffix
@@ -286,6 +287,22 @@ def text_terms_job(spark: SparkSession, root: str) -> DataFrame:
     return _stage(spark, root, "terms")
 
 
+def lemmatize_pretrained(spark: SparkSession, root: str) -> DataFrame:
+    """Normalized title tokens lemmatized with an English dictionary built from
+    the archive: suffix rules whose result is itself a token of the archive,
+    with the supplied lemma table for irregular forms. This stands in for a
+    downloaded pretrained lemma model; the derived dictionary is large, so it
+    is joined to the tokens rather than inlined."""
+    cur = _current_titles(spark, root)
+    norm = cur.select("id", tx.normalize(tx.whitespace_pieces("title")).alias("toks"))
+    derived = lemmas_op.derive_lemmas(
+        norm.select(F.explode("toks").alias("token")), read_table(spark, root, "lemmas")
+    )
+    lex = Lexicon(derived, None)
+    staged = text_terms(cur, "title", lex, key_cols=["id"], keep_stages=True)
+    return staged.select("id", F.col("text_lemmas").alias("tokens"))
+
+
 # Extraction order and paging.
 
 

@@ -1,0 +1,25 @@
+"""Corpus-derived lemmas: rules accepted only when their result is a corpus word."""
+
+from postmill.operators.lemmas import derive_lemmas
+
+# made up for the test: a small vocabulary of inflected and base forms
+WORDS = (
+    "stocks stock falling fall fell running run stopped stop bigger big things thing trading trade "
+    "buys buy classes class bus dividends dividend rallies rally rallied hikes hike taxes tax hands"
+).split()
+
+
+def test_rules_need_a_known_lemma(spark):
+    toks = spark.createDataFrame([(w,) for w in WORDS], "token string")
+    got = dict(map(tuple, derive_lemmas(toks).collect()))
+    assert got["stopped"] == "stop" and got["running"] == "run" and got["bigger"] == "big"
+    assert got["rallied"] == "rally" and got["rallies"] == "rally" and got["trading"] == "trade"
+    assert got["classes"] == "class" and got["taxes"] == "tax"
+    assert "bus" not in got and "hands" not in got and "fell" not in got
+
+
+def test_irregular_forms_win(spark):
+    toks = spark.createDataFrame([(w,) for w in WORDS], "token string")
+    irregular = spark.createDataFrame([("fell", "fall"), ("stocks", "equity")], "form string, lemma string")
+    got = dict(map(tuple, derive_lemmas(toks, irregular).collect()))
+    assert got["fell"] == "fall" and got["stocks"] == "equity" and got["running"] == "run"
