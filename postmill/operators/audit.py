@@ -21,7 +21,7 @@ def posts_table_reconcile(posts_table: DataFrame, submissions: DataFrame, commun
         submissions.filter(community_is(community)).select("id", "created_utc", "num_comments", "retrieved_utc"),
         columns=["created_utc", "num_comments"],
     ).withColumn("_day", utc_date("created_utc"))
-    source = source.join(days, "_day", "left_semi").select(
+    source = source.join(F.broadcast(days), "_day", "left_semi").select(
         "id", F.col("num_comments").alias("source_num_comments"), F.lit(True).alias("_in_source")
     )
     table = posts_table.groupBy("id").agg(

@@ -23,7 +23,7 @@ def global_rank(df: DataFrame, order: Sequence[str], rank_col: str = "rank", par
     first, so the partition sizes and the rows they offset come from the same
     data even if a task is retried.
     """
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     numbered = sorted_rows.select(
         "*",

@@ -173,6 +173,7 @@ def count_vectors(
     group = list(group_cols)
     sizes = vocab_ranked.groupBy(*group).agg(F.count(F.lit(1)).cast("int").alias("size"))
     cells = stats_days.join(vocab_ranked.select(*group, "word", "rank"), [*group, "word"])
+    # Both sides hold at most the capped vocabulary per window, so the join is small.
     per_day = cells.groupBy(*group, day_col).agg(
         F.array_sort(F.collect_list(F.struct((F.col("rank") - 1).alias("i"), F.col("wordcount").alias("c")))).alias("_cells")
     )

@@ -44,6 +44,7 @@ def feed_windows(feeds: DataFrame, submissions: DataFrame, comments: DataFrame)
         r = records.select("id", F.lower("subreddit").alias("_key"), utc_date("created_utc").alias("_day"))
         # Records join their feed by community (the feeds table is small and
         # broadcast) and fall in the window holding their day.
+        f = F.broadcast(f)
         tagged = r.join(f, (r["_key"] == f["_key"]) & (r["_day"] >= f["window_start"]) & (r["_day"] < f["window_end"]))
         per_id = tagged.groupBy("feed_id", "window_start", "id").agg(F.count(F.lit(1)).alias("_n"))
         return per_id.groupBy("feed_id", "window_start").agg(F.count(F.lit(1)).alias("records"))

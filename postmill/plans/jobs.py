@@ -189,6 +189,8 @@ def vocabulary_top_k(spark: SparkSession, root: str) -> DataFrame:
 def vocabulary_filter(spark: SparkSession, root: str) -> DataFrame:
     t = wordcount.window_terms(_subs(spark, root), lexicon(spark, root), COMMUNITY, WEEK)
     occ = t.select("window_start", "id", F.posexplode("terms").alias("_p", "word"))
+    # The vocabulary is far smaller than the occurrences; adaptive execution
+    # broadcasts it when its measured size allows, else it is a shuffled semi-join.
     vocab = _week_vocab(spark, root).select("window_start", "word")
     kept = occ.join(vocab, ["window_start", "word"], "left_semi")
     return kept.select("id", (F.col("_p") + 1).cast("int").alias("pos"), "word")

@@ -92,6 +92,7 @@ def feed_post_batches(submissions: DataFrame, feeds: DataFrame, stage: str) -> D
         "total_awards_received", "retrieved_utc",
     )
     start, end = F.unix_date("start_date").cast("long") * 86400, F.unix_date("end_date").cast("long") * 86400
+    f = F.broadcast(f)
     tagged = r.join(f, (r["_key"] == f["_key"]) & (r["created_utc"] >= start) & (r["created_utc"] < end))
     cur = current_captures(
         tagged.select("feed_id", "id", "title", "author", "created_utc", "num_comments", "total_awards_received", "retrieved_utc"),

@@ -117,7 +117,7 @@ def feed_weeks_of_records(records: DataFrame, feeds: DataFrame, mode: str, text_
 
     Weeks start at the feed's start_date and every 7 days after, while the
     start is before end_date. Feeds are a small configuration table, so the
-    planner broadcasts them; the records are never shuffled for this step.
+    feeds are broadcast; the records are never shuffled for this step.
     """
     f = feeds.filter(F.col("mode") == mode).select(
         F.col("subreddit").alias("feed_subreddit"),
@@ -128,6 +128,8 @@ def feed_weeks_of_records(records: DataFrame, feeds: DataFrame, mode: str, text_
     r = records.select(
         "id", F.lower("subreddit").alias("_key"), "author", text_col, "created_utc", "retrieved_utc"
     ).withColumn("_day", utc_date("created_utc"))
+    # Feeds are configuration, one row per community and mode: broadcast them.
+    f = F.broadcast(f)
     joined = r.join(f, (r["_key"] == f["_feed_key"]) & (r["_day"] >= f["start_date"]) & (r["_day"] < f["end_date"]))
     offset = F.floor(F.datediff("_day", "start_date") / F.lit(7)).cast("int") * F.lit(7)
     week = F.date_add("start_date", offset)
