@@ -48,38 +48,39 @@ def daily_post_activity(submissions: DataFrame) -> DataFrame:
 
 
 def daily_comment_activity(comments: DataFrame) -> DataFrame:
+    """Per community and day: comments, distinct threads, distinct counted
+    authors, removed comments and top-level replies, from current captures.
+
+    One scan: each comment emits a thread row and an author row; the first
+    aggregation is keyed by (community, day, kind, key), which spreads a hot
+    day over many tasks, and the second counts keys per day.
+    """
     cur = current_captures(
         comments.select("id", "link_id", "parent_id", "subreddit", "author", "body", "created_utc", "retrieved_utc"),
         columns=["link_id", "parent_id", "subreddit", "author", "body", "created_utc"],
     )
-    rows = cur.select(
-        F.lower("subreddit").alias("subreddit"),
-        utc_date("created_utc").alias("day"),
-        "author",
-        "link_id",
-        F.coalesce(F.col("body").isin("[deleted]", "[removed]"), F.lit(False)).cast("long").alias("removed"),
-        F.coalesce(F.col("parent_id").startswith("t3_"), F.lit(False)).cast("long").alias("top"),
+    removed = F.coalesce(F.col("body").isin("[deleted]", "[removed]"), F.lit(False)).cast("long")
+    top = F.coalesce(F.col("parent_id").startswith("t3_"), F.lit(False)).cast("long")
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    keyed = F.array(
+        F.struct(F.lit("thread").alias("kind"), F.col("link_id").alias("key"), one.alias("n"), removed.alias("removed"), top.alias("top")),
+        F.struct(F.lit("author").alias("kind"), F.when(counted_author(), F.col("author")).alias("key"), zero.alias("n"), zero.alias("removed"), zero.alias("top")),
     )
-    totals = rows.groupBy("subreddit", "day").agg(
-        F.count(F.lit(1)).alias("comments"), F.sum("removed").alias("removed"), F.sum("top").alias("top_level")
+    rows = cur.select(
+        F.lower("subreddit").alias("subreddit"), utc_date("created_utc").alias("day"), F.explode(keyed).alias("e")
+    ).select("subreddit", "day", "e.*")
+    per_key = rows.groupBy("subreddit", "day", "kind", "key").agg(
+        F.sum("n").alias("n"), F.sum("removed").alias("removed"), F.sum("top").alias("top")
     )
-    threads = rows.groupBy("subreddit", "day", "link_id").agg(F.count(F.lit(1)).alias("_n")).groupBy(
-        "subreddit", "day"
-    ).agg(F.count(F.lit(1)).alias("threads"))
-    authors = rows.filter(counted_author()).groupBy("subreddit", "day", "author").agg(F.count(F.lit(1)).alias("_n")).groupBy(
-        "subreddit", "day"
-    ).agg(F.count(F.lit(1)).alias("authors"))
-    out = totals.join(threads, ["subreddit", "day"], "left").join(authors, ["subreddit", "day"], "left")
-    z = F.lit(0)
-    return out.select(
-        "subreddit",
-        "day",
-        F.col("comments").cast("long").alias("comments"),
-        F.coalesce("threads", z).cast("long").alias("threads"),
-        F.coalesce("authors", z).cast("long").alias("authors"),
-        F.col("removed").cast("long").alias("removed"),
-        F.col("top_level").cast("long").alias("top_level"),
+    has_key = F.col("key").isNotNull()
+    out = per_key.groupBy("subreddit", "day").agg(
+        F.sum("n").alias("comments"),
+        F.count(F.when((F.col("kind") == "thread") & has_key, 1)).alias("threads"),
+        F.count(F.when((F.col("kind") == "author") & has_key, 1)).alias("authors"),
+        F.sum("removed").alias("removed"),
+        F.sum("top").alias("top_level"),
     )
+    return out.select("subreddit", "day", *[F.col(c).cast("long").alias(c) for c in ("comments", "threads", "authors", "removed", "top_level")])
 
 
 def comments_per_thread(comments: DataFrame, submissions: DataFrame) -> DataFrame:

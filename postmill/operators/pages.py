@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmill.functions.ids import base36_to_long
+from postmill.session import materialize
 
 RECORD_DDL = (
     "id STRING, created_utc BIGINT, author STRING, title STRING, body STRING, "
@@ -41,8 +42,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 def unwrap_pages(pages: DataFrame) -> DataFrame:
     """One row per record of a usable page: page_id, run_id, subreddit, mode,
     window bounds, page, pos (1-based), the record's fields and ``text`` (title
-    in submission mode, body in comment mode)."""
-    parsed = parse_pages(pages).filter("usable")
+    in submission mode, body in comment mode). Accepts raw or parsed pages."""
+    parsed = (pages if "records" in pages.columns else parse_pages(pages)).filter("usable")
     rows = parsed.select(
         "page_id", "run_id", "subreddit", "mode", "after_utc", "before_utc", "page",
         F.posexplode("records").alias("_pos", "r"),
@@ -93,6 +94,7 @@ def high_water_filter(records: DataFrame) -> DataFrame:
     page, small), joined back to the records, plus the first visit of each
     id_num within its page. No task ever sorts a whole run.
     """
+    records = materialize(records.select("run_id", "page", "pos", "id", "id_num", "created_utc"))
     page_max = records.groupBy("run_id", "page").agg(F.max("id_num").alias("_page_max"))
     earlier = Window.partitionBy("run_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     prior = page_max.withColumn("_prior", F.max("_page_max").over(earlier)).select("run_id", "page", "_prior")
@@ -107,14 +109,14 @@ def high_water_filter(records: DataFrame) -> DataFrame:
 def run_report(pages: DataFrame) -> DataFrame:
     """Per run: requests, failed, broken, records, distinct_ids, repeated,
     kept_high_water, lost_high_water and outside_window."""
-    parsed = parse_pages(pages)
+    parsed = materialize(parse_pages(pages))
     req = parsed.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(F.when(F.col("status") != 200, 1).otherwise(0)).alias("failed"),
         F.sum(F.when((F.col("status") == 200) & ~F.col("usable"), 1).otherwise(0)).alias("broken"),
         F.sum(F.when(F.col("usable"), F.size("records")).otherwise(0)).alias("records"),
     )
-    recs = unwrap_pages(pages)
+    recs = unwrap_pages(parsed)
     per_id = recs.groupBy("run_id", "id").agg(
         F.max(
             F.when(

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmill.config import MIN_DOC_FREQ, VOCAB_SIZE
+from postmill.session import materialize
 
 # Windows up to this many days keep their per-day counts in one aggregation
 # row per term; longer windows aggregate per (term, day) and sum over a window.
@@ -114,9 +115,11 @@ def limit_vocabulary(vocab: DataFrame, group_cols: Sequence[str], k: int = VOCAB
     """Keep at most ``k`` terms per window: most occurrences first, ties by word.
 
     Only the frequency class straddling the cut is ranked by word; every other
-    term is kept or dropped by its class alone.
+    term is kept or dropped by its class alone. The vocabulary is read twice
+    (histogram and rows), so it is materialized once first.
     """
     group = list(group_cols)
+    vocab = materialize(vocab)
     ranked = vocab.join(_freq_histogram(vocab, group), [*group, "term_freq"])
     whole = ranked.filter(F.col("_above") + F.col("_n_tf") <= k)
     edge = ranked.filter((F.col("_above") < k) & (F.col("_above") + F.col("_n_tf") > k))
@@ -128,6 +131,7 @@ def limit_vocabulary(vocab: DataFrame, group_cols: Sequence[str], k: int = VOCAB
 def rank_vocabulary(vocab: DataFrame, group_cols: Sequence[str], k: int = VOCAB_SIZE) -> DataFrame:
     """Add ``rank`` (1-based, by term_freq descending then word) and keep ranks <= k."""
     group = list(group_cols)
+    vocab = materialize(vocab)
     ranked = vocab.join(_freq_histogram(vocab, group), [*group, "term_freq"])
     ranked = ranked.filter(F.col("_above") < k)
     by_word = Window.partitionBy(*group, "term_freq").orderBy("word")
@@ -196,6 +200,7 @@ def terms_by_day(terms: DataFrame, group_cols: Sequence[str], day_col: str) -> D
     per-day gather holds distinct terms with counts and expands them at the end.
     """
     group = list(group_cols)
+    terms = materialize(terms.select(*group, day_col, "terms"))
     days = terms.select(*group, day_col).distinct()
     counts = terms.select(*group, day_col, F.explode("terms").alias("word")).groupBy(*group, day_col, "word").count()
     gathered = counts.groupBy(*group, day_col).agg(

@@ -31,7 +31,7 @@ from postmill.operators import activity, audit, lines, pages, ranking, records,
 from postmill.operators import lemmas as lemmas_op
 from postmill.operators.text import Lexicon, text_terms
 from postmill.plans import ingest, load, wordcount
-from postmill.session import run_folder, run_suffix
+from postmill.session import materialize, run_folder, run_suffix
 from postmill.sources import files, lake, tables
 from postmill.sources.archive import read_table
 from postmill.sources.layout import cluster_for_write, spread
@@ -187,18 +187,18 @@ def vocabulary_top_k(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vocabulary_filter(spark: SparkSession, root: str) -> DataFrame:
-    t = wordcount.window_terms(_subs(spark, root), lexicon(spark, root), COMMUNITY, WEEK)
+    t = materialize(wordcount.window_terms(_subs(spark, root), lexicon(spark, root), COMMUNITY, WEEK))
     occ = t.select("window_start", "id", F.posexplode("terms").alias("_p", "word"))
     # The vocabulary is far smaller than the occurrences; adaptive execution
     # broadcasts it when its measured size allows, else it is a shuffled semi-join.
-    vocab = _week_vocab(spark, root).select("window_start", "word")
+    vocab = terms.vocabulary(terms.term_stats(t, ["window_start"], "day", len(WEEK.days))).select("window_start", "word")
     kept = occ.join(vocab, ["window_start", "word"], "left_semi")
     return kept.select("id", (F.col("_p") + 1).cast("int").alias("pos"), "word")
 
 
 def count_vectors_by_date(spark: SparkSession, root: str) -> DataFrame:
-    t = wordcount.window_terms(_subs(spark, root), lexicon(spark, root), COMMUNITY, WEEK)
-    stats = terms.term_stats(t, ["window_start"], "day", len(WEEK.days))
+    t = materialize(wordcount.window_terms(_subs(spark, root), lexicon(spark, root), COMMUNITY, WEEK))
+    stats = materialize(terms.term_stats(t, ["window_start"], "day", len(WEEK.days)))
     ranked = terms.rank_vocabulary(terms.vocabulary(stats), ["window_start"])
     day_rows = terms.daily_rows(stats, ["window_start"], "submission_date")
     days = t.select("window_start", F.col("day").alias("submission_date")).distinct()
@@ -221,7 +221,7 @@ def term_trend_weekly(spark: SparkSession, root: str) -> DataFrame:
     feeds = read_table(spark, root, "feeds")
     feed = feeds.filter((F.col("mode") == SUBMISSION) & (F.col("subreddit") == COMMUNITY))
     rows = wordcount.backfill_wordcount(_subs(spark, root), feed, lexicon(spark, root))
-    weekly = rows.groupBy("subreddit", "window_start", "word").agg(F.sum("wordcount").cast("long").alias("weekly_count"))
+    weekly = materialize(rows.groupBy("subreddit", "window_start", "word").agg(F.sum("wordcount").cast("long").alias("weekly_count")))
     prev = weekly.select(
         "subreddit", F.date_add("window_start", 7).alias("window_start"), "word", F.col("weekly_count").alias("_prev")
     )

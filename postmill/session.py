@@ -50,3 +50,15 @@ def run_folder(spark: SparkSession, label: str) -> str:
 def run_suffix() -> str:
     """A short unique suffix for names (views, databases) owned by one run."""
     return uuid.uuid4().hex[:12]
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it from there.
+
+    Used where a plan reads the same intermediate result more than once
+    (a self-join, a union of two branches): without it each branch recomputes
+    the whole upstream, scans and shuffles included. The checkpoint also cuts
+    the lineage, so a lost executor never forces a recomputation from the
+    sources.
+    """
+    return df.checkpoint(eager=True)

@@ -1,6 +1,7 @@
 """Physical plans: pruned, filtered scans and no Python in the flagship job."""
 
-from postmill.plans import jobs
+from postmill.operators import terms
+from postmill.plans import jobs, wordcount
 
 
 def plan_text(df):
@@ -8,8 +9,13 @@ def plan_text(df):
 
 
 def test_flagship_scan_is_pruned_and_filtered(spark, data_dir):
-    df = jobs.wordcount_by_date(spark, f"{data_dir}/sf0.01")
-    text = df._jdf.queryExecution().sparkPlan().toString()
+    root = f"{data_dir}/sf0.01"
+    week = jobs.WEEK
+    texts = wordcount.window_terms(jobs._subs(spark, root), jobs.lexicon(spark, root), "tickertalk", week)
+    df = terms.term_stats(texts, ["window_start"], "day", len(week.days))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    # One shuffle for current captures, one for the title dedup, one for terms.
+    assert text.count("Exchange hashpartitioning") == 3, text
     assert "PythonEval" not in text and "ArrowEval" not in text and "BatchEvalPython" not in text
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "submissions" in line]
     assert scans, text
