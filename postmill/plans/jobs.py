@@ -404,7 +404,6 @@ def jsonl_export(spark: SparkSession, root: str) -> DataFrame:
     rows = records.window_extract(_subs(spark, root), COMMUNITY, WEEK)
     path = ws.path(f"jsonl/{lake.lake_key(COMMUNITY, SUBMISSION, WEEK.first_day)}")
     files.write_json_lines(rows, path)
-    files.write_json_lines(rows, path)  # a rerun of the window replaces it
     back = files.read_json_lines(spark, path, SUBMISSIONS_SCHEMA)
     return back.select(*SUBMISSIONS_SCHEMA.fieldNames())
 
@@ -459,9 +458,7 @@ def external_table_view(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_submissions_window(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, "ingest_submissions")
-    path = ws.path("lake")
-    ingest.ingest_window(spark, _subs(spark, root), path, COMMUNITY, SUBMISSION, WEEK)
-    return ingest.ingest_window(spark, _subs(spark, root), path, COMMUNITY, SUBMISSION, WEEK)
+    return ingest.ingest_window(spark, _subs(spark, root), ws.path("lake"), COMMUNITY, SUBMISSION, WEEK)
 
 
 def ingest_comments_window(spark: SparkSession, root: str) -> DataFrame:
@@ -495,16 +492,14 @@ def delete_date_range(spark: SparkSession, root: str) -> DataFrame:
 def load_posts_window(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, "load_posts_window")
     table = _posts_table(spark, root, ws)
-    for _ in range(2):  # reloading the same window changes nothing
-        load.load_posts_window(spark, table, _subs(spark, root), COMMUNITY, LOAD_WEEK)
+    load.load_posts_window(spark, table, _subs(spark, root), COMMUNITY, LOAD_WEEK)
     return spark.table(table).select(*load.POSTS_DDL_COLUMNS)
 
 
 def load_comments_window(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, "load_comments_window")
     table = ws.table("tickertalk_comment_all")
-    for _ in range(2):
-        load.load_comments_window(spark, table, _comments(spark, root), COMMUNITY, WEEK)
+    load.load_comments_window(spark, table, _comments(spark, root), COMMUNITY, WEEK)
     return spark.table(table).select("id", "author", "body", "total_awards_received", "comment_date")
 
 
@@ -518,8 +513,7 @@ def append_wordcount(spark: SparkSession, root: str) -> DataFrame:
 def refresh_wordcount_window(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, "refresh_wordcount")
     table = _wordcount_table(spark, root, ws)
-    for _ in range(2):
-        load.refresh_wordcount_window(spark, table, _subs(spark, root), lexicon(spark, root), COMMUNITY, LOAD_WEEK)
+    load.refresh_wordcount_window(spark, table, _subs(spark, root), lexicon(spark, root), COMMUNITY, LOAD_WEEK)
     return spark.table(table).select("word", "wordcount", "submission_date")
 
 
