@@ -119,3 +119,29 @@ def approx_daily_authors(comments: DataFrame, relative_sd: float = 0.01) -> Data
     return rows.groupBy("subreddit", "day").agg(
         F.approx_count_distinct("author", relative_sd).cast("long").alias("authors_est")
     )
+
+
+# A cashtag: '$' then one to five letters, ending at a non-letter or the end.
+CASHTAG = r"\$([A-Za-z]{1,5})(?:[^A-Za-z]|$)"
+
+
+def ticker_mentions_by_day(submissions: DataFrame) -> DataFrame:
+    """Per community, UTC day and ticker: mentions of '$TICKER' cashtags in the
+    current titles of posts by people (bots excluded), and the number of posts
+    mentioning it. Tickers compare upper-cased; '$45.20' is no ticker."""
+    cur = current_captures(
+        submissions.select("id", "subreddit", "author", "title", "created_utc", "retrieved_utc"),
+        columns=["subreddit", "author", "title", "created_utc"],
+    )
+    people = cur.filter(F.col("author").isNotNull() & ~F.col("author").contains(BOT_MARKER))
+    tags = people.select(
+        "id",
+        F.lower("subreddit").alias("subreddit"),
+        utc_date("created_utc").alias("day"),
+        F.explode(F.regexp_extract_all(F.coalesce("title", F.lit("")), F.lit(CASHTAG), 1)).alias("ticker"),
+    ).withColumn("ticker", F.upper("ticker"))
+    per_post = tags.groupBy("subreddit", "day", "ticker", "id").agg(F.count(F.lit(1)).alias("n"))
+    out = per_post.groupBy("subreddit", "day", "ticker").agg(
+        F.sum("n").cast("long").alias("mentions"), F.count(F.lit(1)).cast("long").alias("posts")
+    )
+    return out

@@ -552,6 +552,10 @@ def comments_per_thread(spark: SparkSession, root: str) -> DataFrame:
     return activity.comments_per_thread(_comments(spark, root), _subs(spark, root))
 
 
+def ticker_mentions_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return activity.ticker_mentions_by_day(_subs(spark, root))
+
+
 def approx_daily_authors(spark: SparkSession, root: str) -> DataFrame:
     return activity.approx_daily_authors(_comments(spark, root))
 

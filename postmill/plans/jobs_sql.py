@@ -334,7 +334,21 @@ SELECT mode, window_start, subreddit, id, author, created_utc, title, body, num_
 FROM (SELECT *, row_number() OVER (PARTITION BY mode, id ORDER BY line_id) AS _k FROM parsed WHERE status = 'ok')
 WHERE _k = 1"""
 
+TICKER_MENTIONS_BY_DAY_SQL = f"""
+WITH people AS (
+  SELECT id, lower(subreddit) AS subreddit, {utc_date('created_utc')} AS day, coalesce(title, '') AS title
+  FROM {current_sql('submissions')}
+  WHERE author IS NOT NULL AND NOT contains(author, 'AutoModerator')
+),
+tags AS (
+  SELECT id, subreddit, day, upper(unnest(regexp_extract_all(title, '\\$([A-Za-z]{{1,5}})(?:[^A-Za-z]|$)', 1))) AS ticker
+  FROM people
+)
+SELECT subreddit, day, ticker, CAST(count(*) AS BIGINT) AS mentions, CAST(count(DISTINCT id) AS BIGINT) AS posts
+FROM tags GROUP BY subreddit, day, ticker"""
+
 STATEMENTS = {
+    "ticker_mentions_by_day": TICKER_MENTIONS_BY_DAY_SQL,
     "window_extract": WINDOW_EXTRACT_SQL,
     "jsonl_export": JSONL_EXPORT_SQL,
     "csv_export": CSV_EXPORT_SQL,
