@@ -218,3 +218,25 @@ def top_terms(rows: DataFrame, partition_cols: Sequence[str], k: int = 10) -> Da
     w = Window.partitionBy(*partition_cols).orderBy(F.desc("wordcount"), "word")
     ranked = rows.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("rank") <= k)
+
+
+def vector_rows(vectors: DataFrame, vocab_ranked: DataFrame, group_cols: Sequence[str], day_col: str) -> DataFrame:
+    """Decode count vectors into (group, word, wordcount, day) rows: each index
+    is joined to the term whose rank is index + 1. The vocabulary is at most
+    the capped size per window, so it is a small side."""
+    group = list(group_cols)
+    cells = vectors.select(*group, day_col, F.explode(F.arrays_zip("indices", "counts")).alias("c"))
+    cells = cells.select(*group, day_col, (F.col("c.indices") + 1).alias("rank"), F.col("c.counts").cast("long").alias("wordcount"))
+    words = vocab_ranked.select(*group, F.col("rank").cast("long").alias("rank"), "word")
+    return cells.join(words, [*group, "rank"]).select(*group, "word", "wordcount", day_col)
+
+
+def union_daily_counts(per_day: dict, day_out: str) -> DataFrame | None:
+    """Tag each day's (word, wordcount) frame with its date and union them,
+    keeping duplicates. For counts produced day by day; counts computed over
+    a whole window already carry their day."""
+    out = None
+    for day, frame in sorted(per_day.items()):
+        tagged = frame.select("word", F.col("wordcount").cast("long").alias("wordcount"), F.lit(day).alias(day_out))
+        out = tagged if out is None else out.unionByName(tagged)
+    return out

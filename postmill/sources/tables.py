@@ -40,6 +40,14 @@ def create_partitioned_table_as(spark: SparkSession, table: str, df: DataFrame,
     cluster_for_write(df, [partition_col]).write.partitionBy(partition_col).format("parquet").saveAsTable(table)
 
 
+def stage_view(df: DataFrame, name: str) -> DataFrame:
+    """Hold a transformed batch under a temporary SQL name for the statements
+    that follow; it is materialized once so each statement reads the same rows."""
+    staged = df.checkpoint(eager=True)
+    staged.createOrReplaceTempView(name)
+    return staged
+
+
 def append(spark: SparkSession, table: str, df: DataFrame) -> None:
     """Insert rows by position, with no key check."""
     parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
