@@ -15,8 +15,18 @@ from postmill.functions.time import utc_date, week_start_of_epoch
 
 
 def community_is(community: str) -> Column:
-    """Rows of one community, compared ignoring case."""
-    return F.lower(F.col("subreddit")) == F.lit(community.lower())
+    """Rows of one community, compared ignoring case.
+
+    For an ASCII name every spelling of it lies between its upper-case and
+    lower-case forms in byte order, so a range on the raw column is added: the
+    scan can skip Parquet row groups by their statistics, while the
+    case-insensitive equality decides.
+    """
+    col = F.col("subreddit")
+    exact = F.lower(col) == F.lit(community.lower())
+    if community.isascii():
+        return col.between(F.lit(community.upper()), F.lit(community.lower())) & exact
+    return exact
 
 
 def in_window(window: Window, col: str = "created_utc") -> Column:

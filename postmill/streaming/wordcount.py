@@ -10,6 +10,8 @@ its own folder instead of appending twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,17 @@ def landed_captures(spark: SparkSession, captures_root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(captures_root)
 
 
+def _landing_weeks(touched) -> list:
+    """Sunday weeks (the landing partitions) overlapping each touched feed week."""
+    weeks = set()
+    for r in touched:
+        sunday = r.window_start - dt.timedelta(days=(r.window_start.weekday() + 1) % 7)
+        weeks.add(sunday)
+        if sunday != r.window_start:
+            weeks.add(sunday + dt.timedelta(days=7))
+    return sorted(weeks)
+
+
 def recount_touched_weeks(
     batch: DataFrame, captures_root: str, feeds: DataFrame, lexicon: Lexicon, counts_table: str
 ) -> None:
@@ -52,8 +65,8 @@ def recount_touched_weeks(
     )
     if not touched:
         return
-    weeks = sorted({r.window_start for r in touched})
-    captured = landed_captures(spark, captures_root).filter(F.col("week").isin(weeks)).drop("week", "batch_id")
+    captured = landed_captures(spark, captures_root).filter(F.col("week").isin(_landing_weeks(touched)))
+    captured = captured.drop("week", "batch_id")
     counts = backfill_wordcount(captured, feeds, lexicon)
     keys = {(r.subreddit, r.window_start) for r in touched}
     key_filter = F.lit(False)
