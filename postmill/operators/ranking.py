@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmill.functions.ids import base36_to_long
+from postmill.session import materialize
 
 
 def global_rank(df: DataFrame, order: Sequence[str], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
@@ -25,11 +26,9 @@ def global_rank(df: DataFrame, order: Sequence[str], rank_col: str = "rank", par
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    numbered = sorted_rows.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
-    ).checkpoint(eager=True)
+    numbered = materialize(
+        sorted_rows.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
+    )
     # monotonically_increasing_id is (partition << 33) + row index within the partition.
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33) + F.lit(1)
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

@@ -2,7 +2,8 @@
 
 Small dictionaries are inlined into the plan as literals after a size check:
 the lemma map (linear lookups) up to ``INLINE_LEMMAS`` entries and the stop
-word set (hashed lookups) up to ``INLINE_STOPWORDS``. Larger ones are joined
+word set (hashed lookups) up to ``INLINE_STOPWORDS``; literals travel with
+every task, so both limits stay small. Larger ones are joined
 to the exploded tokens instead, with the tokens regrouped by row key.
 """
 
@@ -18,7 +19,7 @@ from postmill.config import NGRAM_DELIMITER, NGRAM_N
 from postmill.functions import text as tx
 
 INLINE_LEMMAS = 1_000
-INLINE_STOPWORDS = 100_000
+INLINE_STOPWORDS = 10_000
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from postmill.functions.time import utc_date, week_start_of_epoch
 from postmill.operators import lines as ln
 from postmill.operators import pages as pg
 from postmill.operators.records import current_captures, window_extract
+from postmill.session import materialize
 from postmill.sources import lake
 from postmill.sources.layout import cluster_for_write, spread
 
@@ -90,7 +91,7 @@ def land_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> tuple[Da
     land one typed row per (mode, id) keyed by community, mode and window
     start. Returns (records, quarantine), read back."""
     # Classify once: both outputs read the checkpointed result, so no line is parsed twice.
-    classified = ln.classify_lines(spread(lines)).checkpoint(eager=True)
+    classified = materialize(ln.classify_lines(spread(lines)))
     ln.quarantine(classified).write.mode("overwrite").parquet(f"{out_root}/quarantine")
     firsts = ln.first_valid_records(classified)
     keys = ["community", "mode", "window_start"]

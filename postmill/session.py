@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,13 +33,18 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables and stream checkpoints go there, never to a
-    machine-local folder, so they survive the loss of an executor.
+    machine-local folder, so they survive the loss of an executor. A session
+    in local mode without the setting gets a fresh temporary folder; on a
+    cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postmill-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -61,4 +67,5 @@ def materialize(df):
     the lineage, so a lost executor never forces a recomputation from the
     sources.
     """
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)

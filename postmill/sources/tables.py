@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmill.config import Window
+from postmill.session import materialize
 from postmill.sources.layout import cluster_for_write
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -43,7 +44,7 @@ def create_partitioned_table_as(spark: SparkSession, table: str, df: DataFrame,
 def stage_view(df: DataFrame, name: str) -> DataFrame:
     """Hold a transformed batch under a temporary SQL name for the statements
     that follow; it is materialized once so each statement reads the same rows."""
-    staged = df.checkpoint(eager=True)
+    staged = materialize(df)
     staged.createOrReplaceTempView(name)
     return staged
 
@@ -81,7 +82,7 @@ def _batch_days(batch: DataFrame, partition_col: str) -> list[dt.date]:
 def _staged(batch: DataFrame) -> DataFrame:
     """The batch written once to the checkpoint folder, so validating it and
     inserting it read the same rows without computing them twice."""
-    return batch.checkpoint(eager=True)
+    return materialize(batch)
 
 
 def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_cols: list[str]) -> None:
