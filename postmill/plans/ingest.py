@@ -80,26 +80,41 @@ def land_pages(spark: SparkSession, pages: DataFrame, out_root: str) -> tuple[Da
     return back, spark.read.parquet(f"{out_root}/skipped")
 
 
-LANDED_SCHEMA = (
-    "line_id BIGINT, subreddit STRING, id STRING, author STRING, created_utc BIGINT, title STRING, body STRING, "
-    "num_comments BIGINT, total_awards_received BIGINT, community STRING, mode STRING, window_start DATE"
-)
+def landed_schema(mode: str) -> str:
+    """Landed rows of a mode: the line id, the record's community as written,
+    the mode's fields, then the path keys."""
+    fields = ", ".join(f"{f} {flat_schema(mode)[f].dataType.simpleString().upper()}" for f in mode_fields(mode))
+    return f"line_id BIGINT, subreddit STRING, {fields}, community STRING, window_start DATE"
 
 
 def land_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
     """Validate landed JSON Lines, quarantine bad lines with their reason and
-    land one typed row per (mode, id) keyed by community, mode and window
-    start. Returns (records, quarantine), read back."""
+    land one typed row per (mode, id), each mode with its own schema under
+    ``<out_root>/records/<mode>/community=../window_start=..``. Returns the
+    records of both modes (fields outside a mode null) and the quarantine,
+    read back."""
     # Classify once: both outputs read the checkpointed result, so no line is parsed twice.
     classified = materialize(ln.classify_lines(spread(lines)))
     ln.quarantine(classified).write.mode("overwrite").parquet(f"{out_root}/quarantine")
     firsts = ln.first_valid_records(classified)
-    keys = ["community", "mode", "window_start"]
-    landed = firsts.select(
-        "line_id", "subreddit", "id", "author", "created_utc", "title", "body", "num_comments",
-        "total_awards_received", *keys,
-    )
-    cluster_for_write(landed, keys, ["id"]).write.partitionBy(*keys).mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).parquet(f"{out_root}/records")
-    return spark.read.schema(LANDED_SCHEMA).parquet(f"{out_root}/records"), spark.read.parquet(f"{out_root}/quarantine")
+    keys = ["community", "window_start"]
+    out = None
+    for mode in ("submission", "comment"):
+        path = f"{out_root}/records/{mode}"
+        rows = firsts.filter(F.col("mode") == mode).select("line_id", "subreddit", *mode_fields(mode), *keys)
+        cluster_for_write(rows, keys, ["id"]).write.partitionBy(*keys).mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).parquet(path)
+        back = spark.read.schema(landed_schema(mode)).parquet(path)
+        back = back.select(
+            F.lit(mode).alias("mode"), "window_start", "community", "subreddit", "line_id",
+            *[F.col(c) if c in back.columns else F.lit(None).cast(t).alias(c) for c, t in _LANDED_FIELDS],
+        )
+        out = back if out is None else out.unionByName(back)
+    return out, spark.read.parquet(f"{out_root}/quarantine")
+
+
+_LANDED_FIELDS = [
+    ("id", "string"), ("author", "string"), ("created_utc", "bigint"), ("title", "string"), ("body", "string"),
+    ("num_comments", "bigint"), ("total_awards_received", "bigint"),
+]

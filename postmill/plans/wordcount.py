@@ -35,6 +35,7 @@ from postmill.operators.records import (
     with_id_num,
 )
 from postmill.operators.text import Lexicon, text_terms
+from postmill.operators.windows import feed_window_list
 
 
 def kept_texts(
@@ -115,27 +116,22 @@ def window_vocabulary(
 def feed_weeks_of_records(records: DataFrame, feeds: DataFrame, mode: str, text_col: str) -> DataFrame:
     """Tag each record with the feed it belongs to and the feed week holding it.
 
-    Weeks start at the feed's start_date and every 7 days after, while the
-    start is before end_date. Feeds are a small configuration table, so the
-    feeds are broadcast; the records are never shuffled for this step.
+    The weeks come from the control table of every feed week (start_date, then
+    every 7 days while before end_date, empty weeks included). It has one row
+    per feed and week, so it is broadcast; the records are never shuffled for
+    this step.
     """
-    f = feeds.filter(F.col("mode") == mode).select(
-        F.col("subreddit").alias("feed_subreddit"),
-        F.lower("subreddit").alias("_feed_key"),
-        "start_date",
-        "end_date",
+    weeks = feed_window_list(feeds.filter(F.col("mode") == mode)).select(
+        F.col("subreddit").alias("feed_subreddit"), F.lower("subreddit").alias("_feed_key"), "window_start", "window_end"
     )
+    weeks = F.broadcast(weeks)
     r = records.select(
         "id", F.lower("subreddit").alias("_key"), "author", text_col, "created_utc", "retrieved_utc"
     ).withColumn("_day", utc_date("created_utc"))
-    # Feeds are configuration, one row per community and mode: broadcast them.
-    f = F.broadcast(f)
-    joined = r.join(f, (r["_key"] == f["_feed_key"]) & (r["_day"] >= f["start_date"]) & (r["_day"] < f["end_date"]))
-    offset = F.floor(F.datediff("_day", "start_date") / F.lit(7)).cast("int") * F.lit(7)
-    week = F.date_add("start_date", offset)
-    return joined.select(
+    inside = (r["_key"] == weeks["_feed_key"]) & (r["_day"] >= weeks["window_start"]) & (r["_day"] < weeks["window_end"])
+    return r.join(weeks, inside).select(
         F.col("feed_subreddit").alias("subreddit"),
-        week.alias("window_start"),
+        "window_start",
         "id",
         "author",
         text_col,
