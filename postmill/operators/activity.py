@@ -107,10 +107,12 @@ def comments_per_thread(comments: DataFrame, submissions: DataFrame) -> DataFram
     )
 
 
-def approx_daily_authors(comments: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_daily_authors(comments: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Approximate distinct counted authors per community and day over every
     comment row. HyperLogLog++ sketches merge map-side, so a hot day costs
-    one small sketch per task, never a list of its authors."""
+    one small sketch per task, never a list of its authors. A relative
+    standard deviation of 2% keeps 95% of estimates within 5% (small counts
+    are nearly exact) with a sketch small enough for compiled aggregation."""
     rows = comments.select(
         F.lower("subreddit").alias("subreddit"),
         utc_date("created_utc").alias("day"),
