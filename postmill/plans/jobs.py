@@ -404,7 +404,7 @@ def jsonl_export(spark: SparkSession, root: str) -> DataFrame:
     rows = records.window_extract(_subs(spark, root), COMMUNITY, WEEK)
     path = ws.path(f"jsonl/{lake.lake_key(COMMUNITY, SUBMISSION, WEEK.first_day)}")
     files.write_json_lines(rows, path)
-    back = files.read_json_lines(spark, path, SUBMISSIONS_SCHEMA)
+    back = files.read_json_lines(spark, path, SUBMISSIONS_SCHEMA, SUBMISSIONS_SCHEMA.fieldNames())
     return back.select(*SUBMISSIONS_SCHEMA.fieldNames())
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postmill.config import flat_schema
@@ -52,8 +53,19 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     )
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Parse JSON Lines with ``schema``; a malformed line fails the read, extra keys are ignored."""
+def read_json_lines(
+    spark: SparkSession, path: str, schema: T.StructType, required: Sequence[str] | None = None
+) -> DataFrame:
+    """Parse JSON Lines with ``schema``; a malformed line fails the read and
+    extra keys are ignored. With ``required``, a line lacking one of those
+    keys raises ValueError (a missing key would otherwise read as null)."""
+    if required:
+        keys = F.json_object_keys("value")
+        lacking = spark.read.text(path).filter(
+            ~F.forall(F.array(*[F.lit(k) for k in required]), lambda k: F.coalesce(F.array_contains(keys, k), F.lit(False)))
+        )
+        if lacking.limit(1).count():
+            raise ValueError(f"a line in {path!r} lacks one of the keys {list(required)}")
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
@@ -62,8 +74,13 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     df.select(*columns).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read headed CSV with ``schema``; without one, column types are inferred
+    from the data (which can change with the file's content)."""
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    return reader.schema(schema).csv(path)
 
 
 def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str, mode: str) -> DataFrame:

@@ -80,3 +80,27 @@ def test_lake_republish_replaces_only_its_key(spark, scratch):
     assert got == [(d1, "x"), (d2, "b")]
     name = lake.register_key_view(spark, root, "c", "submission", d1, "run1")
     assert [r.id for r in spark.table(name).collect()] == ["x"]
+
+
+def test_json_lines_reader_checks_required_keys(spark, scratch):
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("n", T.LongType())])
+    good, missing, broken = f"{scratch}/good", f"{scratch}/missing", f"{scratch}/broken"
+    for path, text in ((good, '{"id": "a", "n": 1, "x": 2}\n{"id": "b", "n": null}\n'),
+                       (missing, '{"id": "a", "n": 1}\n{"id": "b"}\n'),
+                       (broken, '{"id": "a", "n": 1}\n{"id": "b", "n": \n')):
+        os.makedirs(path)
+        with open(f"{path}/part-0.jsonl", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    assert sorted(map(tuple, files.read_json_lines(spark, good, schema, ["id", "n"]).collect())) == [("a", 1), ("b", None)]
+    with pytest.raises(ValueError):
+        files.read_json_lines(spark, missing, schema, ["id", "n"])
+    with pytest.raises(Exception):
+        files.read_json_lines(spark, broken, schema).collect()
+
+
+def test_csv_inference_on_request(spark, scratch):
+    df = spark.createDataFrame([("1", 2), ("3", 4)], "a string, b long")
+    files.write_csv(df, f"{scratch}/i.csv", ["a", "b"])
+    inferred = files.read_csv(spark, f"{scratch}/i.csv")
+    assert dict(inferred.dtypes)["a"] == "int"
+    assert dict(files.read_csv(spark, f"{scratch}/i.csv", T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.LongType())])).dtypes)["a"] == "string"
