@@ -34,7 +34,7 @@ from postmill.plans import ingest, load, wordcount
 from postmill.session import materialize, run_folder, run_suffix
 from postmill.sources import files, lake, tables
 from postmill.sources.archive import read_table
-from postmill.sources.layout import cluster_for_write, spread
+from postmill.sources.layout import spread
 
 COMMUNITY = DEFAULT_COMMUNITY
 WEEK = DEFAULT_WINDOW
@@ -139,9 +139,11 @@ def backfill_wordcount(spark: SparkSession, root: str) -> DataFrame:
     """Counts for every submission feed week, written partitioned by day."""
     ws = Workspace(spark, "backfill_wordcount")
     rows = wordcount.backfill_wordcount(_subs(spark, root), read_table(spark, root, "feeds"), lexicon(spark, root))
-    cluster_for_write(rows, ["submission_date"], ["subreddit", "word"]).write.partitionBy("submission_date").mode(
-        "overwrite"
-    ).parquet(ws.path("wordcount"))
+    # A day holds at most the capped vocabulary of each feed, so hashing by day
+    # gives bounded tasks and one file per day without a sampling pass.
+    rows.repartition("submission_date").write.partitionBy("submission_date").mode("overwrite").parquet(
+        ws.path("wordcount")
+    )
     back = spark.read.schema(
         "subreddit STRING, window_start DATE, word STRING, wordcount BIGINT, submission_date DATE"
     ).parquet(ws.path("wordcount"))
