@@ -29,6 +29,7 @@ from postmill.functions.ids import base36_to_long, base36_valid
 from postmill.functions.time import utc_date, week_start_of_epoch
 from postmill.operators import activity, audit, lines, pages, ranking, records, terms, windows
 from postmill.operators import lemmas as lemmas_op
+from postmill.operators import sketches
 from postmill.operators.text import Lexicon, text_terms
 from postmill.plans import ingest, load, wordcount
 from postmill.session import materialize, run_folder, run_suffix
@@ -162,14 +163,13 @@ def vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_vocabulary(spark: SparkSession, root: str) -> DataFrame:
-    """Per week, over every community's kept titles, terms in at least three
-    titles with their document frequency. The counts are exact, which meets
-    any error bound; partial aggregation keeps the shuffle to one row per
-    (task, week, term)."""
+    """Per week, over every community's kept titles, estimated document
+    frequencies of the frequent terms: each estimate is at most 0.1% of the
+    week's titles above the truth, every term in at least 3 titles plus that
+    margin is reported, and none estimated below 3. Partitions summarize their
+    own titles first, so the long tail of rare terms never crosses the network."""
     t = _week_terms(spark, root, None)
-    occ = t.select("window_start", F.explode(F.array_distinct("terms")).alias("word"))
-    df = occ.groupBy("window_start", "word").agg(F.count(F.lit(1)).cast("long").alias("doc_freq_est"))
-    return df.filter(F.col("doc_freq_est") >= 3)
+    return sketches.frequent_terms(t.select("window_start", "terms"), eps=0.001, min_doc_freq=3)
 
 
 def term_counts_by_date(spark: SparkSession, root: str) -> DataFrame:
