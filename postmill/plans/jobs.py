@@ -76,26 +76,32 @@ def _comments(spark, root):
 
 
 def window_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The standard community's archived submissions created in the standard week, every capture and copy kept: the first step of extraction."""
     return records.window_extract(_subs(spark, root), COMMUNITY, WEEK)
 
 
 def exclude_bots(spark: SparkSession, root: str) -> DataFrame:
+    """Every submission row except those by the moderation bot (author containing 'AutoModerator', with case) or by a null author."""
     return records.exclude_bots(_subs(spark, root))
 
 
 def project_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Every submission row in the posts-table shape, created_utc replaced by its UTC date."""
     return records.project_warehouse(_subs(spark, root))
 
 
 def latest_captures(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per submission id (latest retrieval) with the number of captures the archive holds for it."""
     return records.current_captures(_subs(spark, root), count_as="captures")
 
 
 def assign_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Every submission row with the Sunday-to-Saturday UTC week holding its creation time."""
     return records.assign_weeks(_subs(spark, root))
 
 
 def decode_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct submission and comment ids with their base-36 values and a validity flag."""
     def ids(df: DataFrame, source: str) -> DataFrame:
         return df.select("id").distinct().select(
             F.lit(source).alias("source"), "id", base36_to_long("id").alias("id_num"), base36_valid("id").alias("valid")
@@ -105,6 +111,7 @@ def decode_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_titles(spark: SparkSession, root: str) -> DataFrame:
+    """The titles term counting keeps: per community and week, one row per exact title (the earliest), after current captures and the bot filter."""
     kept = _all_kept_titles(spark, root, community=None)
     return kept.select("subreddit", "window_start", "id", "title", "author", "created_utc")
 
@@ -129,10 +136,12 @@ def _all_kept_titles(spark: SparkSession, root: str, community: str | None) -> D
 
 
 def wordcount_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Flagship: daily unigram and bigram counts of the standard community's week, for terms in at least three kept titles."""
     return wordcount.wordcount_by_date(_subs(spark, root), lexicon(spark, root), COMMUNITY, WEEK)
 
 
 def wordcount_comments_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship rules applied to comment bodies of the standard community's week."""
     return wordcount.wordcount_by_date(_comments(spark, root), lexicon(spark, root), COMMUNITY, WEEK, mode=COMMENT)
 
 
@@ -158,6 +167,7 @@ def _week_terms(spark: SparkSession, root: str, community: str | None) -> DataFr
 
 
 def vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Per week of the standard community, terms in at least three kept titles with document and term frequencies."""
     stats = terms.term_stats(_week_terms(spark, root, COMMUNITY), ["subreddit", "window_start"], "day", 7)
     return terms.vocabulary(stats).select("window_start", "word", "doc_freq", "term_freq")
 
@@ -173,6 +183,7 @@ def approx_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def term_counts_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Daily counts of every title term per community, with per-week title dedup and no vocabulary threshold."""
     t = _week_terms(spark, root, None)
     occ = t.select("subreddit", "day", F.explode("terms").alias("word"))
     out = occ.groupBy("subreddit", "word", "day").agg(F.count(F.lit(1)).cast("long").alias("wordcount"))
@@ -184,11 +195,13 @@ def _week_vocab(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vocabulary_top_k(spark: SparkSession, root: str) -> DataFrame:
+    """The standard week's vocabulary ranked by occurrences (ties by word) and capped at 262,144 terms."""
     ranked = terms.rank_vocabulary(_week_vocab(spark, root), ["window_start"])
     return ranked.select("rank", "word", "term_freq", "doc_freq")
 
 
 def vocabulary_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Term occurrences of the standard week's kept titles that belong to its vocabulary, with their original positions."""
     t = materialize(wordcount.window_terms(_subs(spark, root), lexicon(spark, root), COMMUNITY, WEEK))
     occ = t.select("window_start", "id", F.posexplode("terms").alias("_p", "word"))
     # The vocabulary is far smaller than the occurrences; adaptive execution
@@ -199,6 +212,7 @@ def vocabulary_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_vectors_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of the standard week, the sparse count vector over the ranked vocabulary (index = rank - 1)."""
     t = materialize(wordcount.window_terms(_subs(spark, root), lexicon(spark, root), COMMUNITY, WEEK))
     stats = materialize(terms.term_stats(t, ["window_start"], "day", len(WEEK.days)))
     ranked = terms.rank_vocabulary(terms.vocabulary(stats), ["window_start"])
@@ -209,17 +223,20 @@ def count_vectors_by_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_terms_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent vocabulary terms of each day of the standard week."""
     rows = wordcount_by_date(spark, root)
     return terms.top_terms(rows, ["submission_date"], 10).select("submission_date", "rank", "word", "wordcount")
 
 
 def tokens_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of the standard week, every term of its kept titles in one sorted list, repeats kept."""
     t = wordcount.window_terms(_subs(spark, root), lexicon(spark, root), COMMUNITY, WEEK)
     out = terms.terms_by_day(t, ["window_start"], "day")
     return out.select(F.col("day").alias("submission_date"), "terms")
 
 
 def term_trend_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly totals of each term for the standard community's submission feed, with the change from the week before."""
     feeds = read_table(spark, root, "feeds")
     feed = feeds.filter((F.col("mode") == SUBMISSION) & (F.col("subreddit") == COMMUNITY))
     rows = wordcount.backfill_wordcount(_subs(spark, root), feed, lexicon(spark, root))
@@ -268,26 +285,32 @@ def _stage(spark: SparkSession, root: str, upto: str) -> DataFrame:
 
 
 def text_tokenize(spark: SparkSession, root: str) -> DataFrame:
+    """Each post's current title as tokens, punctuation at either end of a piece split off mark by mark."""
     return _stage(spark, root, "tokenize")
 
 
 def text_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Each post's current title as lower-cased tokens of letters and '+'."""
     return _stage(spark, root, "normalize")
 
 
 def text_lemmatize(spark: SparkSession, root: str) -> DataFrame:
+    """Each post's normalized title tokens replaced by their dictionary lemmas."""
     return _stage(spark, root, "lemmatize")
 
 
 def text_stopwords(spark: SparkSession, root: str) -> DataFrame:
+    """Each post's lemmatized title tokens without stop words."""
     return _stage(spark, root, "stopwords")
 
 
 def text_ngrams(spark: SparkSession, root: str) -> DataFrame:
+    """Each post's title terms: the remaining tokens, then adjacent pairs joined by '_'."""
     return _stage(spark, root, "ngrams")
 
 
 def text_terms_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each post's current title turned into its unigram and bigram terms, with its creation time."""
     return _stage(spark, root, "terms")
 
 
@@ -319,16 +342,19 @@ def _window_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyset_page(spark: SparkSession, root: str) -> DataFrame:
+    """One extraction page: the first 1000 candidates of the standard week after a (created_utc, id) cursor."""
     page = ranking.keyset_page(_window_candidates(spark, root), PAGE_CURSOR, 1000)
     return page.select("rank", "id", "id_num", "created_utc", "author", "title")
 
 
 def paged_extraction(spark: SparkSession, root: str) -> DataFrame:
+    """The whole standard week as a walk of 1000-record cursor pages, with page and position of every record."""
     out = ranking.paged_extraction(_window_candidates(spark, root), 1000)
     return out.select("page", "pos", "id", "id_num", "created_utc", "author", "title")
 
 
 def sort_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """The standard week's current posts ranked by the numeric value of their base-36 ids."""
     ranked = ranking.global_rank(_window_candidates(spark, root), ["id_num"], "rank")
     return ranked.select(F.col("rank").cast("int").alias("rank"), "id", "id_num", "created_utc")
 
@@ -357,20 +383,24 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unwrap_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per record of every usable search response, with page and array position."""
     return pages.unwrap_pages(_pages(spark, root)).select(
         "page_id", "run_id", "page", "pos", "id", "created_utc", "author", "text"
     )
 
 
 def high_water_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Per extraction run, the records the high-water rule keeps (ids above every id seen before)."""
     return pages.high_water_filter(pages.unwrap_pages(_pages(spark, root)))
 
 
 def extraction_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per extraction run: requests, failures, broken bodies, records, overlap and records the high-water rule loses."""
     return pages.run_report(_pages(spark, root))
 
 
 def extract_from_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's records rebuilt from response pages, once per id, inside the requested window, landed per community, mode and window."""
     ws = Workspace(spark, "extract_from_pages")
     recs, _skipped = ingest.land_pages(spark, _pages(spark, root), ws.path("pages"))
     return recs.select(
@@ -383,6 +413,7 @@ def extract_from_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def jsonl_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed JSON line with its mode, status (ok, malformed, missing_key) and typed fields."""
     out = lines.classify_lines(spread(read_table(spark, root, "record_lines")))
     return out.select(
         "line_id", "mode", "status", "id", "author", "created_utc", "title", "body", "num_comments", "total_awards_received"
@@ -390,6 +421,7 @@ def jsonl_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_json_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Valid landed records, one per mode and id, landed as typed Parquet per community, mode and window; bad lines quarantined."""
     ws = Workspace(spark, "land_json_lines")
     recs, _quarantined = ingest.land_lines(spark, read_table(spark, root, "record_lines"), ws.path("landing"))
     return recs.select(
@@ -402,6 +434,7 @@ def land_json_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def jsonl_export(spark: SparkSession, root: str) -> DataFrame:
+    """The standard week's raw submissions written as JSON Lines (sorted keys, escaped non-ASCII) and read back."""
     ws = Workspace(spark, "jsonl_export")
     rows = records.window_extract(_subs(spark, root), COMMUNITY, WEEK)
     path = ws.path(f"jsonl/{lake.lake_key(COMMUNITY, SUBMISSION, WEEK.first_day)}")
@@ -415,6 +448,7 @@ def _csv_path(ws: Workspace, window: Window) -> str:
 
 
 def csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """The standard week's six submission fields written as headed CSV and read back losslessly."""
     ws = Workspace(spark, "csv_export")
     path = _csv_path(ws, WEEK)
     files.write_csv(records.window_extract(_subs(spark, root), COMMUNITY, WEEK), path, SUBMISSION_FIELDS)
@@ -438,6 +472,7 @@ def csv_to_parquet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lake_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Current submissions of every community and week published to the lake, then one key republished; the lake read back."""
     ws = Workspace(spark, "lake_publish")
     subs = _subs(spark, root)
     path = ws.path("lake")
@@ -450,6 +485,7 @@ def lake_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def external_table_view(spark: SparkSession, root: str) -> DataFrame:
+    """One lake key exposed under a per-run SQL name without copying, queried after a second run registers another key."""
     ws = Workspace(spark, "external_table_view")
     path = ws.path("lake")
     ingest.publish_records(_subs(spark, root), path, SUBMISSION)
@@ -459,11 +495,13 @@ def external_table_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_submissions_window(spark: SparkSession, root: str) -> DataFrame:
+    """The standard week's current submissions landed under their lake key and read back."""
     ws = Workspace(spark, "ingest_submissions")
     return ingest.ingest_window(spark, _subs(spark, root), ws.path("lake"), COMMUNITY, SUBMISSION, WEEK)
 
 
 def ingest_comments_window(spark: SparkSession, root: str) -> DataFrame:
+    """The standard week's current comments (five comment fields) landed under their lake key and read back."""
     ws = Workspace(spark, "ingest_comments")
     return ingest.ingest_window(spark, _comments(spark, root), ws.path("lake"), COMMUNITY, COMMENT, WEEK)
 
@@ -485,6 +523,7 @@ def _wordcount_table(spark: SparkSession, root: str, ws: Workspace) -> str:
 
 
 def delete_date_range(spark: SparkSession, root: str) -> DataFrame:
+    """The posts table after deleting the days of the week of 2022-03-20."""
     ws = Workspace(spark, "delete_date_range")
     table = _posts_table(spark, root, ws)
     tables.delete_window(spark, table, "submission_date", DELETE_WEEK)
@@ -492,6 +531,7 @@ def delete_date_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_posts_window(spark: SparkSession, root: str) -> DataFrame:
+    """The posts table after replacing the week of 2022-04-03 with that week's current submissions."""
     ws = Workspace(spark, "load_posts_window")
     table = _posts_table(spark, root, ws)
     load.load_posts_window(spark, table, _subs(spark, root), COMMUNITY, LOAD_WEEK)
@@ -499,6 +539,7 @@ def load_posts_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_comments_window(spark: SparkSession, root: str) -> DataFrame:
+    """A new comments table after loading the standard week's current comments."""
     ws = Workspace(spark, "load_comments_window")
     table = ws.table("tickertalk_comment_all")
     load.load_comments_window(spark, table, _comments(spark, root), COMMUNITY, WEEK)
@@ -506,6 +547,7 @@ def load_comments_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_wordcount(spark: SparkSession, root: str) -> DataFrame:
+    """The term table after appending the flagship's counts by position."""
     ws = Workspace(spark, "append_wordcount")
     table = _wordcount_table(spark, root, ws)
     load.append_wordcount(spark, table, wordcount_by_date(spark, root))
@@ -513,6 +555,7 @@ def append_wordcount(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_wordcount_window(spark: SparkSession, root: str) -> DataFrame:
+    """The term table after recounting and replacing the week of 2022-04-03."""
     ws = Workspace(spark, "refresh_wordcount")
     table = _wordcount_table(spark, root, ws)
     load.refresh_wordcount_window(spark, table, _subs(spark, root), lexicon(spark, root), COMMUNITY, LOAD_WEEK)
@@ -543,40 +586,50 @@ def backfill_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_post_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per community and day: posts, distinct authors, bot posts, reported comments and awards."""
     return activity.daily_post_activity(_subs(spark, root))
 
 
 def daily_comment_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per community and day: comments, threads, distinct authors, removed comments and top-level replies."""
     return activity.daily_comment_activity(_comments(spark, root))
 
 
 def comments_per_thread(spark: SparkSession, root: str) -> DataFrame:
+    """Per thread: counted comments, their time span, distinct authors and the count the post reports."""
     return activity.comments_per_thread(_comments(spark, root), _subs(spark, root))
 
 
 def ticker_mentions_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per community, day and ticker: cashtag mentions in current titles by people and the posts naming it."""
     return activity.ticker_mentions_by_day(_subs(spark, root))
 
 
 def approx_daily_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Per community and day, the approximate number of distinct comment authors."""
     return activity.approx_daily_authors(_comments(spark, root))
 
 
 def posts_table_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Per post id, the posts table audited against the archive: duplicate, missing, extra or stale rows."""
     return audit.posts_table_reconcile(read_table(spark, root, "posts_loaded"), _subs(spark, root), COMMUNITY)
 
 
 def wordcount_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Term-table days where a word was written more than once."""
     return audit.wordcount_duplicates(read_table(spark, root, "wordcount_loaded"))
 
 
 def windows_to_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Per community and week, the late captures that make the week due for reloading and recounting."""
     return audit.windows_to_rerun(_subs(spark, root))
 
 
 def feed_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Every weekly window of every feed, empty ones included, with its number of records."""
     return windows.feed_windows(read_table(spark, root, "feeds"), _subs(spark, root), _comments(spark, root))
 
 
 def window_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed window's bounds in Unix seconds, last day and lake key."""
     return windows.window_labels(read_table(spark, root, "feeds"))
