@@ -576,7 +576,7 @@ def backfill_posts(spark: SparkSession, root: str) -> DataFrame:
     for f in feeds.select("feed_id", "subreddit", "start_date", "end_date").collect():
         table = ws.table(f"posts_feed_{f.feed_id}")
         batch = staged.filter(F.col("feed_id") == f.feed_id).drop("feed_id")
-        load.load_posts_batch(spark, table, batch, Window.of_dates(f.start_date, f.end_date))
+        load.load_posts_batch(spark, table, batch, Window.of_dates(f.start_date, f.end_date), staged=True)
         rows = spark.table(table).select(F.lit(f.subreddit).alias("subreddit"), *load.POSTS_DDL_COLUMNS)
         out = rows if out is None else out.unionByName(rows)
     return out

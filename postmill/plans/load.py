@@ -69,14 +69,14 @@ def append_wordcount(spark: SparkSession, table: str, counts: DataFrame, mode: s
     tables.append(spark, table, counts.select("word", F.col("wordcount").cast("long"), day))
 
 
-def load_posts_batch(spark: SparkSession, table: str, batch: DataFrame, window: Window) -> None:
+def load_posts_batch(spark: SparkSession, table: str, batch: DataFrame, window: Window, staged: bool = False) -> None:
     """Replace a window (any number of weeks) of a posts table with ``batch``.
 
     Weeks never share a day, so loading a range at once equals loading its
     weeks one by one, in any order or repeatedly.
     """
     tables.create_partitioned_table(spark, table, POSTS_DDL, "submission_date")
-    tables.replace_window(spark, table, batch, "submission_date", window)
+    tables.replace_window(spark, table, batch, "submission_date", window, staged=staged)
 
 
 def feed_post_batches(submissions: DataFrame, feeds: DataFrame, stage: str) -> DataFrame:

@@ -101,15 +101,19 @@ def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, part
         spark.conf.set(_OVERWRITE_MODE, previous)
 
 
-def replace_window(spark: SparkSession, table: str, batch: DataFrame, partition_col: str, window: Window) -> None:
+def replace_window(
+    spark: SparkSession, table: str, batch: DataFrame, partition_col: str, window: Window, staged: bool = False
+) -> None:
     """Make the window's days of ``table`` hold exactly ``batch``.
 
     A batch row outside the window's days is rejected before anything is
     written. Days in the batch are overwritten; window days the batch lacks
-    are dropped afterwards. Running it twice gives the same table.
+    are dropped afterwards. Running it twice gives the same table. ``staged``
+    says the batch is already read from written files, so it is not
+    materialized again.
     """
     allowed = set(window.days)
-    staged = _staged(batch)
+    staged = batch if staged else _staged(batch)
     days = _batch_days(staged, partition_col)
     outside = [d for d in days if d not in allowed]
     if outside:
