@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from postmill.functions import text as tx
 from postmill.functions.ids import base36_to_long, base36_valid

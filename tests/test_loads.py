@@ -2,11 +2,10 @@
 
 import uuid
 
-from pyspark.sql import functions as F
 
 from postmill.config import Window
 from postmill.operators.text import Lexicon
-from postmill.plans import ingest, jobs, load
+from postmill.plans import ingest, load
 from postmill.sources import lake, tables
 from postmill.sources.archive import read_table
 

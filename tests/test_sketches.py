@@ -4,7 +4,6 @@ import datetime as dt
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from postmill.operators import sketches
 from postmill.plans import jobs

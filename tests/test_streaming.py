@@ -4,7 +4,6 @@ handled by the watermark, recounted weeks equal to a batch run."""
 import datetime as dt
 import uuid
 
-from pyspark.sql import functions as F
 
 from postmill.config import SUBMISSIONS_SCHEMA
 from postmill.operators.text import Lexicon
