@@ -61,8 +61,8 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
 
 
 def skipped_pages(pages: DataFrame) -> DataFrame:
-    """Pages skipped as failed or broken, with the reason."""
-    parsed = parse_pages(pages).filter(~F.col("usable"))
+    """Pages skipped as failed or broken, with the reason. Accepts raw or parsed pages."""
+    parsed = (pages if "usable" in pages.columns else parse_pages(pages)).filter(~F.col("usable"))
     reason = F.when(F.col("status") != 200, F.lit("failed")).otherwise(F.lit("broken"))
     return parsed.select("page_id", "run_id", "page", "status", reason.alias("reason"))
 

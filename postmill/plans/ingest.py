@@ -58,12 +58,23 @@ def publish_records(records: DataFrame, lake_root: str, mode: str) -> None:
     lake.publish(weekly_lake_rows(records, mode), lake_root)
 
 
+def publish_week(records: DataFrame, lake_root: str, community: str, mode: str, week: Window) -> None:
+    """Republish one key: only the community's records created in the week are
+    read (the filters reach the scan), then the key's folder is replaced.
+    The window must be exactly one lake week, else it would replace two keys
+    with part of their rows."""
+    if week.end - week.start != 7 * 86400 or week.first_day.isoweekday() != 7 or week.start % 86400:
+        raise ValueError(f"not a Sunday-to-Sunday week: {week}")
+    lake.publish(weekly_lake_rows(window_extract(records, community, week), mode), lake_root)
+
+
 def land_pages(spark: SparkSession, pages: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
     """Rebuild runs from response pages; write the records keyed by community,
     mode and window start and the skipped pages beside them. Returns both,
     read back."""
-    pages = spread(pages)
-    records = pg.extract_runs(pg.unwrap_pages(pages))
+    # Parse every body once; records and skipped pages both read the result.
+    parsed = materialize(pg.parse_pages(spread(pages)))
+    records = pg.extract_runs(pg.unwrap_pages(parsed))
     keyed = records.join(
         pages.select("run_id", "after_utc").distinct(), "run_id"
     ).withColumn("window_start", utc_date("after_utc")).drop("after_utc")
@@ -71,7 +82,7 @@ def land_pages(spark: SparkSession, pages: DataFrame, out_root: str) -> tuple[Da
     cluster_for_write(keyed, keys, ["run_id", "id"]).write.partitionBy(*keys).mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).parquet(f"{out_root}/records")
-    pg.skipped_pages(pages).write.mode("overwrite").parquet(f"{out_root}/skipped")
+    pg.skipped_pages(parsed).write.mode("overwrite").parquet(f"{out_root}/skipped")
     schema = (
         "run_id BIGINT, page INT, pos INT, id STRING, id_num BIGINT, created_utc BIGINT, author STRING, "
         "text STRING, num_comments BIGINT, total_awards_received BIGINT, subreddit STRING, mode STRING, window_start DATE"

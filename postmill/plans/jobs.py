@@ -477,10 +477,7 @@ def lake_publish(spark: SparkSession, root: str) -> DataFrame:
     subs = _subs(spark, root)
     path = ws.path("lake")
     ingest.publish_records(subs, path, SUBMISSION)
-    again = ingest.weekly_lake_rows(subs, SUBMISSION).filter(
-        (F.col("subreddit") == COMMUNITY) & (F.col("window_start") == F.lit(WEEK.first_day))
-    )
-    lake.publish(again, path)
+    ingest.publish_week(subs, path, COMMUNITY, SUBMISSION, WEEK)
     return lake.read_lake(spark, path, SUBMISSION).select(*lake.lake_schema(SUBMISSION).fieldNames())
 
 

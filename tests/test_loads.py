@@ -64,3 +64,11 @@ def test_empty_window_lands_schema(spark, data_dir, scratch):
     assert out.columns == [
         "subreddit", "mode", "window_start", "id", "title", "author", "created_utc", "num_comments", "total_awards_received"
     ]
+
+
+def test_publish_week_refuses_partial_weeks(spark, data_dir, scratch):
+    import pytest
+
+    subs = read_table(spark, f"{data_dir}/odd", "submissions")
+    with pytest.raises(ValueError):
+        ingest.publish_week(subs, f"{scratch}/lake", "tickertalk", "submission", Window.of_dates("2022-03-07", "2022-03-14"))
