@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmill.functions.time import utc_date, week_start_of_epoch
-from postmill.operators.records import community_is, current_captures
+from postmill.config import Window
+from postmill.operators.records import community_is, current_captures, in_window
 
 
 def posts_table_reconcile(posts_table: DataFrame, submissions: DataFrame, community: str) -> DataFrame:
@@ -17,8 +20,16 @@ def posts_table_reconcile(posts_table: DataFrame, submissions: DataFrame, commun
     set of days is one row per calendar day, so the planner can broadcast it.
     """
     days = posts_table.select(F.col("submission_date").alias("_day")).distinct()
+    # The table's first and last day bound the source scan (two values), so
+    # the archive is read only over the table's span.
+    first, last = posts_table.agg(F.min("submission_date"), F.max("submission_date")).first()
+    if first is None:
+        first = last = dt.date(1970, 1, 1)
+    span = Window.of_dates(first, last + dt.timedelta(days=1))
     source = current_captures(
-        submissions.filter(community_is(community)).select("id", "created_utc", "num_comments", "retrieved_utc"),
+        submissions.filter(in_window(span)).filter(community_is(community)).select(
+            "id", "created_utc", "num_comments", "retrieved_utc"
+        ),
         columns=["created_utc", "num_comments"],
     ).withColumn("_day", utc_date("created_utc"))
     source = source.join(F.broadcast(days), "_day", "left_semi").select(
