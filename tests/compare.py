@@ -46,7 +46,11 @@ def duck_rows(con, sql: str) -> Counter:
 
 
 def diff(df, con, sql: str, show: int = 5) -> str:
-    """Empty string when both sides hold the same multiset of rows."""
+    """Empty string when both sides have the same column names, in order, and
+    hold the same multiset of rows."""
+    duck_cols = con.sql(sql).columns
+    if list(df.columns) != list(duck_cols):
+        return f"columns differ: spark {df.columns} duckdb {duck_cols}"
     a, b = spark_rows(df), duck_rows(con, sql)
     if a == b:
         return ""
