@@ -68,9 +68,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     parts = F.split("file", "/")
     parsed = lines.select(
         "line_id",
-        F.element_at(parts, 2).alias("community"),
-        F.element_at(parts, 3).alias("mode"),
-        F.try_to_date(F.element_at(parts, 4), "yyyy-MM-dd").alias("window_start"),
+        F.try_element_at(parts, F.lit(2)).alias("community"),
+        F.try_element_at(parts, F.lit(3)).alias("mode"),
+        F.try_to_date(F.try_element_at(parts, F.lit(4)), "yyyy-MM-dd").alias("window_start"),
         F.trim("line").alias("_trimmed"),
         F.expr("try_parse_json(line)").alias("_v"),
     )
