@@ -59,7 +59,9 @@ def refresh_wordcount_window(
     day = date_column(mode)
     tables.create_partitioned_table(spark, table, wordcount_ddl(mode), day)
     counts = wordcount_by_date(records, lexicon, community, window, mode)
-    tables.replace_window(spark, table, counts, day, window)
+    # The counts derive from the checkpointed vocabulary, so reading them twice
+    # (days, then rows) never rescans the archive; no second staging needed.
+    tables.replace_window(spark, table, counts, day, window, staged=True)
 
 
 def append_wordcount(spark: SparkSession, table: str, counts: DataFrame, mode: str = SUBMISSION) -> None:
