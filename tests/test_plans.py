@@ -16,6 +16,7 @@ def test_flagship_scan_is_pruned_and_filtered(spark, data_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     # One shuffle for current captures, one for the title dedup, one for terms.
     assert text.count("Exchange hashpartitioning") == 3, text
+    assert text.count("FileScan parquet") == 1, text
     assert "PythonEval" not in text and "ArrowEval" not in text and "BatchEvalPython" not in text
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "submissions" in line]
     assert scans, text
@@ -29,3 +30,19 @@ def test_reports_have_no_python(spark, data_dir):
     for job in (jobs.daily_comment_activity, jobs.comments_per_thread, jobs.backfill_wordcount, jobs.jsonl_parse):
         text = job(spark, root)._jdf.queryExecution().sparkPlan().toString()
         assert "PythonEval" not in text and "ArrowEval" not in text
+
+
+def test_day_filters_prune_partitions(spark, data_dir, scratch):
+    import datetime as dt
+    import uuid
+
+    from postmill.sources import tables
+    from postmill.sources.archive import read_table
+
+    db = f"plan_{uuid.uuid4().hex[:8]}"
+    tables.create_database(spark, db, f"{scratch}/wh")
+    table = f"{db}.posts"
+    tables.create_partitioned_table_as(spark, table, read_table(spark, f"{data_dir}/odd", "posts_loaded"), "submission_date")
+    q = spark.table(table).filter(tables.in_days("submission_date", dt.date(2022, 3, 6), dt.date(2022, 3, 12)))
+    text = q._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(submission_date" in text and "submission_date#" in text
