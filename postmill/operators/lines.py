@@ -71,9 +71,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.try_element_at(parts, F.lit(2)).alias("community"),
         F.try_element_at(parts, F.lit(3)).alias("mode"),
         F.try_to_date(F.try_element_at(parts, F.lit(4)), "yyyy-MM-dd").alias("window_start"),
-        F.trim("line").alias("_trimmed"),
-        F.expr("try_parse_json(line)").alias("_v"),
-    )
+        # Parsed as the only element of an array: trailing text or a second
+        # object then makes the whole value invalid, so one parse decides.
+        F.expr("try_parse_json(concat('[', line, ']'))").alias("_arr"),
+    ).select("*", F.expr("variant_get(_arr, '$[0]')").alias("_v"), F.expr("variant_get(_arr, '$[1]')").alias("_second"))
     looked_up = parsed.select(
         "*",
         F.expr("schema_of_variant(_v)").alias("_top"),
@@ -82,12 +83,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     typed = looked_up.select(
         "*", *[F.expr(f"schema_of_variant({_val(k)})").alias(_kind(k)) for k in _ALL_KEYS if k != "subreddit"]
     )
-    one_object = (
-        F.col("_v").isNotNull()
-        & F.col("_top").startswith("OBJECT")
-        & F.col("_trimmed").startswith("{")
-        & F.col("_trimmed").endswith("}")
-    )
+    one_object = F.col("_v").isNotNull() & F.col("_second").isNull() & F.col("_top").startswith("OBJECT")
     mode = F.col("mode")
     types_ok = F.when(mode == "submission", _mode_rule("submission", _type_ok)).when(
         mode == "comment", _mode_rule("comment", _type_ok)

@@ -12,6 +12,8 @@ LINES = [
     (6, "landing/c/comment/2022-03-06/b.jsonl", '{"id": "e", "body": "b", "author": "u", "created_utc": 5, "total_awards_received": 0, "title": "ignored"}'),
     (7, "landing/c/submission/2022-03-06/a.jsonl", '{"id": "a", "title": "t\\u00e9", "author": null, "created_utc": 5, "num_comments": "12", "total_awards_received": 0, "x": 1}'),
     (8, "landing/c/submission/2022-03-06/a.jsonl", '{"id": "f"} trailing'),
+    (10, "landing/c/submission/2022-03-06/a.jsonl", '{"id": "h"}{"id": "i"}'),
+    (11, "landing/c/submission/2022-03-06/a.jsonl", '{"id": "h", "title": "t", "author": "u", "created_utc": 5, "num_comments": 1, "total_awards_received": 0}, 7'),
     (9, "stray.jsonl", '{"id": "g", "author": "u", "created_utc": 5, "body": "b", "total_awards_received": 0}'),
 ]
 
@@ -21,7 +23,7 @@ def test_statuses_and_values(spark):
     got = {r.line_id: r for r in ln.classify_lines(df).collect()}
     assert {k: v.status for k, v in got.items()} == {
         1: "ok", 2: "malformed", 3: "malformed", 4: "missing_key", 5: "malformed", 6: "ok", 7: "ok", 8: "malformed",
-        9: "malformed",
+        9: "malformed", 10: "malformed", 11: "malformed",
     }
     assert (got[1].title, got[1].num_comments, got[1].author, got[1].body) == ("té", 12, None, None)
     assert (got[6].body, got[6].title, got[6].mode) == ("b", None, "comment")
