@@ -17,26 +17,21 @@ RECORD_DDL = (
     "id STRING, created_utc BIGINT, author STRING, title STRING, body STRING, "
     "num_comments BIGINT, total_awards_received BIGINT"
 )
-BODY_DDL = f"data ARRAY<STRUCT<{RECORD_DDL.replace(' STRING', ': STRING').replace(' BIGINT', ': BIGINT')}>>, _corrupt STRING"
+BODY_DDL = f"ARRAY<STRUCT<data: ARRAY<STRUCT<{RECORD_DDL.replace(' STRING', ': STRING').replace(' BIGINT', ': BIGINT')}>>>>"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``records`` (the body's data array, null when unusable) and
-    ``usable``: status 200 and a body that is a JSON object with a data array."""
-    parsed = F.from_json("body", BODY_DDL, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    with_parsed = pages.withColumn("_p", parsed)
-    body = F.trim(F.col("body"))
-    usable = (
-        (F.col("status") == 200)
-        & F.col("_p").isNotNull()
-        & F.col("_p._corrupt").isNull()
-        & F.col("_p.data").isNotNull()
-        & body.startswith("{")
-        & body.endswith("}")
-    )
+    ``usable``: status 200 and a body that is exactly one JSON object with a
+    data array. The body is parsed as the only element of an array, so cut
+    bodies, trailing text and concatenated objects all fail to parse."""
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), BODY_DDL)
+    with_parsed = pages.withColumn("_w", wrapped)
+    data = F.try_element_at(F.col("_w"), F.lit(1))["data"]
+    usable = (F.col("status") == 200) & (F.size("_w") == 1) & data.isNotNull()
     return with_parsed.withColumn("usable", F.coalesce(usable, F.lit(False))).withColumn(
-        "records", F.when(F.col("usable"), F.col("_p.data"))
-    ).drop("_p")
+        "records", F.when(F.col("usable"), data)
+    ).drop("_w")
 
 
 def unwrap_pages(pages: DataFrame) -> DataFrame:

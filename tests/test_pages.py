@@ -44,3 +44,11 @@ def test_report_and_skips(spark):
     assert (r.kept_high_water, r.lost_high_water) == (4, 1)
     skipped = {(s.page_id, s.reason) for s in pg.skipped_pages(pages(spark)).collect()}
     assert skipped == {(3, "failed"), (4, "broken")}
+
+
+def test_bodies_must_be_exactly_one_object(spark):
+    # made up for the test: bodies with trailing text, two objects, wrong shapes
+    bodies = [body(["a"]) + " tail", body(["a"]) + body(["b"]), '{"data": {"id": "a"}}', "[1]", " ", body(["c"])]
+    rows = [(i, 1, "c", "submission", 0, 1000, i, 200, b) for i, b in enumerate(bodies)]
+    usable = {r.page_id: r.usable for r in pg.parse_pages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert usable == {0: False, 1: False, 2: False, 3: False, 4: False, 5: True}
