@@ -1,0 +1 @@
+"""DataFrame operators: captures, text and terms, pages, JSON lines, ranks, reports, sketches."""
