@@ -70,3 +70,18 @@ def test_lemmas_stopwords_and_ngrams(spark):
     assert one(spark, tx.ngrams(toks), "the") == []
     assert one(spark, tx.ngrams(toks), "a b c") == ["a", "b", "c", "a_b", "b_c"]
     assert one(spark, tx.ngrams(toks, n=3), "a b c") == ["a", "b", "c", "a_b", "b_c", "a_b_c"]
+
+
+def test_base36_matches_python_on_generated_ids(spark):
+    import random
+    import re
+
+    rnd = random.Random(5)
+    alphabet = "0123456789abcdefghijklmnopqrstuvwxyzABCZ_-"
+    # made up for the test: random ids, some malformed, some too long
+    ids = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 14))) for _ in range(500)]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    got = {r.id: r.n for r in df.select("id", base36_to_long("id").alias("n")).collect()}
+    for i in ids:
+        expect = int(i, 36) if re.fullmatch("[0-9A-Za-z]{1,12}", i) else None
+        assert got[i] == expect, i
