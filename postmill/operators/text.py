@@ -10,7 +10,7 @@ to the exploded tokens instead, with the tokens regrouped by row key.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,20 @@ INLINE_STOPWORDS = 10_000
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Lemma dictionary (form, lemma) and stop word list (word)."""
+    """Lemma dictionary (form, lemma) and stop word list (word).
+
+    ``resolve()`` collects dictionaries small enough to inline once, so a job
+    that builds many plans (a stream's micro-batches) does not collect them
+    again each time.
+    """
 
     lemmas: DataFrame | None = None
     stopwords: DataFrame | None = None
+    inline_lemmas: dict | None = None
+    inline_stopwords: list | None = None
+
+    def resolve(self) -> "Lexicon":
+        return replace(self, inline_lemmas=_inline_lemmas(self), inline_stopwords=_inline_stopwords(self))
 
 
 def _bounded_rows(df: DataFrame, limit: int) -> list | None:
@@ -37,6 +47,8 @@ def _bounded_rows(df: DataFrame, limit: int) -> list | None:
 
 
 def _inline_lemmas(lexicon: Lexicon):
+    if lexicon.inline_lemmas is not None:
+        return lexicon.inline_lemmas
     if lexicon.lemmas is None:
         return {}
     rows = _bounded_rows(lexicon.lemmas.select("form", "lemma"), INLINE_LEMMAS)
@@ -44,6 +56,8 @@ def _inline_lemmas(lexicon: Lexicon):
 
 
 def _inline_stopwords(lexicon: Lexicon):
+    if lexicon.inline_stopwords is not None:
+        return lexicon.inline_stopwords
     if lexicon.stopwords is None:
         return []
     rows = _bounded_rows(lexicon.stopwords.select("word"), INLINE_STOPWORDS)

@@ -93,6 +93,7 @@ def start_wordcount_stream(
     """Consume available files: land captures, then recount touched weeks."""
     spark = stream.sparkSession
     tables.create_partitioned_table(spark, counts_table, COUNTS_DDL, "subreddit, window_start")
+    lexicon = lexicon.resolve()
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         land_captures(df, batch_id, captures_root)
