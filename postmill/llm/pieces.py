@@ -11,8 +11,9 @@ the exact text, spaces and control characters included.
 
 from __future__ import annotations
 
-import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 MARK = "▁"
 # Stands for a mark that the text itself holds: a lone surrogate, which no text can hold.
 _OWN_MARK = "\udc00"
-_WORDS = re.compile(f"{MARK}[^{MARK}]*")
 # Words remembered by a task between batches.
 REMEMBERED = 500_000
 _BYTES_PENALTY = 10.0
@@ -46,16 +46,18 @@ class Pieces:
             elif not (own.is_control(i) or own.is_unknown(i) or own.is_unused(i)):
                 self.scores[piece] = (own.get_score(i), i)
                 self.bytes_of[i] = piece.replace(MARK, " ").encode()
-        self.longest = max(map(len, self.scores), default=1)
+        # Every ending of a piece is listed too, so that a search backwards can stop where no piece goes on.
+        self.endings: dict[str, tuple[float, int]] = {p[i:]: (-np.inf, -1) for p in self.scores for i in range(len(p))} | self.scores
         self.fallback = min((s for s, _ in self.scores.values() if s > -1e8), default=0.0) - _BYTES_PENALTY
         self.known: dict[str, bytes] = {}
 
     def learn(self, words: Iterable[str]) -> None:
-        """Encode distinct words, in order, each from where it parts from the one before."""
-        scores, longest, fallback = self.scores, self.longest, self.fallback
+        """Encode distinct words (given without their mark) in order, each from where it parts from the one before."""
+        endings, fallback = self.endings, self.fallback
         best, back = [0.0], [(0, -1)]  # per prefix length: score, and (start, id) of the last piece
         before = ""
-        for word in sorted(words):
+        for plain in sorted(words):
+            word = MARK + plain
             shared = 0
             for x, y in zip(before, word):
                 if x != y:
@@ -63,24 +65,31 @@ class Pieces:
                 shared += 1
             del best[shared + 1 :], back[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                top, link = best[end - 1] + fallback, (end - 1, -1)
-                for start in range(max(0, end - longest), end):
-                    if (found := scores.get(word[start:end])) and best[start] + found[0] > top:
+                start = end - 1
+                top, link = best[start] + fallback, (start, -1)
+                while start >= 0 and (found := endings.get(word[start:end])):
+                    if best[start] + found[0] > top:
                         top, link = best[start] + found[0], (start, found[1])
+                    start -= 1
                 best.append(top)
                 back.append(link)
-            before, ids, end = word, [], len(word)
+            before, ids, end = word, array("i"), len(word)
             while end:
                 start, piece = back[end]
-                ids.extend([piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(word[start:end].replace(MARK, " ").replace(_OWN_MARK, MARK).encode())])
+                if piece >= 0:
+                    ids.append(piece)
+                else:
+                    own = word[start:end].replace(MARK, " ").replace(_OWN_MARK, MARK).encode()
+                    ids.extend([self.byte_ids[b] for b in reversed(own)])
                 end = start
-            self.known[word] = np.array(ids[::-1], dtype=np.int32).tobytes()
+            ids.reverse()
+            self.known[plain] = ids.tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [_WORDS.findall(MARK + t.replace(MARK, _OWN_MARK).replace(" ", MARK)) if t else [] for t in texts]
+        split = [t.replace(MARK, _OWN_MARK).split(" ") if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self.learn({w for words in split for w in words} - self.known.keys())
+        self.learn(set(chain.from_iterable(split)) - self.known.keys())
         return [np.frombuffer(b"".join([self.known[w] for w in words]), dtype=np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
