@@ -6,8 +6,8 @@ in one place, so suffixes are put into buckets that any two equal strings share:
 
 1. Every ``length``-byte string is led by its smallest ``length // 5``-byte piece (by
    hash, leftmost first), its anchor. Equal strings have equal anchors in equal
-   places, so an anchor is a bucket, and one that occurs once holds no repeat.
-   Most text ends here, having cost one row per anchor.
+   places, so an anchor with the text on one side of it is a bucket, and one that
+   occurs once holds no repeat. Most text ends here, having cost a row or two per anchor.
 2. Only buckets with a repeat get the text around their anchors. They are sorted
    apart from each other, a bounded number of rows at a time. A cover sample of
    positions, every ``step`` bytes from the anchor, is ranked first. Strings then
@@ -25,6 +25,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,11 +39,15 @@ _SPAN = (1 << _PLACE_BITS) - 1024
 
 
 def anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of one text: their hashes, places, and the first string start each leads.
+    """The buckets of one text: their hashes, the places of their anchors, and the first string start in each.
 
-    String starts from ``firsts[i]`` up to ``firsts[i + 1]`` belong to anchor ``i``.
+    Strings with more text before their anchor than after it share the half
+    before, the others the half after; so the bucket's hash covers that half too,
+    and a short common line with different neighbours makes no common bucket.
+    String starts from ``firsts[i]`` up to ``firsts[i + 1]`` belong to bucket ``i``.
     """
     gram, starts = length // 5, len(raw) - length + 1
+    side = (length - gram) // 2
     hashes, places, firsts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     width = length - gram + 1
     for low in range(0, starts, _SPAN - length):
@@ -60,9 +65,12 @@ def anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
         ahead = np.minimum.accumulate(blocks, axis=1).reshape(-1)
         back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].reshape(-1)
         least = np.minimum(back[:many], ahead[width - 1 : width - 1 + many])
-        first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        at = (least[first] & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
-        hashes.append(grams[at])
+        led = (least & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
+        left = np.arange(many) <= led - side
+        first = np.flatnonzero(np.concatenate([[True], (led[1:] != led[:-1]) | (left[1:] != left[:-1])]))
+        at, left = led[first], left[first]
+        begin = np.where(left, at - side, at)
+        hashes.append(mix((sums[begin + gram + side] - sums[begin]) * down[begin] + left.astype(np.uint64)))
         places.append(at + low)
         firsts.append(first + low)
     return np.concatenate(hashes), np.concatenate(places), np.concatenate(firsts)
@@ -83,12 +91,16 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
 
 
 def stretches(texts: DataFrame, length: int) -> DataFrame:
-    """The text that each anchor in ``buckets`` leads. ``lead``: from its first string to the anchor."""
+    """The text of each of the ``buckets``. ``lead``: from its first string to the anchor.
+
+    Equal stretches of one batch are one row with all their places, so a line
+    that is repeated all over costs little.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, offsets = text_bytes(batch.column(1))
-            rows = []
+            rows: dict[tuple, list] = {}
             for i, (name, copies) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())):
                 own = raw[offsets[i] : offsets[i + 1]]
                 wanted = batch.column(3)[i].values.to_numpy(zero_copy_only=False)
@@ -97,15 +109,18 @@ def stretches(texts: DataFrame, length: int) -> DataFrame:
                 ends = np.append(firsts[1:], len(own) - length + 1)
                 for j in np.flatnonzero(np.isin(hashes, wanted)).tolist():
                     a, b = int(firsts[j]), int(ends[j])
-                    rows.append((int(hashes[j]), int(places[j]) - a, own[a : b + length - 1].tobytes(), name, a, copies))
+                    held = rows.setdefault((int(hashes[j]), int(places[j]) - a, own[a : b + length - 1].tobytes()), [0, [], []])
+                    held[0] += copies
+                    held[1].append(name)
+                    held[2].append(a)
             if rows:
-                columns = list(zip(*rows))
-                types = [pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+                columns = [*zip(*rows), *zip(*rows.values())]
+                types = [pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "lead", "bytes", "id", "start", "copies"]
+                    [pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "lead", "bytes", "copies", "ids", "starts"]
                 )
 
-    return texts.mapInArrow(run, "bucket long, lead int, bytes binary, id long, start long, copies long")
+    return texts.mapInArrow(run, "bucket long, lead int, bytes binary, copies long, ids array<long>, starts array<long>")
 
 
 def repeated_strings(buckets: np.ndarray, leads: np.ndarray, texts: list[bytes], copies: np.ndarray, length: int) -> np.ndarray:
@@ -155,12 +170,16 @@ def _runs_of_repeats(batches: Iterable[pa.RecordBatch], length: int) -> Iterator
     """From stretches sorted by bucket: (``id``, ``start``, ``end``) of the bytes that repeats cover."""
 
     def solve(table: pa.Table) -> pa.RecordBatch:
-        leads, starts, ids = (table[c].to_numpy() for c in ("lead", "start", "id"))
+        leads = table["lead"].to_numpy()
         hit = repeated_strings(table["bucket"].to_numpy(), leads, table["bytes"].to_pylist(), table["copies"].to_numpy(), length)
         edges = np.diff(np.pad(hit, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (rows, a), b = np.nonzero(edges == 1), np.nonzero(edges == -1)[1]
-        shift = starts[rows] - (length - length // 5 - leads[rows])
-        return pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(a + shift), pa.array(b + shift + length - 1)], ["id", "start", "end"])
+        shift = leads[rows] - (length - length // 5)
+        places = table.select(["ids", "starts"]).take(pa.array(rows))
+        ids, starts = (pa.concat_arrays([x.flatten() for x in places[c].chunks] or [pa.array([], pa.int64())]).to_numpy() for c in ("ids", "starts"))
+        times = pc.list_value_length(places["ids"]).to_numpy()
+        a, b = np.repeat(a + shift, times) + starts, np.repeat(b + shift + length - 1, times) + starts
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(a), pa.array(b)], ["id", "start", "end"])
 
     held: list[pa.Table] = []
     for batch in batches:
