@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from postmill.llm.textscan import shingles
+from postmill.llm.textscan import parts, shingles
 
 K = 128
 _BITS = 48
@@ -94,8 +94,7 @@ def fingerprint_documents(docs: DataFrame, text: str, others: Sequence[str] = ()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for part in parts(batch, batch.schema.get_field_index(text)):
                 first, *rest = [sketches(part.column(c), k) for c in columns]
                 arrays = [part.column(c) for c in kept]
                 arrays += [pa.array([to_text(s) for s in x], pa.string()) for x in (first, *rest)]

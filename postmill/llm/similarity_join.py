@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmill.llm.groups import Forest, components, first_of_key, in_blocks, map_groups
-from postmill.llm.textscan import mix, shingle_sets
+from postmill.llm.textscan import mix, parts, shingle_sets
 from postmill.session import materialize
 
 # Shingles placed last in the order: at most this many, as one broadcast array of 8 bytes each.
@@ -66,7 +66,7 @@ def frequent_shingles(docs: DataFrame, text: str, size: int) -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch.column(0), size)
+            sets = [s for part in parts(batch, 0) for s in shingle_sets(part.column(0), size)]
             values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
             often = counts >= LOCAL_REPEATS
             yield pa.RecordBatch.from_arrays(
@@ -82,7 +82,7 @@ def describe(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     """Per document: its key, set size, node and bitmap signature."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole, 1)):
             sets = shingle_sets(batch.column(1), size)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -103,7 +103,7 @@ def prefix_shingles(docs: DataFrame, text: str, size: int, percent: int, frequen
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = held.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole, 0)):
             keys, rows = [], []
             for own in shingle_sets(batch.column(0), size):
                 if not len(own):
@@ -213,7 +213,7 @@ def shingle_links(docs: DataFrame, described: DataFrame, key: str, text: str, si
     )
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole, 0)):
             own = [s for s in shingle_sets(batch.column(0), size) if len(s)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([node_key(s) for s in own], pa.int64()), pa.array([s.view(np.int64) for s in own], pa.list_(pa.int64()))],

@@ -13,10 +13,13 @@ byte stays small however long a text is.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 WINDOW = 1 << 20
+PART = 4 << 20
 _BASE = 0x9E3779B97F4A7C15 | 3
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACES = b" \t\n\v\f\r"
@@ -69,6 +72,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def parts(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``PART`` bytes of text each, so that scans need little memory."""
+    offsets = text_bytes(batch.column(text))[1]
+    at = 0
+    while at < batch.num_rows:
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PART, side="right")) - 1)
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def prefix_sums(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Polynomial prefix sums of one window, and the inverse powers that scale spans back."""
     up, down = _POWERS.upto(len(codes) + 1)
