@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Up to 12 base-36 digits fit a signed 64-bit integer (36**12 < 2**63).
-BASE36_PATTERN = r"^[0-9A-Za-z]{1,12}$"
+BASE36_PATTERN = r"^[0-9A-Za-z]{1,12}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +31,3 @@ def base36_to_long(id_col: Column | str) -> Column:
     c = _col(id_col)
     return F.when(base36_valid(c), F.conv(c, 36, 10).cast("long"))
 
-
-def strip_kind_prefix(ref_col: Column | str) -> Column:
-    """Id named by a reference such as 't3_abc' or 't1_xyz' (the part after '_')."""
-    return F.regexp_extract(_col(ref_col), r"^t\d_(.*)$", 1)

@@ -18,7 +18,7 @@ WHITESPACE_RUN = "[ \\t\\n\\r\\f\\u000B]+"
 # Characters a normalized token keeps: Unicode letters and '+'.
 NOT_TERM_CHAR = "[^\\p{L}+]"
 # A piece split into leading punctuation, middle and trailing punctuation.
-PIECE_PARTS = "(?s)^(\\p{P}*)(.*?)(\\p{P}*)$"
+PIECE_PARTS = "(?s)^(\\p{P}*)(.*?)(\\p{P}*)\\z"
 PUNCT_CHAR = "\\p{P}"
 
 

@@ -52,7 +52,3 @@ def epoch_to_day_string(epoch_col: Column | str) -> Column:
 
 def parse_day(day_col: Column | str) -> Column:
     return F.to_date(_col(day_col), "yyyy-MM-dd")
-
-
-def date_lit(value: dt.date | str) -> Column:
-    return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))

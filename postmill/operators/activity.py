@@ -123,8 +123,8 @@ def approx_daily_authors(comments: DataFrame, relative_sd: float = 0.02) -> Data
     )
 
 
-# A cashtag: '$' then one to five letters, ending at a non-letter or the end.
-CASHTAG = r"\$([A-Za-z]{1,5})(?:[^A-Za-z]|$)"
+# A cashtag: '$' then one to five letters and no further letter. Exchanges list no longer symbols.
+CASHTAG = r"\$([A-Za-z]{1,5})(?![A-Za-z])"
 
 
 def ticker_mentions_by_day(submissions: DataFrame) -> DataFrame:

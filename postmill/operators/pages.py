@@ -7,17 +7,25 @@ seen; failed requests have empty or HTML bodies, and some bodies are cut.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmill.functions.ids import base36_to_long
 from postmill.session import materialize
 
+# Numbers are read as DOUBLE, since some captures write whole numbers as 5.0.
 RECORD_DDL = (
-    "id STRING, created_utc BIGINT, author STRING, title STRING, body STRING, "
-    "num_comments BIGINT, total_awards_received BIGINT"
+    "id STRING, created_utc DOUBLE, author STRING, title STRING, body STRING, "
+    "num_comments DOUBLE, total_awards_received DOUBLE"
 )
-BODY_DDL = f"ARRAY<STRUCT<data: ARRAY<STRUCT<{RECORD_DDL.replace(' STRING', ': STRING').replace(' BIGINT', ': BIGINT')}>>>>"
+BODY_DDL = "ARRAY<STRUCT<data: ARRAY<STRING>>>"
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def whole(number: str) -> Column:
+    """A field of a record as a whole number; null for a fraction."""
+    value = F.col(f"r.{number}")
+    return F.when(value == F.floor(value), value.cast("long"))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -25,12 +33,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``usable``: status 200 and a body that is exactly one JSON object with a
     data array. The body is parsed as the only element of an array, so cut
     bodies, trailing text and concatenated objects all fail to parse."""
-    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), BODY_DDL)
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), BODY_DDL, STRICT)
     with_parsed = pages.withColumn("_w", wrapped)
     data = F.try_element_at(F.col("_w"), F.lit(1))["data"]
     usable = (F.col("status") == 200) & (F.size("_w") == 1) & data.isNotNull()
     return with_parsed.withColumn("usable", F.coalesce(usable, F.lit(False))).withColumn(
-        "records", F.when(F.col("usable"), data)
+        "records", F.when(F.col("usable"), F.transform(data, lambda element: F.from_json(element, RECORD_DDL, STRICT)))
     ).drop("_w")
 
 
@@ -47,11 +55,11 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
         "page_id", "run_id", "subreddit", "mode", "after_utc", "before_utc", "page",
         (F.col("_pos") + 1).cast("int").alias("pos"),
         F.col("r.id").alias("id"),
-        F.col("r.created_utc").alias("created_utc"),
+        whole("created_utc").alias("created_utc"),
         F.col("r.author").alias("author"),
         F.when(F.col("mode") == "submission", F.col("r.title")).otherwise(F.col("r.body")).alias("text"),
-        F.when(F.col("mode") == "submission", F.col("r.num_comments")).alias("num_comments"),
-        F.col("r.total_awards_received").alias("total_awards_received"),
+        F.when(F.col("mode") == "submission", whole("num_comments")).alias("num_comments"),
+        whole("total_awards_received").alias("total_awards_received"),
     ).withColumn("id_num", base36_to_long("id"))
 
 
@@ -76,7 +84,7 @@ def extract_runs(records: DataFrame) -> DataFrame:
     inside = (F.col("created_utc") >= F.col("after_utc")) & (F.col("created_utc") < F.col("before_utc"))
     return out.filter(inside).select(
         "run_id", "subreddit", "mode", "page", "pos", "id", "id_num", "created_utc", "author", "text",
-        "num_comments", "total_awards_received",
+        "num_comments", "total_awards_received", "after_utc",
     )
 
 
@@ -112,7 +120,7 @@ def run_report(pages: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("usable"), F.size("records")).otherwise(0)).alias("records"),
     )
     recs = unwrap_pages(parsed)
-    per_id = recs.groupBy("run_id", "id").agg(
+    per_id = recs.filter("id is not null").groupBy("run_id", "id").agg(
         F.max(
             F.when(
                 (F.col("created_utc") < F.col("after_utc")) | (F.col("created_utc") >= F.col("before_utc")) | F.col("created_utc").isNull(),

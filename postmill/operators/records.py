@@ -74,11 +74,6 @@ def with_id_num(records: DataFrame, id_col: str = "id", out: str = "id_num") ->
     return records.withColumn(out, base36_to_long(id_col))
 
 
-def with_week(records: DataFrame, epoch_col: str = "created_utc", out: str = "window_start") -> DataFrame:
-    """Add the Sunday starting the record's UTC week."""
-    return records.withColumn(out, week_start_of_epoch(epoch_col))
-
-
 def assign_weeks(records: DataFrame) -> DataFrame:
     """id, created_utc and the tumbling week [window_start, window_end) holding it."""
     ws = week_start_of_epoch("created_utc")

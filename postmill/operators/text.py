@@ -1,10 +1,10 @@
 """The text stages as a DataFrame operator, with the dictionaries they use.
 
-Small dictionaries are inlined into the plan as literals after a size check:
-the lemma map (linear lookups) up to ``INLINE_LEMMAS`` entries and the stop
-word set (hashed lookups) up to ``INLINE_STOPWORDS``; literals travel with
-every task, so both limits stay small. Larger ones are joined
-to the exploded tokens instead, with the tokens regrouped by row key.
+Dictionaries are inlined into the plan as literals, which travel with every
+task: up to ``INLINE_LEMMAS`` lemmas and ``INLINE_STOPWORDS`` stop words. For
+larger ones the caller chooses ``Lexicon(..., inline=False)``; they are then
+joined to the exploded tokens, which are regrouped by row key. Both ways give
+the same result; a form listed twice has its first lemma in alphabetical order.
 """
 
 from __future__ import annotations
@@ -33,17 +33,24 @@ class Lexicon:
 
     lemmas: DataFrame | None = None
     stopwords: DataFrame | None = None
+    inline: bool = True
     inline_lemmas: dict | None = None
     inline_stopwords: list | None = None
 
     def resolve(self) -> "Lexicon":
-        return replace(self, inline_lemmas=_inline_lemmas(self), inline_stopwords=_inline_stopwords(self))
+        return self if not self.inline else replace(self, inline_lemmas=_inline_lemmas(self), inline_stopwords=_inline_stopwords(self))
 
 
-def _bounded_rows(df: DataFrame, limit: int) -> list | None:
-    """The rows of ``df`` if it holds at most ``limit`` of them, else None."""
+def _unique_lemmas(lexicon: Lexicon) -> DataFrame:
+    return lexicon.lemmas.groupBy("form").agg(F.min("lemma").alias("lemma"))
+
+
+def _bounded_rows(df: DataFrame, limit: int) -> list:
+    """The rows of ``df``, which must be ``limit`` at most."""
     rows = df.limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
+    if len(rows) > limit:
+        raise ValueError(f"a dictionary of more than {limit} rows can't be inlined; use Lexicon(..., inline=False)")
+    return rows
 
 
 def _inline_lemmas(lexicon: Lexicon):
@@ -51,8 +58,7 @@ def _inline_lemmas(lexicon: Lexicon):
         return lexicon.inline_lemmas
     if lexicon.lemmas is None:
         return {}
-    rows = _bounded_rows(lexicon.lemmas.select("form", "lemma"), INLINE_LEMMAS)
-    return None if rows is None else {r.form: r.lemma for r in rows}
+    return {r.form: r.lemma for r in _bounded_rows(_unique_lemmas(lexicon), INLINE_LEMMAS)} if lexicon.inline else None
 
 
 def _inline_stopwords(lexicon: Lexicon):
@@ -60,8 +66,9 @@ def _inline_stopwords(lexicon: Lexicon):
         return lexicon.inline_stopwords
     if lexicon.stopwords is None:
         return []
-    rows = _bounded_rows(lexicon.stopwords.select("word"), INLINE_STOPWORDS)
-    return None if rows is None else [r.word for r in rows if r.word is not None]
+    if not lexicon.inline:
+        return None
+    return [r.word for r in _bounded_rows(lexicon.stopwords.select("word"), INLINE_STOPWORDS) if r.word is not None]
 
 
 def text_terms(
@@ -108,7 +115,7 @@ def _joined_stages(df, text_col, lexicon, key_cols, lemmas, stops) -> DataFrame:
     if lemmas is not None:
         toks = toks.withColumn("lemma", F.coalesce(F.try_element_at(tx.lemma_map(lemmas), F.col("norm")), "norm"))
     else:
-        dictionary = lexicon.lemmas.select(F.col("form").alias("norm"), F.col("lemma").alias("_lemma"))
+        dictionary = _unique_lemmas(lexicon).select(F.col("form").alias("norm"), F.col("lemma").alias("_lemma"))
         toks = toks.join(dictionary, "norm", "left").withColumn("lemma", F.coalesce("_lemma", "norm"))
     toks = toks.withColumn("_kept", F.lit(True))
     if stops is not None:

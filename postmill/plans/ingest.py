@@ -65,7 +65,8 @@ def publish_week(records: DataFrame, lake_root: str, community: str, mode: str,
     with part of their rows."""
     if week.end - week.start != 7 * 86400 or week.first_day.isoweekday() != 7 or week.start % 86400:
         raise ValueError(f"not a Sunday-to-Sunday week: {week}")
-    lake.publish(weekly_lake_rows(window_extract(records, community, week), mode), lake_root)
+    rows = weekly_lake_rows(window_extract(records, community, week), mode)
+    lake.write_key(rows.drop(*lake.LAKE_KEYS), lake_root, community.lower(), mode, week.first_day)
 
 
 def land_pages(spark: SparkSession, pages: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
@@ -75,13 +76,13 @@ def land_pages(spark: SparkSession, pages: DataFrame, out_root: str) -> tuple[Da
     # Parse every body once; records and skipped pages both read the result.
     parsed = materialize(pg.parse_pages(spread(pages)))
     records = pg.extract_runs(pg.unwrap_pages(parsed))
-    keyed = records.join(
-        pages.select("run_id", "after_utc").distinct(), "run_id"
-    ).withColumn("window_start", utc_date("after_utc")).drop("after_utc")
+    keyed = records.withColumn("window_start", utc_date("after_utc")).drop("after_utc")
     keys = ["subreddit", "mode", "window_start"]
+    scope = pages.withColumn("window_start", utc_date("after_utc"))
     cluster_for_write(keyed, keys, ["run_id", "id"]).write.partitionBy(*keys).mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).parquet(f"{out_root}/records")
+    lake.clear_emptied(keyed, scope, f"{out_root}/records", keys)
     pg.skipped_pages(parsed).write.mode("overwrite").parquet(f"{out_root}/skipped")
     schema = (
         "run_id BIGINT, page INT, pos INT, id STRING, id_num BIGINT, created_utc BIGINT, author STRING, "
@@ -107,7 +108,7 @@ def land_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> tuple[Da
     # Classify once: both outputs read the checkpointed result, so no line is parsed twice.
     classified = materialize(ln.classify_lines(spread(lines)))
     ln.quarantine(classified).write.mode("overwrite").parquet(f"{out_root}/quarantine")
-    firsts = ln.first_valid_records(classified)
+    firsts = materialize(ln.first_valid_records(classified))
     keys = ["community", "window_start"]
     out = None
     for mode in ("submission", "comment"):
@@ -116,6 +117,7 @@ def land_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> tuple[Da
         cluster_for_write(rows, keys, ["id"]).write.partitionBy(*keys).mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).parquet(path)
+        lake.clear_emptied(rows, classified.filter(F.col("mode") == mode), path, keys)
         back = spark.read.schema(landed_schema(mode)).parquet(path)
         back = back.select(
             F.lit(mode).alias("mode"), "window_start", "community", "subreddit", "line_id",

@@ -28,7 +28,6 @@ from postmill.functions import text as tx
 from postmill.functions.ids import base36_to_long, base36_valid
 from postmill.functions.time import utc_date, week_start_of_epoch
 from postmill.operators import activity, audit, lines, pages, ranking, records, terms, windows
-from postmill.operators import lemmas as lemmas_op
 from postmill.operators import sketches
 from postmill.operators.text import Lexicon, text_terms
 from postmill.plans import ingest, load, wordcount
@@ -245,7 +244,7 @@ def term_trend_weekly(spark: SparkSession, root: str) -> DataFrame:
         "subreddit", F.date_add("window_start", 7).alias("window_start"), "word", F.col("weekly_count").alias("_prev")
     )
     out = weekly.join(prev, ["subreddit", "window_start", "word"], "left").join(
-        feed.select("subreddit", F.col("start_date").alias("_start")), "subreddit"
+        feed.groupBy("subreddit").agg(F.min("start_date").alias("_start")), "subreddit"
     )
     prev_count = F.when(F.date_sub("window_start", 7) < F.col("_start"), F.lit(None).cast("long")).otherwise(
         F.coalesce("_prev", F.lit(0)).cast("long")
@@ -315,17 +314,10 @@ def text_terms_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lemmatize_pretrained(spark: SparkSession, root: str) -> DataFrame:
-    """Normalized title tokens lemmatized with an English dictionary built from
-    the archive: suffix rules whose result is itself a token of the archive,
-    with the supplied lemma table for irregular forms. This stands in for a
-    downloaded pretrained lemma model; the derived dictionary is large, so it
-    is joined to the tokens rather than inlined."""
+    """Normalized title tokens lemmatized with the pretrained English model, the
+    table ``lemma_model``; too large to inline, it is joined to the tokens."""
     cur = _current_titles(spark, root)
-    norm = cur.select("id", tx.normalize(tx.whitespace_pieces("title")).alias("toks"))
-    derived = lemmas_op.derive_lemmas(
-        norm.select(F.explode("toks").alias("token")), read_table(spark, root, "lemmas")
-    )
-    lex = Lexicon(derived, None)
+    lex = Lexicon(read_table(spark, root, "lemma_model"), None, inline=False)
     staged = text_terms(cur, "title", lex, key_cols=["id"], keep_stages=True)
     return staged.select("id", F.col("text_lemmas").alias("tokens"))
 
@@ -566,7 +558,7 @@ def backfill_posts(spark: SparkSession, root: str) -> DataFrame:
     feed's table is then replaced from its slice of the stage.
     """
     ws = Workspace(spark, "backfill_posts")
-    feeds = read_table(spark, root, "feeds").filter(F.col("mode") == SUBMISSION)
+    feeds = read_table(spark, root, "feeds").filter((F.col("mode") == SUBMISSION) & (F.col("start_date") < F.col("end_date")))
     staged = load.feed_post_batches(_subs(spark, root), feeds, ws.path("stage"))
     out = None
     # The feeds table is configuration: a handful of rows, one table each.

@@ -341,7 +341,7 @@ WITH people AS (
   WHERE author IS NOT NULL AND NOT contains(author, 'AutoModerator')
 ),
 tags AS (
-  SELECT id, subreddit, day, upper(unnest(regexp_extract_all(title, '\\$([A-Za-z]{{1,5}})(?:[^A-Za-z]|$)', 1))) AS ticker
+  SELECT id, subreddit, day, upper(unnest(regexp_extract_all(replace(title, '$', ' $'), '\\$([A-Za-z]{{1,5}})(?:[^A-Za-z]|$)', 1))) AS ticker
   FROM people
 )
 SELECT subreddit, day, ticker, CAST(count(*) AS BIGINT) AS mentions, CAST(count(DISTINCT id) AS BIGINT) AS posts

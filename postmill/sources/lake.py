@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -46,6 +47,16 @@ def publish(df: DataFrame, root: str) -> None:
     )
 
 
+def clear_emptied(rows: DataFrame, scope: DataFrame, root: str, keys: Sequence[str]) -> None:
+    """Empty the folders under ``root`` of keys that ``scope`` names and ``rows`` no
+    longer has, so that a rerun leaves no old rows behind. There is one key per
+    community and week."""
+    gone = scope.select(*keys).dropna().distinct().join(rows.select(*keys).distinct(), list(keys), "left_anti").collect()
+    empty = rows.drop(*keys).limit(0)
+    for key in gone:
+        empty.write.mode("overwrite").parquet("/".join([root, *(f"{k}={key[k]}" for k in keys)]))
+
+
 def write_key(df: DataFrame, root: str, community: str, mode: str, window_start: dt.date | str) -> None:
     """Replace one key's folder with ``df`` (without key columns). An empty
     ``df`` still writes a file carrying the full schema."""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmill.config import Window
-from postmill.session import materialize
+from postmill.session import materialize, run_suffix
 from postmill.sources.layout import cluster_for_write
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -38,22 +38,16 @@ def create_partitioned_table_as(spark: SparkSession, table: str, df: DataFrame,
     """Create and fill the table from ``df`` on the first run; later runs do nothing."""
     if spark.catalog.tableExists(table):
         return
-    cluster_for_write(df, [partition_col]).write.partitionBy(partition_col).format("parquet").saveAsTable(table)
-
-
-def stage_view(df: DataFrame, name: str) -> DataFrame:
-    """Hold a transformed batch under a temporary SQL name for the statements
-    that follow; it is materialized once so each statement reads the same rows."""
-    staged = materialize(df)
-    staged.createOrReplaceTempView(name)
-    return staged
+    others = [c for c in df.columns if c != partition_col]
+    cluster_for_write(df, [partition_col], others[:1]).write.partitionBy(partition_col).format("parquet").saveAsTable(table)
 
 
 def append(spark: SparkSession, table: str, df: DataFrame) -> None:
     """Insert rows by position, with no key check."""
     parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     ordered = df.toDF(*spark.table(table).columns)
-    cluster_for_write(ordered, parts).write.insertInto(table)
+    others = [c for c in ordered.columns if c not in parts]
+    cluster_for_write(ordered, parts, others[:1]).write.insertInto(table)
 
 
 def drop_days(spark: SparkSession, table: str, partition_col: str, days: Iterable[dt.date]) -> None:
@@ -88,17 +82,23 @@ def _staged(batch: DataFrame) -> DataFrame:
 def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_cols: list[str]) -> None:
     """Dynamic partition overwrite: only partitions present in ``rows`` change.
 
-    ``insertInto`` ignores the writer option, so the session setting is set
-    around the write and restored after it.
+    ``insertInto`` ignores the writer option and obeys the session's setting. A
+    session of its own does the write, so loads that overlap can't change the
+    setting under each other.
     """
     columns = spark.table(table).columns
-    clustered = cluster_for_write(rows.select(*columns), partition_cols, [c for c in columns if c not in partition_cols][:1])
-    previous = spark.conf.get(_OVERWRITE_MODE)
-    spark.conf.set(_OVERWRITE_MODE, "dynamic")
+    tiebreak = "id" if "id" in columns else next(c for c in columns if c not in partition_cols)
+    writer = spark.newSession()
+    writer.conf.set(_OVERWRITE_MODE, "dynamic")
+    writer.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    view = f"replacement_{run_suffix()}"
+    rows.select(*columns).createGlobalTempView(view)
     try:
-        clustered.write.insertInto(table, overwrite=True)
+        batch = writer.table(f"global_temp.{view}")
+        cluster_for_write(batch, partition_cols, [tiebreak]).write.insertInto(table, overwrite=True)
     finally:
-        spark.conf.set(_OVERWRITE_MODE, previous)
+        spark.catalog.dropGlobalTempView(view)
+    spark.catalog.refreshTable(table)
 
 
 def replace_window(
@@ -151,9 +151,5 @@ def replace_partitions(
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
 
 
-def table_rows(spark: SparkSession, table: str) -> DataFrame:
-    return spark.table(table)
-
-
 def in_days(col: str, first: dt.date, last: dt.date):
     return F.col(col).between(F.lit(first), F.lit(last))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postmill.functions.time import utc_date
+
 
 def with_event_time(stream: DataFrame, delay: str) -> DataFrame:
     return stream.withColumn("event_time", F.timestamp_seconds("created_utc")).withWatermark("event_time", delay)
@@ -24,13 +26,14 @@ def dedup_within_watermark(stream: DataFrame, delay: str = "7 days") -> DataFram
 
 def daily_post_counts(stream: DataFrame, delay: str = "1 day") -> DataFrame:
     """Posts per community and UTC day; a day is emitted once the watermark
-    passes its end, and captures arriving after that are dropped."""
+    passes its end, and captures arriving after that are dropped. The last days of
+    a stream that has ended stay open, since nothing moves the watermark past them."""
     deduped = dedup_within_watermark(stream, delay)
     counted = deduped.groupBy(F.window("event_time", "1 day"), F.lower("subreddit").alias("subreddit")).agg(
         F.count(F.lit(1)).alias("posts")
     )
     return counted.select(
-        "subreddit", F.to_date(F.col("window.start")).alias("day"), F.col("posts").cast("long").alias("posts")
+        "subreddit", utc_date(F.col("window.start").cast("long")).alias("day"), F.col("posts").cast("long").alias("posts")
     )
 
 

@@ -122,11 +122,12 @@ def test_counts_agree_with_count_vectorizer(spark, data_dir):
     assert got == expect
 
 
-def test_large_dictionary_path_matches_inline(spark, monkeypatch):
-    from postmill.operators import text as optext
-
-    inline = wordcount.wordcount_by_date(submissions(spark), lexicon(spark), "tickertalk", WEEK).collect()
-    monkeypatch.setattr(optext, "INLINE_LEMMAS", 2)
-    monkeypatch.setattr(optext, "INLINE_STOPWORDS", 2)
-    joined = wordcount.wordcount_by_date(submissions(spark), lexicon(spark), "tickertalk", WEEK).collect()
-    assert sorted(inline) == sorted(joined)
+def test_joined_dictionaries_match_inlined_ones(spark):
+    from dataclasses import replace
+
+    repeated = spark.createDataFrame([("stocks", "stock"), ("stocks", "share")], "form string, lemma string")
+    small = lexicon(spark)
+    small = replace(small, lemmas=small.lemmas.select("form", "lemma").union(repeated))
+    inline = wordcount.wordcount_by_date(submissions(spark), small, "tickertalk", WEEK).collect()
+    joined = wordcount.wordcount_by_date(submissions(spark), replace(small, inline=False), "tickertalk", WEEK).collect()
+    assert inline and sorted(inline) == sorted(joined)
