@@ -131,10 +131,14 @@ def _passing(group: pa.Table, percent: int) -> tuple[list[int], Iterator[tuple[i
     n = n[order]
     block = group["block"].to_numpy()[order]
     a, b = group["block_a"][0].as_py(), group["block_b"][0].as_py()
-    own = group["own_band"].to_numpy()[order]
-    packed = group["bits"].to_pylist()
-    words = min(len(x) for x in packed) // 8
-    bits = np.stack([fold(np.frombuffer(packed[i], dtype=np.uint64), words) for i in order])
+    if "bits" in group.column_names:
+        own, packed = group["own_band"].to_numpy()[order], group["bits"].to_pylist()
+        packed = [np.frombuffer(packed[i], dtype=np.uint64) for i in order]
+    else:
+        own, sets = np.ones(len(n), dtype=bool), group["shingles"].combine_chunks()
+        packed = [signature(sets[i].values.to_numpy().view(np.uint64)) for i in order]
+    words = min(map(len, packed))
+    bits = np.stack([fold(x, words) for x in packed])
     ends = np.searchsorted(n * percent, n * 100, side="right")
 
     def later() -> Iterator[tuple[int, np.ndarray]]:
@@ -154,16 +158,24 @@ def _passing(group: pa.Table, percent: int) -> tuple[list[int], Iterator[tuple[i
 
 
 def tile_survivors(groups: Iterator[pa.Table], percent: int) -> Iterator[pa.RecordBatch]:
-    """The members of each tile that bit counts leave a possible partner."""
+    """What bit counts leave of each tile: sets of nodes connected by possible links.
+
+    A set is named after its members, so the same one from several tiles is one.
+    """
     for group in groups:
         order, later = _passing(group, percent)
-        found: set[int] = set()
+        label = np.arange(len(order))
         for i, js in later:
-            found.add(i)
-            found.update(js.tolist())
-        if found:
-            rows = group.select(["center", "band", "node"]).take(pa.array([order[i] for i in sorted(found)]))
-            yield from rows.combine_chunks().to_batches()
+            met = np.unique(np.append(label[js], label[i]))
+            if len(met) > 1:
+                label[np.isin(label, met)] = met[0]
+        nodes = group["node"].to_numpy()[order]
+        by = np.argsort(label, kind="stable")
+        for own in np.split(by, np.flatnonzero(np.diff(label[by])) + 1):
+            if len(own) > 1:
+                members = np.sort(nodes[own])
+                name = np.full(len(own), node_key(members.view(np.uint64)))
+                yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(members)], ["center", "node"])
 
 
 def tile_links(groups: Iterator[pa.Table], percent: int) -> Iterator[pa.RecordBatch]:
@@ -187,12 +199,12 @@ def tile_links(groups: Iterator[pa.Table], percent: int) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def _tiles(members: DataFrame, percent: int) -> DataFrame:
+def _tiles(members: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Members by (center, band, block pair). A node is in its own size band and
     in the one below, whose members it may link with."""
     width = -math.log(percent / 100)
     band = F.floor(F.log("n") / F.lit(width) + F.lit(1e-9)).cast("int")
-    banded = members.withColumn("_band", band).withColumn("band", F.explode(F.array("_band", F.col("_band") - 1)))
+    banded = members.join(sizes, "node").withColumn("_band", band).withColumn("band", F.explode(F.array("_band", F.col("_band") - 1)))
     banded = banded.withColumn("own_band", F.col("band") == F.col("_band")).drop("_band")
     return in_blocks(banded, ["center", "band"], "node", BLOCK)
 
@@ -206,11 +218,9 @@ def shingle_links(docs: DataFrame, described: DataFrame, key: str, text: str, si
     met = first_of_key(prefix_shingles(docs, text, size, percent, frequent), "shingle", "node", "center")
     met = materialize(met.filter("node <> center").select("center", "node").distinct())
     met = met.union(met.select("center", F.col("center").alias("node")).distinct())
+    tiles = _tiles(met, nodes.select("node", "n"), percent).join(nodes.select("node", "bits"), "node")
     keys = ["center", "band", "block_a", "block_b"]
-    tiles = _tiles(met.join(nodes.drop("id"), "node"), percent)
-    left = materialize(
-        map_groups(tiles, keys, lambda g: tile_survivors(g, percent), "center long, band int, node long").select("center", "node").distinct()
-    )
+    left = materialize(map_groups(tiles, keys, lambda g: tile_survivors(g, percent), "center long, node long").distinct())
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in parts(whole, 0)):
@@ -223,8 +233,8 @@ def shingle_links(docs: DataFrame, described: DataFrame, key: str, text: str, si
     wanted = left.select("node").distinct().join(nodes, "node").select(F.col("id").alias(key))
     texts = docs.select(key, text).join(wanted, key, "left_semi").select(text)
     arrays = texts.mapInArrow(sets, "node long, shingles array<long>").dropDuplicates(["node"])
-    tiles = _tiles(left.join(nodes.drop("id"), "node"), percent).join(arrays, "node")
-    return map_groups(tiles, keys, lambda g: tile_links(g, percent), "a long, b long")
+    tiles = in_blocks(left, ["center"], "node", BLOCK).join(arrays.withColumn("n", F.size("shingles")), "node")
+    return map_groups(tiles, ["center", "block_a", "block_b"], lambda g: tile_links(g, percent), "a long, b long")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
