@@ -11,7 +11,7 @@ in one place, so suffixes are put into buckets that any two equal strings share:
 2. Only buckets with a repeat get the text around their anchors. They are sorted
    apart from each other, a bounded number of rows at a time. A cover sample of
    positions, every ``step`` bytes from the anchor, is ranked first. Strings then
-   compare by the few bytes before and after the samples and by the rank there,
+   compare by 64-bit hashes of the few bytes around the samples and by the rank there,
    so long equal passages are never compared byte by byte.
 3. Strings of equal rank are repeats; their documents lose the bytes they cover.
 
