@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from postmill.llm import chat, fingerprints, near_vectors, packing, passages, pieces, quality, sharding, similarity_join, url_filter
 from postmill.llm.groups import components
 from postmill.llm.textscan import shingle_sets
@@ -58,6 +59,15 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert url_filter.listed(levels, hashes[keys].to_numpy()).tolist() == [i < 500 for i in range(5000)]
 
 
+def test_documents_delivered_twice_or_without_id_stay_once(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(90)) for name in "abcde"]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (3, texts[1]), (3, texts[2]), (None, texts[3]), (None, texts[3]), (None, texts[1]), (None, texts[4])]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.cut_repeated_passages(spark, corpus_pipeline.keep_one_of_similar(spark, docs, ""), "")
+    want = [(1, texts[0]), (3, texts[1]), (3, texts[2]), (None, texts[3]), (None, texts[4])]
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(want)
+
+
 def test_similar_documents_match_brute_force(spark):
     rng = random.Random(5)
     texts = [None, "", " \n", "one two", "One\ttwo", "one two three"]
