@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -137,20 +138,19 @@ def test_packing_wastes_little_and_keeps_ids(spark):
     assert got["sequence_id"].nunique() <= 1.02 * got["length"].sum() / 64 + 2
 
 
-def test_pieces_are_the_best_split_and_decode(spark):
+def test_pieces_are_those_of_the_library_and_decode(spark, data_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = [None, "", " ", "a  b\n c ▁x 梦\x00🎉", "the other there then"]
     rows = pieces.decode_documents(pieces.encode_documents(docs_of(spark, texts), path), path).collect()
     assert {r.doc_id: r.decoded for r in rows} == {i: t or "" for i, t in enumerate(texts)}
     with open(path, "rb") as file:
-        own = pieces.Pieces(file.read())
-    own.learn(["there", "then", "thenceforth"])
-    score_of = {i: s for s, i in own.scores.values()}
-    for word, ids in own.known.items():
-        best = [0.0]
-        for end in range(1, len(word) + 2):
-            best.append(max(best[a] + own.scores.get((pieces.MARK + word)[a:end], (-1e12,))[0] for a in range(end)))
-        assert sum(score_of[i] for i in np.frombuffer(ids, np.int32).tolist()) == best[-1]
+        model = file.read()
+    own, library = pieces.Pieces(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    rng = random.Random(4)
+    texts = ["information market there then thenceforth", "  a", "a ", *(" " * i + "x" + " " * i + "\n" for i in range(70))]
+    texts += ["".join(rng.choice("aaeeinorst  \n🎉é") for _ in range(60)) for _ in range(3000)]
+    texts += [r.text for r in spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("text").collect() if "▁" not in (r.text or "▁")]
+    assert [x.tolist() for x in own.encode(texts)] == library.encode(texts)
 
 
 def test_near_vectors_match_brute_force(spark):
