@@ -15,6 +15,10 @@ in one place, so suffixes are put into buckets that any two equal strings share:
    so long equal passages are never compared byte by byte.
 3. Strings of equal rank are repeats; their documents lose the bytes they cover.
 
+A passage that very many texts share, each with other text around it, makes a
+bucket that grows with the corpus. The strings of such a large bucket are not
+ranked: their 64-bit hashes are counted, a sum that every task can start on its own.
+
 Equal texts collapse to one with a weight before step 2. Texts are told apart by
 a 64-bit hash.
 """
@@ -34,6 +38,8 @@ from postmill.session import materialize
 
 # Rows of whole buckets that are ranked together.
 ROWS = 4096
+# Stretches of the largest bucket that one task ranks; that takes about 7 KB for each.
+LARGE = 1 << 14
 _PLACE_BITS = 21
 _SPAN = (1 << _PLACE_BITS) - 1024
 
@@ -90,8 +96,35 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("_id", "_text").mapInArrow(run, "bucket long, id long")
 
 
-def stretches(texts: DataFrame, length: int) -> DataFrame:
-    """The text of each of the ``buckets``. ``lead``: from its first string to the anchor.
+def among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``chosen``."""
+    if not len(chosen):
+        return np.zeros(len(values), dtype=bool)
+    return chosen[np.minimum(np.searchsorted(chosen, values), len(chosen) - 1)] == values
+
+
+def large_buckets(docs: DataFrame, suspected: np.ndarray, length: int) -> np.ndarray:
+    """Those of the buckets ``suspected`` (sorted) that have more than ``LARGE`` stretches, equal ones of a batch taken as one."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw, offsets = text_bytes(batch.column(0))
+            seen = set()
+            for low, high in zip(offsets[:-1], offsets[1:]):
+                own = raw[low:high]
+                hashes, _, firsts = anchors(own, length)
+                hashes, ends = hashes.view(np.int64), np.append(firsts[1:], len(own) - length + 1)
+                hit = among(hashes, suspected)
+                seen.update((h, hash(own[a : b + length - 1].tobytes())) for h, a, b in zip(hashes[hit].tolist(), firsts[hit].tolist(), ends[hit].tolist()))
+            buckets, counts = np.unique(np.array([h for h, _ in seen], dtype=np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(counts)], ["bucket", "n"])
+
+    counts = docs.select("_text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    return np.array(sorted(r.bucket for r in counts.filter(F.col("n") > LARGE).collect()), dtype=np.int64)
+
+
+def stretches(texts: DataFrame, length: int, large: np.ndarray) -> DataFrame:
+    """The text of each of the ``buckets`` but the ``large`` ones. ``lead``: from its first string to the anchor.
 
     Equal stretches of one batch are one row with all their places, so a line
     that is repeated all over costs little.
@@ -107,7 +140,7 @@ def stretches(texts: DataFrame, length: int) -> DataFrame:
                 hashes, places, firsts = anchors(own, length)
                 hashes = hashes.view(np.int64)
                 ends = np.append(firsts[1:], len(own) - length + 1)
-                for j in np.flatnonzero(np.isin(hashes, wanted)).tolist():
+                for j in np.flatnonzero(np.isin(hashes, wanted) & ~among(hashes, large)).tolist():
                     a, b = int(firsts[j]), int(ends[j])
                     held = rows.setdefault((int(hashes[j]), int(places[j]) - a, own[a : b + length - 1].tobytes()), [0, [], []])
                     held[0] += copies
@@ -200,6 +233,42 @@ def _runs_of_repeats(batches: Iterable[pa.RecordBatch], length: int) -> Iterator
         yield solve(pa.concat_tables(held))
 
 
+def hashed_strings(docs: DataFrame, large: np.ndarray, length: int) -> DataFrame:
+    """The hashes of all strings in the buckets ``large`` (sorted), in a row per text and anchor.
+
+    ``start`` is the place of the first string; the others follow byte by byte.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw, offsets = text_bytes(batch.column(1))
+            names, rows, copies = np.unique(batch.column(0).to_numpy(), return_index=True, return_counts=True)
+            for name, i, times in zip(names.tolist(), rows.tolist(), copies.tolist()):
+                own = raw[offsets[i] : offsets[i + 1]]
+                hashes, _, firsts = anchors(own, length)
+                hashes, ends = hashes.view(np.int64), np.append(firsts[1:], len(own) - length + 1)
+                hit = np.flatnonzero(among(hashes, large))
+                found = []
+                for a, b in zip(firsts[hit].tolist(), ends[hit].tolist()):
+                    sums, down = prefix_sums(BYTE_CODES[own[a : b + length - 1]])
+                    found.append(mix((sums[length:] - sums[:-length]) * down[: b - a]).view(np.int64))
+                if found:
+                    columns = [pa.array(np.full(len(hit), name)), pa.array(firsts[hit]), pa.array(found, pa.list_(pa.int64())), pa.array(np.full(len(hit), times))]
+                    yield pa.RecordBatch.from_arrays(columns, ["id", "start", "strings", "copies"])
+
+    rows = docs.select("_id", "_text").mapInArrow(run, "id long, start long, strings array<long>, copies long")
+    return rows.groupBy("id", "start").agg(F.first("strings").alias("strings"), F.sum("copies").alias("copies"))
+
+
+def counted_repeats(docs: DataFrame, large: np.ndarray, length: int) -> DataFrame:
+    """(``id``, ``start``, ``end``) of every string in the buckets ``large`` that occurs more than once."""
+    held = materialize(hashed_strings(docs, large, length))
+    strings = held.select("id", "start", "copies", F.posexplode("strings").alias("_at", "string"))
+    often = materialize(strings.groupBy("string").agg(F.sum("copies").alias("_n")).filter("_n > 1").select("string"))
+    start = F.col("start") + F.col("_at")
+    return strings.join(often, "string", "left_semi").select("id", start.alias("start"), (start + length).alias("end"))
+
+
 def _merged(spans: pa.Array) -> pa.Array:
     """Maximal runs of overlapping or touching spans, per row."""
     out = []
@@ -222,10 +291,17 @@ def find_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Data
     named = docs.drop("repeats").withColumn("_id", F.xxhash64(text))
     long = named.filter(F.octet_length(text) >= length).select("_id", F.col(text).alias("_text"))
     seen = anchor_rows(long, length).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("bucket")))
-    buckets = seen.filter("_n > 1").groupBy("id").agg(F.collect_set("bucket").alias("buckets")).withColumnRenamed("id", "_id")
+    many = F.when(F.col("_n") > LARGE, F.col("bucket"))
+    shared = materialize(seen.filter("_n > 1").groupBy("id").agg(F.collect_set("bucket").alias("buckets"), F.collect_set(many).alias("many")))
+    large = np.array(sorted(r[0] for r in shared.select(F.explode("many")).distinct().collect()), dtype=np.int64)
+    if len(large):
+        large = large_buckets(long, large, length)
+    buckets = shared.select(F.col("id").alias("_id"), "buckets")
     texts = long.groupBy("_id").agg(F.first("_text").alias("_text"), F.count(F.lit(1)).alias("copies"))
-    found = stretches(texts.join(buckets, "_id"), length).repartition("bucket").sortWithinPartitions("bucket")
+    found = stretches(texts.join(buckets, "_id"), length, large).repartition("bucket").sortWithinPartitions("bucket")
     runs = found.mapInArrow(lambda batches: _runs_of_repeats(batches, length), "id long, start long, end long")
+    if len(large):
+        runs = runs.union(counted_repeats(long, large, length))
     merge = F.arrow_udf(_merged, spans_type)
     spans = runs.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("_spans")).select(F.col("id").alias("_id"), merge("_spans").alias("repeats"))
     joined = named.join(materialize(spans), "_id", "left").drop("_id")

@@ -89,7 +89,9 @@ def test_similar_documents_match_brute_force(spark):
     assert got == {i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("large", [passages.LARGE, 5, 0])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, large):
+    monkeypatch.setattr(passages, "LARGE", large)
     rng, length, texts = random.Random(3), 20, [None, "", "a" * 100, "é" * 40]
     for _ in range(80):
         text = "".join(rng.choice("abc") for _ in range(rng.choice([3, 60, 200])))
@@ -104,6 +106,24 @@ def test_repeated_passages_match_brute_force(spark):
         assert {k for s in found[i] for k in range(s.start, s.end)} == want
 
 
+def test_no_task_ranks_a_large_bucket(spark, monkeypatch):
+    rng, shared = random.Random(6), "".join(random.Random(7).choice("abcdefgh") for _ in range(150))
+    around = lambda: "".join(rng.choice("abcdefgh") for _ in range(150))
+    texts = [around() + shared + around() for _ in range(300)]
+    texts.append(texts[0][50:] + "end")
+    monkeypatch.setattr(passages, "LARGE", 100)
+    ranked, stretches = [], passages.stretches
+
+    def seen(*given):
+        ranked.append(stretches(*given))
+        return ranked[-1]
+
+    monkeypatch.setattr(passages, "stretches", seen)
+    found = {r.doc_id: [tuple(s) for s in r.repeats] for r in passages.find_repeats(docs_of(spark, texts)).collect() if r.repeats}
+    assert found == {0: [(50, 450)], 300: [(0, 400)]}
+    assert all(r["count"] <= 100 for r in ranked[0].groupBy("bucket").count().collect())
+
+
 def test_shards_are_even_and_gapless(spark):
     texts = ["hot"] * 700 + [None] + [f"text {i}" * (i % 9) for i in range(1300)]
     docs = docs_of(spark, texts).withColumn("size", F.lit(10) + F.coalesce(F.length("text"), F.lit(0)))
