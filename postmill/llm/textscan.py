@@ -128,7 +128,7 @@ def shingles(column: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     step = mix(np.arange(101, 101 + size, dtype=np.uint64)) | np.uint64(1)
     rolled = np.zeros(len(words), dtype=np.uint64)
     for j in range(size):
-        rolled[: len(words) - j] += words[j:] * step[j]
+        rolled[: max(len(words) - j, 0)] += words[j:] * step[j]
     first = np.concatenate([[0], np.cumsum(counts)])
     made = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     bounds = np.concatenate([[0], np.cumsum(made)])

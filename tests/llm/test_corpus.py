@@ -60,6 +60,26 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert url_filter.listed(levels, hashes[keys].to_numpy()).tolist() == [i < 500 for i in range(5000)]
 
 
+def test_shingles_of_few_words():
+    for n in range(6):
+        assert [len(x) for x in shingle_sets(pa.array([" ".join("abcde"[:n])]))] == [min(n, 1)]
+    assert [len(x) for x in shingle_sets(pa.array(["one two", None]))] == [1, 0]
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 4, 5])
+def test_similar_documents_of_one_short_row(spark, n):
+    got = similarity_join.similar_documents(docs_of(spark, [" ".join("abcde"[:n])])).collect()
+    assert [tuple(r) for r in got] == [(0, 1, 0)]
+
+
+def test_short_text_after_a_large_one(spark):
+    large = " ".join(f"w{i}" for i in range(700_000))
+    assert len(large) > 5 << 20
+    got = similarity_join.similar_documents(docs_of(spark, [large, "one two"]).coalesce(1)).collect()
+    assert sorted(tuple(r) for r in got) == [(0, 699_996, 0), (1, 1, 1)]
+    assert len(fingerprints.sketches(pa.array([large, "one two"]))) == 2
+
+
 def test_documents_delivered_twice_or_without_id_stay_once(spark):
     texts = [" ".join(f"{name}{i}" for i in range(90)) for name in "abcde"]
     rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (3, texts[1]), (3, texts[2]), (None, texts[3]), (None, texts[3]), (None, texts[1]), (None, texts[4])]
