@@ -38,16 +38,16 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 def read_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level BPE of a ``tokenizers`` JSON file, in the library that runs it fastest.
-    Ids are the same; strings of special tokens in a text are ordinary text."""
+    Ids are the same; the file's added tokens are read as one token each wherever a text holds them."""
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        held = json.load(file)
+    vocabulary, added = held["model"]["vocab"], {t["content"]: t["id"] for t in held["added_tokens"]}
     # Byte-level vocabularies write each byte as a printable character: itself, or the next free one from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token)}
-    ranks.pop(b"<|endoftext|>", None)
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in added and all(c in byte_of for c in token)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +94,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end: int, capacity: int, key:
             for at in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(at, 500), []
                 for name, said in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = np.array([*encoding.encode_ordinary(said or ""), end], dtype="<u4")
+                    ids = np.array([*encoding.encode(said or "", allowed_special="all"), end], dtype="<u4")
                     cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                     rows += [(name, i, a, b - a, zlib.crc32(ids[a:b].tobytes()), ids[a:b]) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
                 columns = list(zip(*rows))

@@ -167,8 +167,8 @@ def test_packing_wastes_little_and_keeps_ids(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     own = tokenizers.Tokenizer.from_file(path)
-    own.encode_special_tokens = True
-    texts = [None, "", "<|endoftext|> é\x00"] + ["word and " * (i % 97) for i in range(300)]
+    # made up for the test: control strings inside texts
+    texts = [None, "", "<|endoftext|> é\x00", "a<|endoftext|><|endoftext|>b"] + ["word and " * (i % 97) for i in range(300)]
     got = packing.pack_documents(docs_of(spark, texts), path, capacity=64, with_ids=True).toPandas()
     for i, rows in got.sort_values("piece").groupby("doc_id"):
         assert np.concatenate(rows["ids"].tolist()).tolist() == own.encode(texts[i] or "", add_special_tokens=False).ids + [2]
