@@ -27,13 +27,14 @@ from postmill.llm.groups import Forest, components, in_blocks, map_groups
 from postmill.session import materialize
 
 MISS = 1e-3
+LEAST_BITS = 256  # of a code
 SPREAD = 4.0  # standard errors that the bound allows for
 BLOCK = 1024
 
 
 def rotation(size: int) -> np.ndarray:
-    """A fixed random map of ``size`` dimensions to at least 256 that keeps inner products."""
-    bits = max(256, -(-size // 64) * 64)
+    """A fixed random map of ``size`` dimensions to at least ``LEAST_BITS`` that keeps inner products."""
+    bits = max(LEAST_BITS, -(-size // 64) * 64)
     return np.linalg.qr(np.random.default_rng(size).normal(size=(bits, size)))[0]
 
 
@@ -44,10 +45,20 @@ def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bands(rows: int, threshold: float) -> tuple[int, int]:
-    """Bits per band and number of bands: buckets of random vectors hold about ten rows."""
+    """Bits per band and number of bands: buckets of random vectors hold about ten rows.
+
+    All bands draw from one code, so a pair with many differing bits may miss all of
+    them. The chance of that is averaged over how many bits of a pair at the threshold differ.
+    """
     width = max(6, round(math.log2(max(rows, 1) / 10)))
-    same = (1 - math.acos(threshold) / math.pi) ** width
-    return width, math.ceil(math.log(MISS) / math.log(1 - same))
+    apart = math.acos(threshold) / math.pi
+    differ = np.arange(LEAST_BITS + 1)
+    chance = np.array([math.comb(LEAST_BITS, d) * apart**d * (1 - apart) ** (LEAST_BITS - d) for d in differ.tolist()])
+    same = np.prod([(LEAST_BITS - differ - i).clip(0) / (LEAST_BITS - i) for i in range(width)], axis=0)
+    count = 1
+    while chance @ (1 - same) ** count > MISS:
+        count += 1
+    return width, count
 
 
 def band_keys(signs: np.ndarray, width: int, count: int) -> np.ndarray:

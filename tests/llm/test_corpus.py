@@ -207,6 +207,15 @@ def test_near_vectors_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(202, 208))
 
 
+@pytest.mark.parametrize("rows", [2_000, 10_000_000])
+def test_pairs_at_the_threshold_share_a_band(rows):
+    rng = np.random.default_rng(3)
+    a, b = np.linalg.qr(rng.normal(size=(20_000, 64, 2)))[0].transpose(2, 0, 1)
+    width, count = near_vectors.bands(rows, 0.95)
+    keys = [near_vectors.band_keys(near_vectors.encode(x)[0], width, count) for x in (a, 0.95 * a + np.sqrt(1 - 0.95**2) * b)]
+    assert (keys[0] != keys[1]).all(axis=1).mean() < 2 * near_vectors.MISS
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     got = {r.node: r.root for r in components(links).collect()}
