@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmill.llm import near_vectors, packing, passages, pieces, quality, sharding, similarity_join, url_filter
+from postmill.llm import mixing, near_vectors, packing, passages, pieces, quality, sharding, similarity_join, url_filter, vector_codes
+from postmill.operators.ranking import global_rank
+from postmill.session import materialize
 from postmill.sources.archive import read_table
 
 ALLOWED = ("org/", "com/fr/")
@@ -88,3 +90,33 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding with its number of near duplicates (cosine of 0.95) and their class."""
     return near_vectors.near_vectors(read_table(spark, root, "embeddings"))
+
+
+def words(text: str) -> Column:
+    """Number of words of a text, split at ASCII white space; 0 for a null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def mix_document_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document go into a mix as large as all documents.
+
+    Sources, in order of name (null last), weigh 1, 2, 3, 1 and so on; none is
+    repeated more than three times.
+    """
+    docs = materialize(read_table(spark, root, "documents").select("doc_id", "source", words("text").alias("size")))
+    sources = docs.select("source").distinct().withColumn("_last", F.col("source").isNull())
+    weights = global_rank(sources, ["_last", "source"]).select("source", ((F.col("rank") - 1) % 3 + 1).alias("weight"))
+    mixed = mixing.mix_sources(docs, weights, max_epochs=3)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def compress_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding as 16 codebook entries, its error, and the errors of each label together."""
+    vectors = read_table(spark, root, "embeddings")
+    codebooks = vector_codes.train_codebooks(vectors)
+    if codebooks is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    coded = materialize(vector_codes.compress_vectors(vectors, codebooks).select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error"))
+    labels = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    joined = coded.join(labels, F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(codebooks.digest()).alias("codebooks_sha256"))
