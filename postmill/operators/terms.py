@@ -54,18 +54,20 @@ def _occurrences(terms: DataFrame) -> DataFrame:
     return F.explode(F.concat(occ, doc)).alias("e")
 
 
-def term_stats(terms: DataFrame, group_cols: Sequence[str], day_col: str, n_days: int) -> DataFrame:
+def term_stats(terms: DataFrame, group_cols: Sequence[str], day_col: str, n_days: int, sign: str | None = None) -> DataFrame:
     """Per window group and word: doc_freq (texts containing it), term_freq
     (occurrences) and ``daily``, an array of ``n_days`` occurrence counts
     indexed by days since ``window_start``.
 
     ``terms`` holds ``group_cols`` (with ``window_start``), ``day_col`` and
-    ``terms``.
+    ``terms``. With ``sign``, a column of 1 for added and -1 for removed texts,
+    the result is what these change; see :func:`merge_stats`.
     """
     group = list(group_cols)
+    times = F.col(sign) if sign else F.lit(1)
     exploded = terms.select(
-        *group, F.datediff(day_col, "window_start").alias("day_idx"), _occurrences(terms)
-    ).select(*group, "day_idx", "e.word", "e.occ", "e.doc")
+        *group, F.datediff(day_col, "window_start").alias("day_idx"), times.alias("_times"), _occurrences(terms)
+    ).select(*group, "day_idx", "e.word", (F.col("e.occ") * F.col("_times")).alias("occ"), (F.col("e.doc") * F.col("_times")).alias("doc"))
     if n_days <= MAX_PIVOT_DAYS:
         per_day = [
             F.coalesce(F.sum(F.when(F.col("day_idx") == i, F.col("occ"))), F.lit(0)).cast("long")
@@ -93,6 +95,14 @@ def term_stats(terms: DataFrame, group_cols: Sequence[str], day_col: str, n_days
     return per_word.select(*group, "word", "doc_freq", "term_freq", daily.alias("daily"))
 
 
+def merge_stats(stats: DataFrame, changes: DataFrame, group_cols: Sequence[str], n_days: int) -> DataFrame:
+    """Statistics after ``changes``: sums per window and word, without words that no text has any more."""
+    group = list(group_cols)
+    daily = [F.sum(F.get("daily", F.lit(i))).alias(f"_{i}") for i in range(n_days)]
+    both = stats.unionByName(changes).groupBy(*group, "word").agg(F.sum("doc_freq").alias("doc_freq"), F.sum("term_freq").alias("term_freq"), *daily)
+    return both.filter("doc_freq > 0").select(*group, "word", "doc_freq", "term_freq", F.array(*[f"_{i}" for i in range(n_days)]).alias("daily"))
+
+
 def vocabulary(stats: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
     """Terms found in at least ``min_doc_freq`` distinct kept texts of a window."""
     return stats.filter(F.col("doc_freq") >= min_doc_freq)

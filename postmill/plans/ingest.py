@@ -92,6 +92,46 @@ def land_pages(spark: SparkSession, pages: DataFrame, out_root: str) -> tuple[Da
     return back, spark.read.parquet(f"{out_root}/skipped")
 
 
+REPLAYED_SCHEMA = (
+    "id STRING, run_id BIGINT, created_utc BIGINT, author STRING, text STRING, num_comments BIGINT, "
+    "total_awards_received BIGINT, subreddit STRING, mode STRING, after_utc BIGINT"
+)
+
+
+def replay_runs(spark: SparkSession, pages: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
+    """Publish extraction runs as if one after the other, in the order they finished.
+
+    Every run replaces what its community, mode and window start held, even if it
+    found nothing; a run with a broken page, or without any page, has failed and
+    changes nothing. Since a later run replaces an earlier one whole, only the last
+    good run of each key is written. Returns the records of the lake and every
+    run's outcome (``published``, ``replaced`` or ``failed``), both read back.
+    """
+    parsed = materialize(pg.parse_pages(spread(pages)).withColumn("subreddit", F.lower("subreddit")))
+    keys = ["subreddit", "mode", "after_utc"]
+    answered = F.col("status") == 200
+    runs = parsed.groupBy("run_id", *keys).agg(
+        F.max("fetched_at").alias("finished"),
+        (F.count_if(answered & F.col("usable")) > 0).alias("_some"),
+        (F.count_if(answered & ~F.col("usable")) > 0).alias("_broken"),
+    )
+    runs = materialize(runs.select("run_id", *keys, "finished", (F.col("_some") & ~F.col("_broken")).alias("good")))
+    last = runs.filter("good").groupBy(*keys).agg(F.max(F.struct("finished", "run_id"))["run_id"].alias("run_id"))
+    last = materialize(last)
+    outcome = F.when(~F.col("good"), "failed").when(F.col("_last").isNotNull(), "published").otherwise("replaced")
+    report = runs.join(last.select(*keys, "run_id", F.lit(1).alias("_last")), [*keys, "run_id"], "left")
+    report.select("run_id", *keys, "finished", outcome.alias("outcome")).write.mode("overwrite").parquet(f"{out_root}/runs")
+
+    chosen = parsed.join(last, [*keys, "run_id"], "left_semi")
+    records = materialize(pg.extract_runs(pg.unwrap_pages(chosen)).drop("page", "pos", "id_num"))
+    lake_root = f"{out_root}/records"
+    cluster_for_write(records, keys, ["id"]).write.partitionBy(*keys).mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).parquet(lake_root)
+    lake.clear_emptied(records, last, lake_root, keys)
+    return spark.read.schema(REPLAYED_SCHEMA).parquet(lake_root), spark.read.parquet(f"{out_root}/runs")
+
+
 def landed_schema(mode: str) -> str:
     """Landed rows of a mode: the line id, the record's community as written,
     the mode's fields, then the path keys."""

@@ -27,10 +27,9 @@ from postmill.config import (
 from postmill.functions import text as tx
 from postmill.functions.ids import base36_to_long, base36_valid
 from postmill.functions.time import utc_date, week_start_of_epoch
-from postmill.operators import activity, audit, lines, pages, ranking, records, terms, windows
-from postmill.operators import sketches
+from postmill.operators import activity, audit, lines, pages, ranking, records, sketches, terms, threads, windows
 from postmill.operators.text import Lexicon, text_terms
-from postmill.plans import ingest, load, wordcount
+from postmill.plans import catch_up, corrections, export, ingest, load, wordcount
 from postmill.session import materialize, run_folder, run_suffix
 from postmill.sources import files, lake, tables
 from postmill.sources.archive import read_table
@@ -159,6 +158,30 @@ def backfill_wordcount(spark: SparkSession, root: str) -> DataFrame:
     return back.select("subreddit", "window_start", "word", "wordcount", "submission_date")
 
 
+def export_wordcount(spark: SparkSession, root: str) -> DataFrame:
+    """Every submission feed's daily term counts delivered twice, as Parquet and as
+    tab-separated CSV, each to an empty store; both stores read back."""
+    ws = Workspace(spark, "export_wordcount")
+    feeds = read_table(spark, root, "feeds")
+    counts = materialize(wordcount.backfill_wordcount(_subs(spark, root), feeds, lexicon(spark, root)))
+    tabs = {"header": "true", "sep": "\t"}
+    out = None
+    for format, options in (("parquet", {}), ("csv", tabs)):
+        names = export.deliver_wordcounts(counts, ws.path(format), format, options)
+        back = export.read_wordcounts(spark, ws.path(format), names, format, options).withColumn("format", F.lit(format))
+        out = back if out is None else out.unionByName(back)
+    return out.select("format", "dataset", "word", "wordcount", "submission_date")
+
+
+def correct_wordcount(spark: SparkSession, root: str) -> DataFrame:
+    """Each feed's term table as its weekly runs left it, then corrected for posts
+    that arrived or changed later; the counts that differed."""
+    ws = Workspace(spark, "correct_wordcount")
+    feeds, lex = read_table(spark, root, "feeds"), lexicon(spark, root)
+    corrections.publish_weekly(spark, _subs(spark, root), feeds, lex, ws.database, ws.path("state"))
+    return corrections.correct(spark, _subs(spark, root), feeds, lex, ws.database, ws.path("state"))
+
+
 def _week_terms(spark: SparkSession, root: str, community: str | None) -> DataFrame:
     kept = _all_kept_titles(spark, root, community)
     with_terms = text_terms(kept, "title", lexicon(spark, root), key_cols=["subreddit", "window_start", "id"])
@@ -422,6 +445,22 @@ def land_json_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def catch_up_from_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed community, mode and week loaded into its posts and term tables in one run; the term counts."""
+    ws = Workspace(spark, "catch_up")
+    counts, _aside = catch_up.catch_up(spark, read_table(spark, root, "record_lines"), lexicon(spark, root), ws.database, ws.path("landed"))
+    return counts.select("subreddit", "mode", "window_start", "word", "wordcount", "day")
+
+
+def replay_extraction_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The lake after publishing every extraction run in the order the runs finished."""
+    ws = Workspace(spark, "replay_runs")
+    recs, _runs = ingest.replay_runs(spark, read_table(spark, root, "response_pages"), ws.path("lake"))
+    return recs.select(
+        "subreddit", "mode", "after_utc", "id", "run_id", "created_utc", "author", "text", "num_comments", "total_awards_received"
+    )
+
+
 # Files and lake.
 
 
@@ -584,6 +623,11 @@ def daily_comment_activity(spark: SparkSession, root: str) -> DataFrame:
     return activity.daily_comment_activity(_comments(spark, root))
 
 
+def comment_reply_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Every comment's depth, its comment on the post, and the replies and discussion below it."""
+    return threads.reply_trees(_comments(spark, root))
+
+
 def comments_per_thread(spark: SparkSession, root: str) -> DataFrame:
     """Per thread: counted comments, their time span, distinct authors and the count the post reports."""
     return activity.comments_per_thread(_comments(spark, root), _subs(spark, root))

@@ -1,6 +1,6 @@
 """DuckDB statements of the selection, capture, load, page, line and report jobs."""
 
-from postmill.plans.wordcount_sql import current_sql, id_num, utc_date, week_start
+from postmill.plans.wordcount_sql import VOCAB_CTE, current_sql, id_num, terms_cte, utc_date, week_start
 
 _WEEK_WHERE = "lower(subreddit) = 'tickertalk' AND created_utc >= 1646524800 AND created_utc < 1647129600"
 _SUB_COLS = (
@@ -347,7 +347,75 @@ tags AS (
 SELECT subreddit, day, ticker, CAST(count(*) AS BIGINT) AS mentions, CAST(count(DISTINCT id) AS BIGINT) AS posts
 FROM tags GROUP BY subreddit, day, ticker"""
 
+# Landed weeks: valid records inside their path's week, once per id.
+CATCH_UP_FROM_LANDING_SQL = f"""WITH {_LINES},
+weekly AS (
+  SELECT line_id, lower(community) AS subreddit, mode, window_start, id, author, created_utc,
+         CASE WHEN mode = 'submission' THEN title ELSE body END AS text
+  FROM parsed
+  WHERE status = 'ok' AND id IS NOT NULL AND created_utc >= epoch(window_start) AND created_utc < epoch(window_start + 7)
+),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY subreddit, mode, window_start, id ORDER BY line_id) AS _k FROM weekly)
+  WHERE _k = 1
+),
+kept AS (
+  SELECT * EXCLUDE (_t) FROM (
+    SELECT *, row_number() OVER (PARTITION BY subreddit, mode, window_start, text ORDER BY created_utc, {id_num('id')}) AS _t
+    FROM firsts WHERE author IS NOT NULL AND NOT contains(author, 'AutoModerator')
+  ) WHERE _t = 1
+),
+{terms_cte('kept', ['subreddit', 'mode', 'window_start', 'id'], 'text')},
+texts AS (
+  SELECT subreddit, mode, window_start, id, {utc_date('kept.created_utc')} AS day, terms
+  FROM kept JOIN terms_of USING (subreddit, mode, window_start, id)
+),
+{VOCAB_CTE.format(g='subreddit, mode, window_start')}
+SELECT subreddit, mode, window_start, word, CAST(count(*) AS BIGINT) AS wordcount, day
+FROM occ SEMI JOIN vocab USING (subreddit, mode, window_start, word)
+GROUP BY subreddit, mode, window_start, word, day"""
+
+REPLAY_EXTRACTION_RUNS_SQL = f"""WITH {_PAGE_RECORDS},
+runs AS (
+  SELECT run_id, lower(any_value(subreddit)) AS subreddit, any_value(mode) AS mode, any_value(after_utc) AS after_utc, max(fetched_at) AS finished
+  FROM response_pages GROUP BY run_id
+  HAVING count(*) FILTER (WHERE status = 200) > 0
+     AND count(*) FILTER (WHERE status = 200 AND page_id NOT IN (SELECT page_id FROM usable)) = 0
+),
+last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY subreddit, mode, after_utc ORDER BY finished DESC, run_id DESC) AS _r FROM runs)
+  WHERE _r = 1
+),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, id ORDER BY page, pos) AS _k FROM recs) WHERE _k = 1
+)
+SELECT last.subreddit, last.mode, last.after_utc, id, run_id, created_utc, author, text, num_comments, total_awards_received
+FROM firsts JOIN last USING (run_id)
+WHERE created_utc >= firsts.after_utc AND created_utc < before_utc"""
+
+COMMENT_REPLY_TREES_SQL = f"""WITH RECURSIVE
+cur AS {current_sql('comments')},
+edge AS (SELECT c.id, p.id AS parent FROM cur c JOIN cur p ON c.parent_id = 't1_' || p.id),
+above(id, anc) AS (
+  SELECT id, parent FROM edge
+  UNION
+  SELECT a.id, e.parent FROM above a JOIN edge e ON e.id = a.anc
+),
+line AS (SELECT id, anc FROM above UNION SELECT id, id FROM cur),
+top AS (
+  SELECT line.id, max(CASE WHEN starts_with(c.parent_id, 't3_') THEN c.id END) AS top_id, count(*) AS depth
+  FROM line JOIN cur c ON c.id = line.anc GROUP BY line.id
+),
+direct AS (SELECT parent AS id, count(*) AS n FROM edge WHERE id <> parent GROUP BY parent),
+below AS (SELECT anc AS id, count(*) AS n FROM above WHERE id <> anc GROUP BY anc)
+SELECT cur.id, cur.link_id, CASE WHEN top_id IS NOT NULL THEN depth END AS depth, top_id,
+       CAST(coalesce(direct.n, 0) AS BIGINT) AS replies, CAST(coalesce(below.n, 0) AS BIGINT) AS descendants
+FROM cur JOIN top USING (id) LEFT JOIN direct USING (id) LEFT JOIN below USING (id)"""
+
 STATEMENTS = {
+    "catch_up_from_landing": CATCH_UP_FROM_LANDING_SQL,
+    "replay_extraction_runs": REPLAY_EXTRACTION_RUNS_SQL,
+    "comment_reply_trees": COMMENT_REPLY_TREES_SQL,
     "ticker_mentions_by_day": TICKER_MENTIONS_BY_DAY_SQL,
     "window_extract": WINDOW_EXTRACT_SQL,
     "jsonl_export": JSONL_EXPORT_SQL,

@@ -165,13 +165,16 @@ WORDCOUNT_COMMENTS_BY_DATE_SQL = wordcount_sql("comments", "body", "comment_date
 
 # Feed weeks of submissions: every feed of mode 'submission', weeks from its
 # start_date every 7 days before end_date.
-FEED_TEXTS_CTE = f"""
+# ``seen`` restricts the captures used.
+def feed_texts_cte(seen: str = "true") -> str:
+    return f"""
 tagged AS (
   SELECT s.*, f.subreddit AS feed_subreddit,
          f.start_date + CAST(7 * floor(({utc_date('s.created_utc')} - f.start_date) / 7) AS INTEGER) AS feed_week
   FROM submissions s JOIN feeds f
     ON f.mode = 'submission' AND lower(s.subreddit) = lower(f.subreddit)
    AND {utc_date('s.created_utc')} >= f.start_date AND {utc_date('s.created_utc')} < f.end_date
+   AND {seen}
 ),
 cur AS (
   SELECT * EXCLUDE (_rn) FROM (
@@ -194,7 +197,8 @@ texts AS (
   FROM kept JOIN terms_of USING (subreddit, window_start, id)
 )"""
 
-BACKFILL_ROWS_CTE = f"""{FEED_TEXTS_CTE},
+def backfill_rows_cte(seen: str = "true") -> str:
+    return f"""{feed_texts_cte(seen)},
 {VOCAB_CTE.format(g='subreddit, window_start')},
 backfill AS (
   SELECT subreddit, window_start, word, CAST(count(*) AS BIGINT) AS wordcount, day AS submission_date
@@ -202,9 +206,27 @@ backfill AS (
   GROUP BY subreddit, window_start, word, day
 )"""
 
+BACKFILL_ROWS_CTE = backfill_rows_cte()
+
 BACKFILL_WORDCOUNT_SQL = f"""WITH {BACKFILL_ROWS_CTE}
 SELECT * FROM backfill"""
 
+EXPORT_WORDCOUNT_SQL = f"""WITH {BACKFILL_ROWS_CTE}
+SELECT format, subreddit || '_submission_wordcount' AS dataset, word, wordcount, submission_date
+FROM backfill, (VALUES ('parquet'), ('csv')) AS f(format)"""
+
+# What the captures archived one day after each week's end gave, against all.
+_SEEN_IN_TIME = f"""s.retrieved_utc < epoch(f.start_date + CAST(7 * floor(({utc_date('s.created_utc')} - f.start_date) / 7) AS INTEGER) + 7) + 86400"""
+
+CORRECT_WORDCOUNT_SQL = f"""WITH
+before AS (WITH {backfill_rows_cte(_SEEN_IN_TIME)} SELECT * FROM backfill),
+after AS (WITH {BACKFILL_ROWS_CTE} SELECT * FROM backfill)
+SELECT feed_id, subreddit, window_start, word, submission_date,
+       coalesce(before.wordcount, 0) AS old_count, coalesce(after.wordcount, 0) AS new_count
+FROM before FULL JOIN after USING (subreddit, window_start, word, submission_date)
+JOIN (SELECT feed_id, subreddit FROM feeds WHERE mode = 'submission') USING (subreddit)
+WHERE coalesce(before.wordcount, 0) <> coalesce(after.wordcount, 0)"""
+
 STREAM_WORDCOUNT_WINDOWS_SQL = f"""WITH {BACKFILL_ROWS_CTE}
 SELECT * FROM backfill WHERE subreddit = 'tickertalk'"""
 
@@ -335,6 +357,8 @@ STATEMENTS = {
     "wordcount_by_date": WORDCOUNT_BY_DATE_SQL,
     "wordcount_comments_by_date": WORDCOUNT_COMMENTS_BY_DATE_SQL,
     "backfill_wordcount": BACKFILL_WORDCOUNT_SQL,
+    "export_wordcount": EXPORT_WORDCOUNT_SQL,
+    "correct_wordcount": CORRECT_WORDCOUNT_SQL,
     "stream_wordcount_windows": STREAM_WORDCOUNT_WINDOWS_SQL,
     "term_trend_weekly": TERM_TREND_WEEKLY_SQL,
     "vocabulary": VOCABULARY_SQL,

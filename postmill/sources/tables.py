@@ -27,10 +27,14 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
 
 
-def create_partitioned_table(spark: SparkSession, table: str, columns_ddl: str, partition_col: str) -> None:
-    """CREATE TABLE IF NOT EXISTS ... USING parquet PARTITIONED BY (partition_col)."""
+def create_partitioned_table(
+    spark: SparkSession, table: str, columns_ddl: str, partition_col: str, location: str | None = None
+) -> None:
+    """CREATE TABLE IF NOT EXISTS ... USING parquet PARTITIONED BY (partition_col).
+    With ``location`` the table is external: dropping a day leaves its files."""
+    where = f" LOCATION {_literal(location)}" if location else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({columns_ddl}) USING parquet PARTITIONED BY ({partition_col})"
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns_ddl}) USING parquet PARTITIONED BY ({partition_col}){where}"
     )
 
 
@@ -151,5 +155,29 @@ def replace_partitions(
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
 
 
+def switch_days(
+    spark: SparkSession, table: str, partition_col: str, folders: dict[dt.date, str], days: Iterable[dt.date]
+) -> None:
+    """Point days of a table to the folders that hold their new rows.
+
+    ``days`` are all days being replaced; those without a folder leave the table.
+    Rows are never moved, so each day changes from old to new at once, and a
+    repeated call changes nothing.
+    """
+    stray = set(folders) - set(days)
+    if stray:
+        raise ValueError(f"rows outside the days being replaced: {sorted(map(str, stray))[:5]}")
+    # One row per day of the table, as the catalog holds them.
+    held = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    spec = {d: f"PARTITION ({partition_col} = {_literal(d)})" for d in days}
+    for day in sorted(d for d in folders if d.isoformat() in held):
+        spark.sql(f"ALTER TABLE {table} {spec[day]} SET LOCATION {_literal(folders[day])}")
+    added = [f"{spec[d]} LOCATION {_literal(folders[d])}" for d in sorted(folders) if d.isoformat() not in held]
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+    drop_days(spark, table, partition_col, [d for d in days if d not in folders and d.isoformat() in held])
+    spark.catalog.refreshTable(table)
+
+
 def in_days(col: str, first: dt.date, last: dt.date):
     return F.col(col).between(F.lit(first), F.lit(last))
