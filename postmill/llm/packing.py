@@ -12,16 +12,16 @@ and the rest are done too. So no round's group grows with the input.
 
 from __future__ import annotations
 
-import base64
 import json
-import os
+import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,18 +36,34 @@ NEARLY_FULL = 0.99
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def read_encoding(path: str) -> tiktoken.Encoding:
+def read_encoding(model: bytes) -> tiktoken.Encoding:
     """The byte-level BPE of a ``tokenizers`` JSON file, in the library that runs it fastest.
     Ids are the same; the file's added tokens are read as one token each wherever a text holds them."""
-    with open(path, encoding="utf-8") as file:
-        held = json.load(file)
+    held = json.loads(model)
     vocabulary, added = held["model"]["vocab"], {t["content"]: t["id"] for t in held["added_tokens"]}
     # Byte-level vocabularies write each byte as a printable character: itself, or the next free one from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in added and all(c in byte_of for c in token)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+
+def encoder(model: bytes) -> Callable[[str], list[int]]:
+    """Token ids of a text. The fast library gives up on very long runs of white space;
+    such texts go to the other one, which is only loaded for them."""
+    fast = read_encoding(model)
+    thorough: list[tokenizers.Tokenizer] = []
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            if not thorough:
+                thorough.append(tokenizers.Tokenizer.from_buffer(model))
+            return thorough[0].encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,18 +99,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, end: int, capacity: int, key:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tempfile
-        import zlib
-
-        with tempfile.NamedTemporaryFile() as own:
-            own.write(model.value)
-            own.flush()
-            encoding = read_encoding(own.name)
+        encode = encoder(model.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(at, 500), []
                 for name, said in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = np.array([*encoding.encode(said or "", allowed_special="all"), end], dtype="<u4")
+                    ids = np.array([*encode(said or ""), end], dtype="<u4")
                     cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                     rows += [(name, i, a, b - a, zlib.crc32(ids[a:b].tobytes()), ids[a:b]) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
                 columns = list(zip(*rows))

@@ -153,6 +153,18 @@ def test_shards_are_even_and_gapless(spark):
     assert all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
 
 
+def test_only_texts_larger_than_a_shard_are_cut(spark):
+    rng = random.Random(9)
+    texts = [f"text {rng.randrange(90)}" for _ in range(400)] + ["hot"] * 300 + [None] * 9
+    docs = docs_of(spark, texts).withColumn("size", F.when(F.col("text") == "hot", 20).otherwise(F.lit(10) + F.crc32("text") % 40)).na.fill(7, ["size"]).withColumn("_key", F.lit("mine"))
+    got = sharding.assign_shards(docs, 6).toPandas()
+    sizes, shards = got.groupby("text", dropna=False)["size"].sum(), got.groupby("text", dropna=False)["shard"].nunique()
+    fair = got["size"].sum() / 6
+    assert sizes["hot"] > fair and set(shards.index[shards > 1]) == {"hot"}
+    assert abs(got.groupby("shard")["size"].sum() - fair).max() < 0.05 * fair
+    assert set(got["_key"]) == {"mine"} and all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
+
+
 def test_quality_holds_on_unseen_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     held = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
@@ -168,8 +180,9 @@ def test_packing_wastes_little_and_keeps_ids(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     own = tokenizers.Tokenizer.from_file(path)
     # made up for the test: control strings inside texts
-    texts = [None, "", "<|endoftext|> é\x00", "a<|endoftext|><|endoftext|>b"] + ["word and " * (i % 97) for i in range(300)]
+    texts = [None, "", "<|endoftext|> é\x00", "a<|endoftext|><|endoftext|>b", " " * 1_000_000, "a" + "\n" * 1_000_000] + ["word and " * (i % 97) for i in range(300)]
     got = packing.pack_documents(docs_of(spark, texts), path, capacity=64, with_ids=True).toPandas()
+    assert got["doc_id"].nunique() == len(texts)
     for i, rows in got.sort_values("piece").groupby("doc_id"):
         assert np.concatenate(rows["ids"].tolist()).tolist() == own.encode(texts[i] or "", add_special_tokens=False).ids + [2]
     placed = got.sort_values(["sequence_id", "offset"])
