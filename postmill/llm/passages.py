@@ -30,7 +30,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmill.llm.textscan import BYTE_CODES, mix, prefix_sums, text_bytes
@@ -290,9 +290,11 @@ def find_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Data
     spans_type = "array<struct<start:bigint,end:bigint>>"
     named = docs.drop("repeats").withColumn("_id", F.xxhash64(text))
     long = named.filter(F.octet_length(text) >= length).select("_id", F.col(text).alias("_text"))
-    seen = anchor_rows(long, length).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("bucket")))
+    seen = materialize(anchor_rows(long, length))
+    # Counts add up before they are shuffled, so no task gets all rows of a bucket.
+    often = seen.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
     many = F.when(F.col("_n") > LARGE, F.col("bucket"))
-    shared = materialize(seen.filter("_n > 1").groupBy("id").agg(F.collect_set("bucket").alias("buckets"), F.collect_set(many).alias("many")))
+    shared = materialize(seen.join(often, "bucket").groupBy("id").agg(F.collect_set("bucket").alias("buckets"), F.collect_set(many).alias("many")))
     large = np.array(sorted(r[0] for r in shared.select(F.explode("many")).distinct().collect()), dtype=np.int64)
     if len(large):
         large = large_buckets(long, large, length)
