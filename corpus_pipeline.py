@@ -26,13 +26,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
     """Keep one row, that of the smallest doc_id, of every class of near copies.
 
     Rows are told apart by doc_id and text: a doc_id may come twice or be null.
-    A row without a doc_id is kept if its class has no other.
+    A row without a doc_id is kept if its class has no other. Classes go by a hash of
+    64 bits; two rows that share it by chance both stay.
     """
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text")).withColumn("_apart", F.xxhash64("text", "doc_id", F.lit(1)))
     classes = similarity_join.similar_documents(rows, key="_row").select("_row", "component_id").distinct()
     named = classes.join(rows.select("_row", "doc_id").distinct(), "_row")
     first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
-    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row", "_apart"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
