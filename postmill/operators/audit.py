@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as Ordered
 from pyspark.sql import functions as F
 
-from postmill.functions.time import utc_date, week_start_of_epoch
+from postmill.functions.time import epoch_of_date, utc_date, week_start_of_epoch
 from postmill.config import Window
 from postmill.operators.records import community_is, current_captures, in_window
 
+WEEK_SECONDS = 7 * 86400
+
 
 def posts_table_reconcile(posts_table: DataFrame, submissions: DataFrame, community: str) -> DataFrame:
     """Per id in the posts table or the source: in_table, table and source
@@ -75,3 +78,38 @@ def windows_to_rerun(records: DataFrame, grace_seconds: int = 86400) -> DataFram
         F.max("r").alias("max_retrieved_utc"),
     )
     return out
+
+
+def landing_quality(classified: DataFrame) -> DataFrame:
+    """Per landed community, mode and week: lines by status, repeated ids, records outside
+    the week and the longest time without any record.
+
+    ``classified`` are lines with status and fields. Times are reduced to distinct
+    seconds first, of which a week has a fixed number, so no window is too large
+    to be put in order.
+    """
+    window = ["subreddit", "mode", "window_start"]
+    lines = classified.withColumn("subreddit", F.lower("community"))
+    start = epoch_of_date("window_start")
+    inside = F.coalesce((F.col("created_utc") >= start) & (F.col("created_utc") < start + WEEK_SECONDS), F.lit(False))
+    ok = F.col("status") == "ok"
+    counts = lines.groupBy(*window).agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count_if(F.col("status") == s).alias(s) for s in ("malformed", "missing_key", "ok")],
+        F.count_if(ok & ~inside).alias("outside"),
+    )
+    ids = lines.filter(ok & F.col("id").isNotNull()).groupBy(*window, "id").agg((F.count(F.lit(1)) - 1).alias("again"))
+    repeats = ids.groupBy(*window).agg(F.sum("again").alias("repeated"))
+    seconds = lines.filter(ok & inside).select(*window, "created_utc").distinct()
+    before = F.lag("created_utc").over(Ordered.partitionBy(*window).orderBy("created_utc"))
+    gaps = seconds.withColumn("gap", F.col("created_utc") - F.coalesce(before, start)).groupBy(*window).agg(
+        F.max("gap").alias("gap"), F.max("created_utc").alias("last")
+    )
+    out = counts
+    for part in (repeats, gaps):  # null-safe: a path may lack a date
+        same = [out[c].eqNullSafe(part[c]) for c in window]
+        out = out.join(part, same, "left").select(*[out[c] for c in out.columns], *[part[c] for c in part.columns if c not in window])
+    longest = F.coalesce(F.greatest("gap", start + WEEK_SECONDS - F.col("last")), F.lit(WEEK_SECONDS))
+    return out.select(
+        *window, "lines", "malformed", "missing_key", "ok", F.coalesce("repeated", F.lit(0)).alias("repeated"), "outside", longest.cast("long").alias("longest_gap")
+    )

@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 from postmill.config import MIN_DOC_FREQ, VOCAB_SIZE
 from postmill.session import materialize
 
-# Windows up to this many days keep their per-day counts in one aggregation
-# row per term; longer windows aggregate per (term, day) and sum over a window.
-MAX_PIVOT_DAYS = 31
-
 
 def dedup_texts(
     texts: DataFrame,
@@ -68,31 +64,15 @@ def term_stats(terms: DataFrame, group_cols: Sequence[str], day_col: str, n_days
     exploded = terms.select(
         *group, F.datediff(day_col, "window_start").alias("day_idx"), times.alias("_times"), _occurrences(terms)
     ).select(*group, "day_idx", "e.word", (F.col("e.occ") * F.col("_times")).alias("occ"), (F.col("e.doc") * F.col("_times")).alias("doc"))
-    if n_days <= MAX_PIVOT_DAYS:
-        per_day = [
-            F.coalesce(F.sum(F.when(F.col("day_idx") == i, F.col("occ"))), F.lit(0)).cast("long")
-            for i in range(n_days)
-        ]
-        agg = exploded.groupBy(*group, "word").agg(
-            F.sum("doc").cast("long").alias("doc_freq"),
-            F.sum("occ").cast("long").alias("term_freq"),
-            F.array(*per_day).alias("daily"),
-        )
-        return agg
-    by_day = exploded.groupBy(*group, "word", "day_idx").agg(
-        F.sum("doc").cast("long").alias("docs"), F.sum("occ").cast("long").alias("occ")
-    )
-    per_word = by_day.groupBy(*group, "word").agg(
-        F.sum("docs").alias("doc_freq"),
-        F.sum("occ").alias("term_freq"),
-        F.collect_list(F.struct("day_idx", "occ")).alias("_days"),
+    per_day = [
+        F.coalesce(F.sum(F.when(F.col("day_idx") == i, F.col("occ"))), F.lit(0)).cast("long")
+        for i in range(n_days)
+    ]
+    return exploded.groupBy(*group, "word").agg(
+        F.sum("doc").cast("long").alias("doc_freq"),
+        F.sum("occ").cast("long").alias("term_freq"),
+        F.array(*per_day).alias("daily"),
     )
-    zero = F.lit(0).cast("long")
-    daily = F.transform(
-        F.sequence(F.lit(0), F.lit(n_days - 1)),
-        lambda i: F.aggregate(F.filter("_days", lambda d: d["day_idx"] == i), zero, lambda acc, d: acc + d["occ"]),
-    )
-    return per_word.select(*group, "word", "doc_freq", "term_freq", daily.alias("daily"))
 
 
 def merge_stats(stats: DataFrame, changes: DataFrame, group_cols: Sequence[str], n_days: int) -> DataFrame:
@@ -121,6 +101,21 @@ def _freq_histogram(vocab: DataFrame, group: list[str]) -> DataFrame:
     return hist.withColumn("_above", F.coalesce(F.sum("_n_tf").over(higher), F.lit(0)))
 
 
+def _rank_in_class(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Add ``_r``, the place by word among the terms of equal frequency of a window.
+
+    Most terms of a large vocabulary are equally rare. They are counted by their
+    first two characters and put in order within these, so no task sorts them all.
+    """
+    within = [*group, "term_freq"]
+    rows = rows.withColumn("_start", F.substring("word", 1, 2))
+    before = Window.partitionBy(*within).orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(*within, "_start").agg(F.count(F.lit(1)).alias("_n"))
+    starts = starts.select(*within, "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*within, "_start").orderBy("word"))
+    return rows.join(starts, [*within, "_start"]).withColumn("_r", F.col("_before") + place).drop("_start", "_before")
+
+
 def limit_vocabulary(vocab: DataFrame, group_cols: Sequence[str], k: int = VOCAB_SIZE) -> DataFrame:
     """Keep at most ``k`` terms per window: most occurrences first, ties by word.
 
@@ -133,8 +128,7 @@ def limit_vocabulary(vocab: DataFrame, group_cols: Sequence[str], k: int = VOCAB
     ranked = vocab.join(_freq_histogram(vocab, group), [*group, "term_freq"])
     whole = ranked.filter(F.col("_above") + F.col("_n_tf") <= k)
     edge = ranked.filter((F.col("_above") < k) & (F.col("_above") + F.col("_n_tf") > k))
-    by_word = Window.partitionBy(*group, "term_freq").orderBy("word")
-    edge = edge.withColumn("_r", F.row_number().over(by_word)).filter(F.col("_above") + F.col("_r") <= k)
+    edge = _rank_in_class(edge, group).filter(F.col("_above") + F.col("_r") <= k).select(*ranked.columns, "_r")
     return whole.unionByName(edge.drop("_r")).drop("_above", "_n_tf")
 
 
@@ -144,9 +138,8 @@ def rank_vocabulary(vocab: DataFrame, group_cols: Sequence[str], k: int = VOCAB_
     vocab = materialize(vocab)
     ranked = vocab.join(_freq_histogram(vocab, group), [*group, "term_freq"])
     ranked = ranked.filter(F.col("_above") < k)
-    by_word = Window.partitionBy(*group, "term_freq").orderBy("word")
-    ranked = ranked.withColumn("rank", (F.col("_above") + F.row_number().over(by_word)).cast("int"))
-    return ranked.filter(F.col("rank") <= k).drop("_above", "_n_tf")
+    ranked = _rank_in_class(ranked, group).withColumn("rank", (F.col("_above") + F.col("_r")).cast("int"))
+    return ranked.filter(F.col("rank") <= k).select(*vocab.columns, "rank")
 
 
 def daily_rows(stats: DataFrame, group_cols: Sequence[str], day_out: str) -> DataFrame:

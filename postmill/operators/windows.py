@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmill.config import epoch_of_day
 from postmill.functions.time import epoch_of_date, utc_date
 
 
@@ -20,6 +21,37 @@ def feed_window_list(feeds: DataFrame) -> DataFrame:
     ).withColumn("window_end", F.date_add("window_start", 7))
 
 
+def feed_span(feeds: DataFrame) -> Column:
+    """Whether ``created_utc`` lies between the first and last second of any feed: two
+    constants, taken from the feeds table, that reach the records' scan."""
+    first, last = feeds.filter("start_date < end_date").agg(F.min("start_date"), F.max("end_date")).first()
+    if first is None:
+        return F.lit(False)
+    # The last week may go on after the feed's end.
+    return F.col("created_utc").between(epoch_of_day(first), epoch_of_day(last) + 6 * 86400 - 1)
+
+
+def in_feed_weeks(records: DataFrame, feeds: DataFrame, mode: str) -> DataFrame:
+    """Records of the communities and days that feeds of ``mode`` cover, with ``feed_id``,
+    ``feed_subreddit`` (as the feed spells it) and ``window_start``.
+
+    Each record meets its community's feeds only; the week follows from the number
+    of days since the feed's start. Feeds are a small table, which Spark broadcasts
+    by its size.
+    """
+    own = feeds.filter((F.col("mode") == mode) & (F.col("start_date") < F.col("end_date")))
+    weeks = F.ceil(F.datediff("end_date", "start_date") / 7).cast("int")
+    own_weeks = own.select(
+        "feed_id", F.col("subreddit").alias("feed_subreddit"), F.lower("subreddit").alias("_feed_key"),
+        F.col("start_date").alias("_first"), F.date_add("start_date", weeks * 7).alias("_end"),
+    )
+    day = utc_date("created_utc")
+    inside = (F.lower("subreddit") == F.col("_feed_key")) & (day >= F.col("_first")) & (day < F.col("_end"))
+    tagged = records.filter(feed_span(own)).join(own_weeks, inside)
+    week = F.floor(F.datediff(day, "_first") / 7).cast("int")
+    return tagged.withColumn("window_start", F.date_add("_first", week * 7)).drop("_feed_key", "_first", "_end")
+
+
 def window_labels(feeds: DataFrame) -> DataFrame:
     """Per feed window: last day, bounds in Unix seconds and lake key."""
     w = feed_window_list(feeds)
@@ -38,16 +70,8 @@ def feed_windows(feeds: DataFrame, submissions: DataFrame, comments: DataFrame)
     w = feed_window_list(feeds)
 
     def counts(records: DataFrame, mode: str) -> DataFrame:
-        f = w.filter(F.col("mode") == mode).select(
-            "feed_id", F.lower("subreddit").alias("_key"), "window_start", "window_end"
-        )
-        r = records.select("id", F.lower("subreddit").alias("_key"), utc_date("created_utc").alias("_day"))
-        # Records join their feed by community (the feeds table is small and
-        # broadcast) and fall in the window holding their day.
-        f = F.broadcast(f)
-        tagged = r.join(f, (r["_key"] == f["_key"]) & (r["_day"] >= f["window_start"]) & (r["_day"] < f["window_end"]))
-        per_id = tagged.groupBy("feed_id", "window_start", "id").agg(F.count(F.lit(1)).alias("_n"))
-        return per_id.groupBy("feed_id", "window_start").agg(F.count(F.lit(1)).alias("records"))
+        tagged = in_feed_weeks(records.select("id", "subreddit", "created_utc"), feeds, mode)
+        return tagged.groupBy("feed_id", "window_start", "id").count().groupBy("feed_id", "window_start").agg(F.count(F.lit(1)).alias("records"))
 
     n = counts(submissions, "submission").unionByName(counts(comments, "comment"))
     out = w.join(n, ["feed_id", "window_start"], "left")

@@ -27,7 +27,7 @@ from postmill.config import (
 from postmill.functions import text as tx
 from postmill.functions.ids import base36_to_long, base36_valid
 from postmill.functions.time import utc_date, week_start_of_epoch
-from postmill.operators import activity, audit, lines, pages, ranking, records, sketches, terms, threads, windows
+from postmill.operators import activity, audit, engagement, lines, pages, ranking, records, sketches, terms, threads, windows
 from postmill.operators.text import Lexicon, text_terms
 from postmill.plans import catch_up, corrections, export, ingest, load, wordcount
 from postmill.session import materialize, run_folder, run_suffix
@@ -114,20 +114,20 @@ def dedup_titles(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("subreddit", "window_start", "id", "title", "author", "created_utc")
 
 
-def _all_kept_titles(spark: SparkSession, root: str, community: str | None) -> DataFrame:
-    """Kept titles of every (community, week): current capture, no bots, one per exact title."""
+def _all_kept_titles(spark: SparkSession, root: str, community: str | None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Kept titles of every (community, week): current capture, no bots, one per exact title; with columns ``carry``."""
     subs = _subs(spark, root)
     if community is not None:
         subs = subs.filter(records.community_is(community))
     cur = records.current_captures(
-        subs.select("id", "subreddit", "author", "title", "created_utc", "retrieved_utc"),
-        columns=["subreddit", "author", "title", "created_utc"],
+        subs.select("id", "subreddit", "author", "title", "created_utc", "retrieved_utc", *carry),
+        columns=["subreddit", "author", "title", "created_utc", *carry],
     )
     humans = records.with_id_num(records.exclude_bots(cur))
     humans = humans.withColumn("subreddit", F.lower("subreddit")).withColumn(
         "window_start", week_start_of_epoch("created_utc")
     )
-    return terms.dedup_texts(humans, ["subreddit", "window_start"], "title", carry=["author"])
+    return terms.dedup_texts(humans, ["subreddit", "window_start"], "title", carry=["author", *carry])
 
 
 # Term counts.
@@ -188,6 +188,19 @@ def _week_terms(spark: SparkSession, root: str, community: str | None) -> DataFr
     return with_terms.withColumn("day", utc_date("created_utc"))
 
 
+def term_engagement_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Per community, week and term: the posts naming it, the comments and awards they drew, and how far above usual."""
+    kept = _all_kept_titles(spark, root, None, carry=("num_comments", "total_awards_received"))
+    return engagement.term_engagement(text_terms(kept, "title", lexicon(spark, root), key_cols=["subreddit", "window_start", "id"]))
+
+
+def related_words_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Per community and week, pairs of words that titles mention together, and how much more often than by chance."""
+    kept = _all_kept_titles(spark, root, None)
+    staged = text_terms(kept, "title", lexicon(spark, root), key_cols=["subreddit", "window_start", "id"], keep_stages=True)
+    return engagement.related_words(materialize(staged.select("subreddit", "window_start", "id", "text_cleaned")), "text_cleaned")
+
+
 def vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Per week of the standard community, terms in at least three kept titles with document and term frequencies."""
     stats = terms.term_stats(_week_terms(spark, root, COMMUNITY), ["subreddit", "window_start"], "day", 7)
@@ -445,6 +458,11 @@ def land_json_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def landing_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed window: lines by status, repeats, stray records and the longest time without any record."""
+    return audit.landing_quality(materialize(lines.classify_lines(spread(read_table(spark, root, "record_lines")))))
+
+
 def catch_up_from_landing(spark: SparkSession, root: str) -> DataFrame:
     """Every landed community, mode and week loaded into its posts and term tables in one run; the term counts."""
     ws = Workspace(spark, "catch_up")
@@ -574,6 +592,14 @@ def load_comments_window(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(table).select("id", "author", "body", "total_awards_received", "comment_date")
 
 
+def erase_deleted_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The posts table after erasing the posts that their authors deleted."""
+    ws = Workspace(spark, "erase_deleted_posts")
+    table = _posts_table(spark, root, ws)
+    load.erase_deleted_posts(spark, table, _subs(spark, root))
+    return spark.table(table).select(*load.POSTS_DDL_COLUMNS)
+
+
 def append_wordcount(spark: SparkSession, root: str) -> DataFrame:
     """The term table after appending the flagship's counts by position."""
     ws = Workspace(spark, "append_wordcount")
@@ -633,6 +659,12 @@ def comments_per_thread(spark: SparkSession, root: str) -> DataFrame:
     return activity.comments_per_thread(_comments(spark, root), _subs(spark, root))
 
 
+def author_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Per community and week, how many of the authors first seen then are active again later."""
+    named = [r.select("subreddit", "author", "created_utc") for r in (_subs(spark, root), _comments(spark, root))]
+    return engagement.author_retention(named)
+
+
 def ticker_mentions_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per community, day and ticker: cashtag mentions in current titles by people and the posts naming it."""
     return activity.ticker_mentions_by_day(_subs(spark, root))

@@ -412,7 +412,48 @@ SELECT cur.id, cur.link_id, CASE WHEN top_id IS NOT NULL THEN depth END AS depth
        CAST(coalesce(direct.n, 0) AS BIGINT) AS replies, CAST(coalesce(below.n, 0) AS BIGINT) AS descendants
 FROM cur JOIN top USING (id) LEFT JOIN direct USING (id) LEFT JOIN below USING (id)"""
 
+ERASE_DELETED_POSTS_SQL = f"""SELECT {_POSTS} FROM posts_loaded
+WHERE id NOT IN (SELECT id FROM {current_sql('submissions')} WHERE author = '[deleted]')"""
+
+AUTHOR_RETENTION_WEEKLY_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT lower(subreddit) AS subreddit, author, {week_start('created_utc')} AS week
+  FROM (SELECT subreddit, author, created_utc FROM submissions UNION ALL SELECT subreddit, author, created_utc FROM comments)
+  WHERE author IS NOT NULL AND author <> '[deleted]' AND NOT contains(author, 'AutoModerator')
+),
+first AS (SELECT subreddit, author, min(week) AS first_week FROM active GROUP BY subreddit, author),
+counts AS (
+  SELECT subreddit, first_week, CAST((week - first_week) // 7 AS INTEGER) AS weeks_later, count(*) AS authors
+  FROM active JOIN first USING (subreddit, author) GROUP BY ALL
+)
+SELECT c.*, c.authors / (SELECT count(*) FROM first f WHERE f.subreddit = c.subreddit AND f.first_week = c.first_week) AS share
+FROM counts c"""
+
+LANDING_QUALITY_REPORT_SQL = f"""WITH {_LINES},
+w AS (
+  SELECT *, lower(community) AS sub, epoch(window_start) AS a,
+         coalesce(created_utc >= epoch(window_start) AND created_utc < epoch(window_start) + 604800, false) AS inside,
+         row_number() OVER (PARTITION BY lower(community), mode, window_start, status, id ORDER BY line_id) AS nth
+  FROM parsed
+),
+times AS (
+  SELECT sub, mode, window_start, created_utc AS t FROM w WHERE status = 'ok' AND inside
+  UNION ALL SELECT DISTINCT sub, mode, window_start, a FROM w
+  UNION ALL SELECT DISTINCT sub, mode, window_start, a + 604800 FROM w
+),
+gaps AS (SELECT *, t - lag(t) OVER (PARTITION BY sub, mode, window_start ORDER BY t) AS gap FROM times)
+SELECT sub AS subreddit, mode, window_start, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'malformed') AS malformed, count(*) FILTER (WHERE status = 'missing_key') AS missing_key,
+       count(*) FILTER (WHERE status = 'ok') AS ok,
+       count(*) FILTER (WHERE status = 'ok' AND id IS NOT NULL AND nth > 1) AS repeated,
+       count(*) FILTER (WHERE status = 'ok' AND NOT inside) AS outside,
+       (SELECT CAST(max(gap) AS BIGINT) FROM gaps g WHERE g.sub = w.sub AND g.mode = w.mode AND g.window_start = w.window_start) AS longest_gap
+FROM w GROUP BY sub, mode, window_start"""
+
 STATEMENTS = {
+    "erase_deleted_posts": ERASE_DELETED_POSTS_SQL,
+    "author_retention_weekly": AUTHOR_RETENTION_WEEKLY_SQL,
+    "landing_quality_report": LANDING_QUALITY_REPORT_SQL,
     "catch_up_from_landing": CATCH_UP_FROM_LANDING_SQL,
     "replay_extraction_runs": REPLAY_EXTRACTION_RUNS_SQL,
     "comment_reply_trees": COMMENT_REPLY_TREES_SQL,

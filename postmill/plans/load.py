@@ -14,8 +14,10 @@ from postmill.config import COMMENT, SUBMISSION, Window, date_column
 from postmill.functions.time import utc_date
 from postmill.operators.records import current_captures, project_comments_table, project_warehouse
 from postmill.operators.text import Lexicon
+from postmill.operators.windows import feed_span
 from postmill.plans.ingest import window_batch
 from postmill.plans.wordcount import wordcount_by_date
+from postmill.session import materialize
 from postmill.sources import tables
 from postmill.sources.layout import cluster_for_write
 
@@ -81,6 +83,23 @@ def load_posts_batch(spark: SparkSession, table: str, batch: DataFrame, window:
     tables.replace_window(spark, table, batch, "submission_date", window, staged=staged)
 
 
+def erase_deleted_posts(spark: SparkSession, table: str, submissions: DataFrame) -> DataFrame:
+    """Remove every row of posts whose current capture says that the author deleted them.
+
+    Only days that lose a row are rewritten. Returns these days with the number of
+    rows ``erased``. Posts that the archive lacks stay; running again changes nothing.
+    """
+    cur = current_captures(submissions.select("id", "author", "retrieved_utc"), columns=["author"])
+    gone = materialize(cur.filter(F.col("author") == "[deleted]").select("id"))
+    rows = spark.table(table)
+    report = materialize(rows.join(gone, "id", "left_semi").groupBy("submission_date").agg(F.count(F.lit(1)).alias("erased")))
+    days = [r.submission_date for r in report.collect()]  # one row per day
+    if days:
+        left = rows.filter(F.col("submission_date").isin(days)).join(gone, "id", "left_anti")
+        tables.replace_partitions(spark, table, left, ["submission_date"], [(d,) for d in days])
+    return report
+
+
 def feed_post_batches(submissions: DataFrame, feeds: DataFrame, stage: str) -> DataFrame:
     """Posts-table rows of every feed over its whole range, from one scan.
 
@@ -94,8 +113,7 @@ def feed_post_batches(submissions: DataFrame, feeds: DataFrame, stage: str) -> D
         "total_awards_received", "retrieved_utc",
     )
     start, end = F.unix_date("start_date").cast("long") * 86400, F.unix_date("end_date").cast("long") * 86400
-    f = F.broadcast(f)
-    tagged = r.join(f, (r["_key"] == f["_key"]) & (r["created_utc"] >= start) & (r["created_utc"] < end))
+    tagged = r.filter(feed_span(feeds)).join(f, (r["_key"] == f["_key"]) & (r["created_utc"] >= start) & (r["created_utc"] < end))
     cur = current_captures(
         tagged.select("feed_id", "id", "title", "author", "created_utc", "num_comments", "total_awards_received", "retrieved_utc"),
         columns=["title", "author", "created_utc", "num_comments", "total_awards_received"],

@@ -35,7 +35,7 @@ from postmill.operators.records import (
     with_id_num,
 )
 from postmill.operators.text import Lexicon, text_terms
-from postmill.operators.windows import feed_window_list
+from postmill.operators.windows import in_feed_weeks
 
 
 def kept_texts(
@@ -114,30 +114,14 @@ def window_vocabulary(
 
 
 def feed_weeks_of_records(records: DataFrame, feeds: DataFrame, mode: str, text_col: str) -> DataFrame:
-    """Tag each record with the feed it belongs to and the feed week holding it.
+    """Each record in the feeds of ``mode`` with the feed's community and week.
 
-    The weeks come from the control table of every feed week (start_date, then
-    every 7 days while before end_date, empty weeks included). It has one row
-    per feed and week, so it is broadcast; the records are never shuffled for
-    this step.
+    The records are never shuffled for this step; the feeds' time range and the
+    columns needed reach their scan.
     """
-    weeks = feed_window_list(feeds.filter(F.col("mode") == mode)).select(
-        F.col("subreddit").alias("feed_subreddit"), F.lower("subreddit").alias("_feed_key"), "window_start", "window_end"
-    )
-    weeks = F.broadcast(weeks)
-    r = records.select(
-        "id", F.lower("subreddit").alias("_key"), "author", text_col, "created_utc", "retrieved_utc"
-    ).withColumn("_day", utc_date("created_utc"))
-    inside = (r["_key"] == weeks["_feed_key"]) & (r["_day"] >= weeks["window_start"]) & (r["_day"] < weeks["window_end"])
-    return r.join(weeks, inside).select(
-        F.col("feed_subreddit").alias("subreddit"),
-        "window_start",
-        "id",
-        "author",
-        text_col,
-        "created_utc",
-        "retrieved_utc",
-    )
+    r = records.select("id", "subreddit", "author", text_col, "created_utc", "retrieved_utc")
+    tagged = in_feed_weeks(r, feeds, mode)
+    return tagged.select(F.col("feed_subreddit").alias("subreddit"), "window_start", "id", "author", text_col, "created_utc", "retrieved_utc")
 
 
 def backfill_terms(records: DataFrame, feeds: DataFrame, lexicon: Lexicon, mode: str = SUBMISSION) -> DataFrame:

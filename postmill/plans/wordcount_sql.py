@@ -261,6 +261,31 @@ VOCABULARY_SQL = f"""WITH {_weekly_texts_cte('tickertalk')},
 {VOCAB_CTE.format(g='window_start')}
 SELECT window_start, word, doc_freq, term_freq FROM stats WHERE doc_freq >= 3"""
 
+TERM_ENGAGEMENT_WEEKLY_SQL = f"""WITH {_weekly_texts_cte(None)},
+posts AS (
+  SELECT subreddit, window_start, terms, coalesce(num_comments, 0) AS c, coalesce(total_awards_received, 0) AS a
+  FROM texts JOIN (SELECT id, num_comments, total_awards_received FROM {current_sql('submissions')}) USING (id)
+),
+usual AS (SELECT subreddit, window_start, sum(c) / count(*) AS usual FROM posts GROUP BY ALL),
+each AS (SELECT subreddit, window_start, unnest(list_distinct(terms)) AS word, c, a FROM posts)
+SELECT subreddit, window_start, word, count(*) AS posts, CAST(sum(c) AS BIGINT) AS comments, CAST(sum(a) AS BIGINT) AS awards,
+       CASE WHEN any_value(usual) > 0 THEN sum(c) / count(*) / any_value(usual) END AS lift
+FROM each JOIN usual USING (subreddit, window_start)
+GROUP BY subreddit, window_start, word HAVING count(*) >= 3"""
+
+RELATED_WORDS_WEEKLY_SQL = f"""WITH {_weekly_texts_cte(None)},
+said AS (SELECT subreddit, window_start, id, unnest(list_distinct(cleaned)) AS w FROM kept JOIN terms_of USING (id)),
+n AS (SELECT subreddit, window_start, w, count(*) AS n FROM said GROUP BY ALL),
+pairs AS (
+  SELECT a.subreddit, a.window_start, a.w AS word_a, b.w AS word_b, count(*) AS posts
+  FROM said a JOIN said b ON a.id = b.id AND a.w < b.w GROUP BY ALL HAVING count(*) >= 3
+)
+SELECT p.subreddit, p.window_start, word_a, word_b, posts,
+       posts * (SELECT count(*) FROM kept k WHERE k.subreddit = p.subreddit AND k.window_start = p.window_start) / (na.n * nb.n) AS lift
+FROM pairs p
+JOIN n na ON na.subreddit = p.subreddit AND na.window_start = p.window_start AND na.w = word_a
+JOIN n nb ON nb.subreddit = p.subreddit AND nb.window_start = p.window_start AND nb.w = word_b"""
+
 TERM_COUNTS_BY_DATE_SQL = f"""WITH {_weekly_texts_cte(None)},
 occ AS (SELECT subreddit, day, unnest(terms) AS word FROM texts)
 SELECT subreddit, word, CAST(count(*) AS BIGINT) AS wordcount, day AS submission_date
@@ -362,6 +387,8 @@ STATEMENTS = {
     "stream_wordcount_windows": STREAM_WORDCOUNT_WINDOWS_SQL,
     "term_trend_weekly": TERM_TREND_WEEKLY_SQL,
     "vocabulary": VOCABULARY_SQL,
+    "term_engagement_weekly": TERM_ENGAGEMENT_WEEKLY_SQL,
+    "related_words_weekly": RELATED_WORDS_WEEKLY_SQL,
     "term_counts_by_date": TERM_COUNTS_BY_DATE_SQL,
     "dedup_titles": DEDUP_TITLES_SQL,
     "vocabulary_top_k": VOCABULARY_TOP_K_SQL,

@@ -45,18 +45,12 @@ def _lake_schema(batch: DataFrame, columns: Sequence[str]) -> T.StructType:
     return T.StructType([fields[c] for c in columns] + [T.StructField("window_start", T.DateType())])
 
 
-# A micro-batch's id set is broadcast to the lake scan when it holds at most
-# this many ids; larger batches fall back to a shuffled anti-join.
-BROADCAST_BATCH_IDS = 2_000_000
-
-
 def land_first_captures(batch: DataFrame, lake_root: str, columns: Sequence[str]) -> None:
     """Append the batch's ids that the lake does not hold yet.
 
     The lake is scanned only for the weeks the batch touches and only for its
-    id column. With a small batch, its ids are broadcast into that scan, so the
-    lake side is probed map-side and never shuffled; what comes back is the
-    few ids already landed.
+    id column. What comes back is the few ids already landed. The batch is cached,
+    so Spark knows its size and broadcasts its ids into that scan where they fit.
     """
     spark = batch.sparkSession
     firsts = first_captures(batch, columns).persist()
@@ -70,12 +64,9 @@ def land_first_captures(batch: DataFrame, lake_root: str, columns: Sequence[str]
             .filter(F.col("window_start").isin(weeks))
             .select("id")
         )
-        ids = firsts.select("id")
-        if firsts.count() <= BROADCAST_BATCH_IDS:
-            seen = landed.join(F.broadcast(ids), "id", "left_semi")
-            new = firsts.join(F.broadcast(seen), "id", "left_anti")
-        else:
-            new = firsts.join(landed, "id", "left_anti")
+        firsts.count()  # fills the cache
+        seen = landed.join(firsts.select("id"), "id", "left_semi")
+        new = firsts.join(seen, "id", "left_anti")
         new.select(*columns, "window_start").write.mode("append").partitionBy("window_start").parquet(lake_root)
     finally:
         firsts.unpersist()
