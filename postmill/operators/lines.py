@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from postmill.config import COMMENT_FIELDS, INTEGER_FIELDS, SUBMISSION_FIELDS
 
 _STRING_TYPES = ("STRING", "VOID")
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "VOID")
 _OUTPUT_FIELDS = ("id", "author", "created_utc", "title", "body", "num_comments", "total_awards_received")
 _REQUIRED = {"submission": SUBMISSION_FIELDS, "comment": COMMENT_FIELDS}
 
@@ -34,8 +33,11 @@ def _type_ok(key: str) -> Column:
     """Present key's value has the right JSON type (missing keys pass here)."""
     kind = F.col(_kind(key))
     if key in INTEGER_FIELDS:
-        digits = F.expr(f"try_variant_get({_val(key)}, '$', 'string')").rlike("^[0-9]+$")
-        ok = kind.isin(*_INTEGER_TYPES) | ((kind == "STRING") & digits)
+        digits = F.expr(f"try_variant_get({_val(key)}, '$', 'string')").rlike(r"^[0-9]+\z")
+        number = F.expr(f"try_variant_get({_val(key)}, '$', 'double')")
+        fits = F.expr(f"try_variant_get({_val(key)}, '$', 'bigint')").isNotNull()
+        written = F.when(kind == "STRING", digits).otherwise(~kind.isin("BOOLEAN") & (number == F.floor(number)))
+        ok = (kind == "VOID") | (written & fits)
     else:
         ok = kind.isin(*_STRING_TYPES)
     return F.col(_val(key)).isNull() | F.coalesce(ok, F.lit(False))
@@ -58,8 +60,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     malformed: not exactly one JSON object (empty and cut lines included), a
     required value of the wrong type, or an unknown mode. missing_key: a
-    required key of the mode is absent. A string of digits counts as a number;
-    null values and extra keys are allowed.
+    required key of the mode is absent. A number must be whole (5.0 is) and fit 64
+    bits; a string of digits counts as one. Null values and extra keys are allowed.
 
     Each stage is its own projection, so every line is parsed once and each
     key looked up once (the optimizer keeps expensive expressions from being

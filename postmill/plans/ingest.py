@@ -54,8 +54,13 @@ def weekly_lake_rows(records: DataFrame, mode: str) -> DataFrame:
 
 
 def publish_records(records: DataFrame, lake_root: str, mode: str) -> None:
-    """Publish every community and week of ``mode`` in one job."""
-    lake.publish(weekly_lake_rows(records, mode), lake_root)
+    """Publish every community and week of ``mode`` in one job. Keys that the lake holds
+    and the records no longer have are emptied."""
+    rows = weekly_lake_rows(records, mode)
+    held = lake.held_keys(records.sparkSession, lake_root, "subreddit STRING, mode STRING, window_start DATE")
+    lake.publish(rows, lake_root)
+    if held is not None:
+        lake.clear_emptied(rows, held.filter(F.col("mode") == mode), lake_root, lake.LAKE_KEYS)
 
 
 def publish_week(records: DataFrame, lake_root: str, community: str, mode: str, week: Window) -> None:

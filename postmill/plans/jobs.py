@@ -146,12 +146,9 @@ def wordcount_comments_by_date(spark: SparkSession, root: str) -> DataFrame:
 def backfill_wordcount(spark: SparkSession, root: str) -> DataFrame:
     """Counts for every submission feed week, written partitioned by day."""
     ws = Workspace(spark, "backfill_wordcount")
-    rows = wordcount.backfill_wordcount(_subs(spark, root), read_table(spark, root, "feeds"), lexicon(spark, root))
-    # A day holds at most the capped vocabulary of each feed, so hashing by day
-    # gives bounded tasks and one file per day without a sampling pass.
-    rows.repartition("submission_date").write.partitionBy("submission_date").mode("overwrite").parquet(
-        ws.path("wordcount")
-    )
+    feeds = read_table(spark, root, "feeds")
+    rows = wordcount.backfill_wordcount(_subs(spark, root), feeds, lexicon(spark, root))
+    wordcount.write_backfill(rows, feeds, ws.path("wordcount"))
     back = spark.read.schema(
         "subreddit STRING, window_start DATE, word STRING, wordcount BIGINT, submission_date DATE"
     ).parquet(ws.path("wordcount"))

@@ -302,7 +302,9 @@ checks AS (
   SELECT line_id,
          bool_and(CASE WHEN t IS NULL THEN true
                        WHEN kind = 's' THEN t IN ('VARCHAR', 'NULL')
-                       ELSE t IN ('BIGINT', 'UBIGINT', 'NULL') OR (t = 'VARCHAR' AND regexp_full_match(v, '[0-9]+'))
+                       WHEN t = 'NULL' THEN true
+                       WHEN t = 'VARCHAR' THEN regexp_full_match(v, '[0-9]+') AND try_cast(v AS BIGINT) IS NOT NULL
+                       ELSE t IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND try_cast(v AS DOUBLE) = floor(try_cast(v AS DOUBLE)) AND try_cast(v AS BIGINT) IS NOT NULL
                   END) AS types_ok,
          bool_and(t IS NOT NULL) AS keys_ok
   FROM vals GROUP BY line_id

@@ -35,7 +35,9 @@ from postmill.operators.records import (
     with_id_num,
 )
 from postmill.operators.text import Lexicon, text_terms
-from postmill.operators.windows import in_feed_weeks
+from postmill.operators.windows import feed_window_list, in_feed_weeks
+from postmill.session import materialize
+from postmill.sources import lake
 
 
 def kept_texts(
@@ -149,3 +151,17 @@ def backfill_wordcount(
     terms = backfill_terms(records, feeds, lexicon, mode)
     rows = tm.count_terms_by_day(terms, ["subreddit", "window_start"], "day", 7, day_out, min_doc_freq, vocab_size)
     return rows.select("subreddit", "window_start", "word", "wordcount", day_out)
+
+
+def write_backfill(rows: DataFrame, feeds: DataFrame, output: str, mode: str = SUBMISSION) -> None:
+    """Replace the days of all feeds in ``output`` with a backfill's rows, emptied days included."""
+    day = date_column(mode)
+    held = lake.held_keys(rows.sparkSession, output, f"{day} DATE")
+    rows = materialize(rows) if held is not None else rows
+    # A day holds at most the capped vocabulary of each feed, so hashing by day
+    # gives bounded tasks and one file per day without a sampling pass.
+    rows.repartition(day).write.partitionBy(day).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(output)
+    if held is not None:
+        weeks = feed_window_list(feeds.filter(F.col("mode") == mode))
+        days = weeks.select(F.explode(F.sequence("window_start", F.date_add("window_start", 6))).alias(day)).distinct()
+        lake.clear_emptied(rows, held.join(days, day, "left_semi"), output, [day])

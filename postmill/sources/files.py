@@ -7,6 +7,7 @@ changes a column's type (an all-digit id stays a string).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,8 @@ from postmill.config import flat_schema
 
 # CSV dialect: header line, fields quoted when needed with quotes doubled,
 # white space kept. A null is an empty unquoted field and an empty string a
-# quoted one; the reader's null marker is a character text never holds, so
-# only the unquoted empty field reads back as null.
+# quoted one; the reader's null marker is new for every read, so only the
+# unquoted empty field reads back as null, whatever a text holds.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -37,7 +38,6 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
-    "nullValue": "\u0000",
 }
 
 
@@ -77,7 +77,7 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headed CSV with ``schema``; without one, column types are inferred
     from the data (which can change with the file's content)."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS, nullValue=uuid.uuid4().hex)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).csv(path)

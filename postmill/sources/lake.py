@@ -11,6 +11,7 @@ import datetime as dt
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -47,6 +48,16 @@ def publish(df: DataFrame, root: str) -> None:
     )
 
 
+def held_keys(spark: SparkSession, root: str, keys_ddl: str) -> DataFrame | None:
+    """The keys that have rows under ``root``; None if nothing was written there yet."""
+    try:
+        return spark.read.schema(keys_ddl).parquet(root).distinct()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def clear_emptied(rows: DataFrame, scope: DataFrame, root: str, keys: Sequence[str]) -> None:
     """Empty the folders under ``root`` of keys that ``scope`` names and ``rows`` no
     longer has, so that a rerun leaves no old rows behind. There is one key per

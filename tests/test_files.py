@@ -104,3 +104,11 @@ def test_csv_inference_on_request(spark, scratch):
     inferred = files.read_csv(spark, f"{scratch}/i.csv")
     assert dict(inferred.dtypes)["a"] == "int"
     assert dict(files.read_csv(spark, f"{scratch}/i.csv", T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.LongType())])).dtypes)["a"] == "string"
+
+
+def test_any_single_character_survives_csv(spark, scratch):
+    titles = [chr(i) for i in range(256)] + ["", None, "\ufeff"]
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(titles)], "id string, title string").coalesce(1)
+    files.write_csv(rows, f"{scratch}/t.csv", ["id", "title"])
+    got = {r.id: r.title for r in files.read_csv(spark, f"{scratch}/t.csv", rows.schema).collect()}
+    assert [i for i, t in enumerate(titles) if got[str(i)] != t] == []

@@ -29,3 +29,13 @@ def test_statuses_and_values(spark):
     assert (got[6].body, got[6].title, got[6].mode) == ("b", None, "comment")
     firsts = ln.first_valid_records(ln.classify_lines(df)).collect()
     assert sorted((r.mode, r.id, r.line_id) for r in firsts) == [("comment", "e", 6), ("submission", "a", 1)]
+
+
+def test_what_counts_as_a_number(spark):
+    # numbers made up for the test, as JSON text
+    values = {'5.0': 5, '"5"': 5, '"5\\n"': None, '"12345678901234567890"': None, '12345678901234567890': None, '5.5': None, 'true': None, '"x"': None, '1e300': None}
+    line = '{{"id": "a", "body": "b", "author": "u", "created_utc": {}, "total_awards_received": 0}}'
+    rows = [(i, "landing/c/comment/2022-03-06/b.jsonl", line.format(v)) for i, v in enumerate(values)]
+    got = {r.line_id: r for r in ln.classify_lines(spark.createDataFrame(rows, "line_id long, file string, line string")).collect()}
+    assert [got[i].created_utc for i in range(len(rows))] == list(values.values())
+    assert [got[i].status for i in range(len(rows))] == ["malformed" if v is None else "ok" for v in values.values()]

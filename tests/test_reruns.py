@@ -41,6 +41,16 @@ def test_republishing_an_emptied_week_clears_it(spark, scratch):
     assert lake.read_lake(spark, scratch + "/lake", "submission").count() == 0
 
 
+def test_republishing_everything_clears_a_week_that_a_post_left(spark, scratch):
+    week = Window.week(NIGHT.isoformat())
+    schema = "id string, subreddit string, author string, title string, created_utc long, retrieved_utc long, num_comments long, total_awards_received long"
+    for moved in (0, 7):
+        subs = spark.createDataFrame([("a", "talk", "someone", "t", week.start + moved * 86400, moved, 1, 1)], schema)
+        ingest.publish_records(subs, scratch + "/lake", "submission")
+        got = lake.read_lake(spark, scratch + "/lake", "submission").collect()
+        assert [r.window_start for r in got] == [NIGHT + dt.timedelta(days=moved)]
+
+
 PAGE = "page_id long, run_id long, subreddit string, mode string, after_utc long, before_utc long, page int, status int, body string"
 
 
