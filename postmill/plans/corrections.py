@@ -20,6 +20,7 @@ from postmill.plans.load import wordcount_ddl
 from postmill.plans.wordcount import feed_weeks_of_records, kept_texts
 from postmill.session import materialize, run_suffix
 from postmill.sources import tables
+from postmill.sources.layout import cluster_for_write
 
 GROUP = ["subreddit", "window_start"]
 DAY = date_column(SUBMISSION)
@@ -56,6 +57,19 @@ def _keep(rows: DataFrame, folder: str) -> None:
     rows.repartition(*GROUP).write.partitionBy(*GROUP).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
 
 
+def _publish(spark: SparkSession, rows: DataFrame, database: str, state: str, days: dict[int, set]) -> None:
+    """Point ``days`` of each feed's term table to its ``rows`` (with ``feed_id``), which one job writes for all feeds."""
+    folder = f"{state}/counts-{run_suffix()}"
+    keys = ["feed_id", DAY]
+    cluster_for_write(rows.select("word", "wordcount", *keys), keys, ["word"]).write.partitionBy(*keys).parquet(folder)
+    written = spark.read.schema(f"feed_id BIGINT, {DAY} DATE").parquet(folder).distinct().collect()  # one row per table and day
+    for feed, own in days.items():
+        new = {day: f"{folder}/feed_id={feed}/{DAY}={day}" for name, day in written if name == feed}
+        table = term_table(database, feed)
+        tables.create_partitioned_table(spark, table, wordcount_ddl(SUBMISSION), DAY, location=f"{state}/tables/{feed}")
+        tables.switch_days(spark, table, DAY, new, own | set(new))
+
+
 def _feeds(feeds: DataFrame) -> DataFrame:
     return feeds.filter(F.col("mode") == SUBMISSION).select("feed_id", "subreddit")
 
@@ -68,10 +82,7 @@ def publish_weekly(spark: SparkSession, records: DataFrame, feeds: DataFrame, le
     _keep(texts.drop("id"), f"{state}/texts")
     stats = materialize(tm.term_stats(text_terms(texts, TEXT, lexicon, key_cols=[*GROUP, "id"]), GROUP, "day", 7))
     _keep(stats, f"{state}/stats")
-    rows = materialize(_rows(stats).join(_feeds(feeds), "subreddit"))
-    for (feed,) in _feeds(feeds).select("feed_id").collect():  # configuration: one table each
-        tables.create_partitioned_table(spark, term_table(database, feed), wordcount_ddl(SUBMISSION), DAY)
-        tables.append(spark, term_table(database, feed), rows.filter(F.col("feed_id") == feed).select("word", "wordcount", DAY))
+    _publish(spark, _rows(stats).join(_feeds(feeds), "subreddit"), database, state, {f: set() for (f,) in _feeds(feeds).select("feed_id").collect()})
 
 
 def correct(spark: SparkSession, records: DataFrame, feeds: DataFrame, lexicon: Lexicon, database: str, state: str) -> DataFrame:
@@ -101,14 +112,13 @@ def correct(spark: SparkSession, records: DataFrame, feeds: DataFrame, lexicon:
     )
     differ = materialize(differ)
 
-    # One row per feed and changed day.
-    days: dict[int, list] = {}
-    for feed, day in differ.select("feed_id", DAY).distinct().collect():
-        days.setdefault(feed, []).append((day,))
-    rows = new.join(_feeds(feeds), "subreddit").select("feed_id", "word", F.col("new").alias("wordcount"), DAY)
-    for feed, keys in days.items():
-        own = rows.filter((F.col("feed_id") == feed) & F.col(DAY).isin([k[0] for k in keys])).drop("feed_id")
-        tables.replace_partitions(spark, term_table(database, feed), own, [DAY], keys)
+    days: dict[int, set] = {}
+    changed_days = differ.select("feed_id", DAY).distinct()
+    for feed, day in changed_days.collect():  # one row per table and changed day
+        days.setdefault(feed, set()).add(day)
+    if days:
+        rows = new.withColumnRenamed("new", "wordcount").join(_feeds(feeds), "subreddit").join(changed_days, ["feed_id", DAY], "left_semi")
+        _publish(spark, rows, database, state, days)
     _keep(merged, f"{state}/stats")
     _keep(now, f"{state}/texts")
     return differ

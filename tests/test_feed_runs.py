@@ -165,8 +165,8 @@ def test_late_captures_correct_only_what_they_change(spark, scratch, database):
     day = lambda i: SUNDAY + dt.timedelta(days=i)
     old = Counter((w, 1, day(i)) for w in ("moon", "rocket", "stonk") for i in range(3))
     assert rows(spark.table(table)) == old + Counter([("calm", 3, day(6))])
-    files = lambda i: set(os.listdir(f"{scratch}/warehouse/feed_1_submission_wordcount/submission_date={day(i)}"))
-    calm = files(6)
+    files = lambda: {r[0]: r[1] for r in spark.table(table).select("submission_date", "_metadata.file_path").distinct().collect()}
+    before = files()
     got = corrections.correct(spark, records, feeds, Lexicon(), database, scratch + "/state")
     assert {(r.word, r.submission_date, r.old_count, r.new_count) for r in got.collect()} == {
         ("low", day(4), 0, 2), ("low", day(5), 0, 1), ("moon", day(0), 1, 0), ("moon", day(1), 1, 0), ("moon", day(2), 1, 0),
@@ -174,7 +174,7 @@ def test_late_captures_correct_only_what_they_change(spark, scratch, database):
     }
     want = wordcount.backfill_wordcount(records, feeds, Lexicon()).select("word", "wordcount", "submission_date")
     assert rows(spark.table(table)) == rows(want)
-    assert files(6) == calm
-    held = {i: files(i) for i in range(7) if i != 3}
+    held = files()
+    assert {d for d in before if before[d] == held.get(d)} == {day(6)}
     assert corrections.correct(spark, records, feeds, Lexicon(), database, scratch + "/state").count() == 0
-    assert {i: files(i) for i in held} == held
+    assert files() == held
