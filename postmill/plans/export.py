@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from postmill.session import materialize
 
 # Formats that write one table without folders for its parts.
 UNPARTITIONED = ("jdbc",)
+# Datasets written at the same time.
+WRITERS = 8
 
 
 def check_format(spark: SparkSession, format: str) -> None:
@@ -36,17 +39,21 @@ def deliver_wordcounts(
     check_format(counts.sparkSession, format)
     day = date_column(mode)
     rows = materialize(counts.select("subreddit", "word", "wordcount", day))
-    names = []
-    # One dataset per configured feed.
-    for (community,) in sorted(rows.select("subreddit").distinct().collect()):
+
+    def write(community: str) -> str:
         own = rows.filter(F.col("subreddit") == community).drop("subreddit")
-        names.append(f"{community}_{mode}_wordcount")
         writer = own.repartition(day).write.format(format).mode("append").options(**(options or {}))
+        name = f"{community}_{mode}_wordcount"
         if format in UNPARTITIONED:
-            writer.option("dbtable", names[-1]).save()
+            writer.option("dbtable", name).save()
         else:
-            writer.partitionBy(day).save(f"{store}/{names[-1]}")
-    return names
+            writer.partitionBy(day).save(f"{store}/{name}")
+        return name
+
+    # One dataset per configured feed; each is too small to keep a cluster busy by itself.
+    communities = [r[0] for r in rows.select("subreddit").distinct().collect()]
+    with ThreadPoolExecutor(WRITERS) as pool:
+        return list(pool.map(write, sorted(communities)))
 
 
 def read_wordcounts(
