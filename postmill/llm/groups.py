@@ -40,6 +40,34 @@ def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.
         yield pa.concat_tables(held)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Sorted batches cut anew so that no run of equal integer ``keys`` is split.
+
+    Each table comes with the end of every row's run in it. All its rows share the
+    first key. Small runs stay together, so that one pass of numpy serves many.
+    """
+
+    def cut(table: pa.Table, values: np.ndarray) -> Iterator[tuple[pa.Table, np.ndarray]]:
+        for at in np.split(np.arange(len(values)), np.flatnonzero(np.diff(values[:, 0])) + 1):
+            own = values[at]
+            stops = np.append(np.flatnonzero((own[1:] != own[:-1]).any(axis=1)) + 1, len(own))
+            yield table.slice(at[0], len(at)), np.repeat(stops, np.diff(stops, prepend=0))
+
+    held: pa.Table | None = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        values = np.stack([held[k].to_numpy() for k in keys], axis=1)
+        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        if len(changes):
+            yield from cut(held.slice(0, changes[-1]), values[: changes[-1]])
+            held = held.slice(changes[-1])
+    if held is not None:
+        yield from cut(held, np.stack([held[k].to_numpy() for k in keys], axis=1))
+
+
 def map_groups(df: DataFrame, keys: Sequence[str], function: Callable[[Iterator[pa.Table]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``function`` over the groups of ``df`` by integer ``keys``, each group whole."""
 

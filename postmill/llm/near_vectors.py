@@ -1,36 +1,43 @@
 """Link near-duplicate embeddings by binary codes with known error.
 
-Every unit vector is turned by one random rotation into ``bits`` coordinates.
-Its code keeps their signs, and its correction factor how well the signs
-represent it. Code times rotated vector, divided by the factor, is an unbiased
-estimate of an inner product, with an error bound that holds but for about one
-pair in ten thousand. Only pairs whose bound reaches the threshold have their
-cosine recomputed from the vectors, in double precision.
+Every unit vector is turned by one random rotation into at least ``LEAST_BITS``
+coordinates. Its code keeps their signs. Its correction factor is the angle that one
+differing bit stands for, as seen from this vector: coordinates near zero flip
+first. Differing bits times the two vectors' mean factor is an unbiased estimate
+of the angle, and so of the inner product, of a pair near the threshold. Only pairs
+whose error bound reaches the threshold have their cosine recomputed from the
+vectors, in double precision.
 
 Candidates meet in buckets: bands of code bits, of which a pair at the threshold
-shares at least one with a chance of ``1 - MISS``. Equal vectors collapse first,
-and large buckets are cut into blocks. Links are counted where a pair first
-meets and never listed: blocks return counts and a spanning forest.
+shares at least one with a chance of ``1 - MISS``. Only ids, codes and factors go to
+the buckets; vectors are fetched for the members of undecided pairs. Equal vectors
+collapse first, and large buckets are cut into blocks. Links are counted where a pair
+first meets and never listed: blocks return counts and a spanning forest.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import count as numbers
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmill.llm.groups import Forest, components, in_blocks, map_groups
+from postmill.llm.groups import Forest, components, in_blocks, whole_groups
 from postmill.session import materialize
 
 MISS = 1e-3
 LEAST_BITS = 256  # of a code
 SPREAD = 4.0  # standard errors that the bound allows for
+BUCKET = 128  # random vectors in a bucket, about
 BLOCK = 1024
 
+_STEPS = np.linspace(0, 8, 8001)
+_TAILS = np.array([math.erfc(x / math.sqrt(2)) / 2 for x in _STEPS])  # of the normal distribution
+
 
 def rotation(size: int) -> np.ndarray:
     """A fixed random map of ``size`` dimensions to at least ``LEAST_BITS`` that keeps inner products."""
@@ -38,19 +45,31 @@ def rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(size).normal(size=(bits, size)))[0]
 
 
-def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signs (+-1) of the rotated unit vectors and their correction factors."""
-    turned = vectors @ rotation(vectors.shape[1]).T
-    return np.where(turned >= 0, 1, -1).astype(np.int8), np.abs(turned).sum(axis=1) / math.sqrt(turned.shape[1])
+def encode(vectors: np.ndarray, turn: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Signs of the unit ``vectors`` after the rotation ``turn``, and their correction factors.
+
+    A vector at the threshold flips a coordinate with the chance that its random part
+    outweighs it. The sum of these chances is the number of bits expected to differ.
+    """
+    turned = vectors @ turn.T
+    reach = math.sqrt(len(turn) / max(1 - threshold**2, 1e-12)) * threshold
+    flips = np.interp(np.abs(turned) * reach, _STEPS, _TAILS).sum(axis=1)
+    return turned >= 0, math.acos(threshold) / np.maximum(flips, 1e-9)
+
+
+def widest(bits: int, threshold: float) -> float:
+    """The largest estimate of an angle that the threshold is still within the error of."""
+    angle = math.acos(threshold)
+    return angle + SPREAD * math.sqrt(angle * (math.pi - angle) / bits) + 1e-9
 
 
 def bands(rows: int, threshold: float) -> tuple[int, int]:
-    """Bits per band and number of bands: buckets of random vectors hold about ten rows.
+    """Bits per band and number of bands: buckets of random vectors hold about ``BUCKET`` rows.
 
     All bands draw from one code, so a pair with many differing bits may miss all of
     them. The chance of that is averaged over how many bits of a pair at the threshold differ.
     """
-    width = max(6, round(math.log2(max(rows, 1) / 10)))
+    width = max(6, round(math.log2(max(rows, 1) / BUCKET)))
     apart = math.acos(threshold) / math.pi
     differ = np.arange(LEAST_BITS + 1)
     chance = np.array([math.comb(LEAST_BITS, d) * apart**d * (1 - apart) ** (LEAST_BITS - d) for d in differ.tolist()])
@@ -61,11 +80,15 @@ def bands(rows: int, threshold: float) -> tuple[int, int]:
     return width, count
 
 
+def band_bits(bits: int, width: int, count: int) -> np.ndarray:
+    """Which bits of a code make up each band."""
+    return np.random.default_rng(width).permuted(np.tile(np.arange(bits), (count, 1)), axis=1)[:, :width]
+
+
 def band_keys(signs: np.ndarray, width: int, count: int) -> np.ndarray:
-    """The key of each vector in each band."""
-    chosen = np.random.default_rng(width).permuted(np.tile(np.arange(signs.shape[1]), (count, 1)), axis=1)[:, :width]
+    """The key of each code in each band."""
     weights = 1 << np.arange(width, dtype=np.int64)
-    return np.stack([(signs[:, own] > 0) @ weights for own in chosen], axis=1)
+    return np.stack([signs[:, own] @ weights for own in band_bits(signs.shape[1], width, count)], axis=1)
 
 
 def _unit(column: pa.ChunkedArray) -> np.ndarray:
@@ -75,70 +98,100 @@ def _unit(column: pa.ChunkedArray) -> np.ndarray:
     return raw / np.linalg.norm(raw, axis=1, keepdims=True)
 
 
-def _codes(classes: DataFrame, element: str, width: int, count: int) -> DataFrame:
-    """Every vector in every band's bucket, with its code and correction factor."""
+def _codes(classes: DataFrame, threshold: float, width: int, count: int) -> DataFrame:
+    """The id, code and correction factor of every vector, in every band's bucket."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns: dict[int, np.ndarray] = {}
         for batch in batches:
-            sizes = batch.column(2).value_lengths().to_numpy()
-            for size in np.unique(sizes):
+            sizes = batch.column(1).value_lengths().to_numpy()
+            for size in np.unique(sizes).tolist():
+                turns = turns if size in turns else {size: rotation(size)}
                 rows = pa.Table.from_batches([batch]).take(np.flatnonzero(sizes == size))
-                for at in range(0, rows.num_rows, 1000):
-                    part = rows.slice(at, 1000)
-                    signs, factors = encode(_unit(part["vector"]))
-                    keys = band_keys(signs, width, count)
-                    packed = pa.array([x.tobytes() for x in np.packbits(signs > 0, axis=1)])
-                    part = part.append_column("code", packed).append_column("factor", pa.array(factors))
-                    for band in range(count):
-                        own = part.append_column("size", pa.array(np.full(len(keys), size, dtype=np.int32)))
-                        own = own.append_column("band", pa.array(np.full(len(keys), band, dtype=np.int32)))
-                        yield from own.append_column("key", pa.array(keys[:, band])).combine_chunks().to_batches()
-
-    schema = f"id long, copies long, vector array<{element}>, code binary, factor double, size int, band int, key long"
-    return classes.mapInArrow(run, schema)
-
-
-def _links(groups: Iterator[pa.Table], threshold: float, width: int, count: int) -> Iterator[pa.RecordBatch]:
-    """Per block pair: (``id``, null, links) counts and (``id``, ``other``, 0) tree edges."""
-    for group in groups:
-        band, a, b = (group[c][0].as_py() for c in ("band", "block_a", "block_b"))
-        ids, copies, block = (group[c].to_numpy() for c in ("id", "copies", "block"))
-        unit, factors = _unit(group["vector"]), group["factor"].to_numpy()
-        turned = unit @ rotation(unit.shape[1]).T
-        bits = turned.shape[1]
-        signs = np.unpackbits(np.stack([np.frombuffer(c, np.uint8) for c in group["code"].to_pylist()]), axis=1).astype(np.float32) * 2 - 1
-        estimate = (signs @ turned.T.astype(np.float32)) / (factors[:, None] * math.sqrt(bits))
-        error = SPREAD * np.sqrt((1 - factors**2).clip(0) / (bits - 1)) / factors * math.sqrt(1 - threshold**2)
-        near = np.triu(estimate >= threshold - error[:, None] - 1e-5, 1)
-        if a != b:
-            near &= block[:, None] != block[None, :]
-        i, j = np.nonzero(near)
-        if not len(i):
-            continue
-        keys = band_keys(signs, width, count)
-        kept = []
-        for at in range(0, len(i), 100_000):
-            p, q = i[at : at + 100_000], j[at : at + 100_000]
-            exact = np.einsum("ij,ij->i", unit[p], unit[q]) >= threshold
-            p, q = p[exact], q[exact]
-            first = (keys[p] == keys[q]).argmax(axis=1) == band
-            kept.append(np.stack([p[first], q[first]]))
-        i, j = np.concatenate(kept, axis=1)
+                signs, factors = encode(_unit(rows["vector"]), turns[size], threshold)
+                codes = pa.array([x.tobytes() for x in np.packbits(signs, axis=1)])
+                for band, keys in enumerate(band_keys(signs, width, count).T):
+                    same = (pa.array(np.full(len(keys), x, dtype=np.int32)) for x in (size, band))
+                    columns = [rows["id"].combine_chunks(), codes, pa.array(factors), *same, pa.array(keys)]
+                    yield pa.RecordBatch.from_arrays(columns, ["id", "code", "factor", "size", "band", "key"])
+
+    return classes.select("id", "vector").mapInArrow(run, "id long, code binary, factor double, size int, band int, key long")
+
+
+def undecided(rows: pa.Table, ends: np.ndarray, threshold: float, width: int, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one bucket that may reach the threshold by their codes, where they first meet.
+
+    ``ends`` are the ends of the rows' buckets. Each pair of arrays holds a row at most once.
+    """
+    codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint64).reshape(len(ends), -1)
+    factor, band, block, a, b = (rows[c].to_numpy() for c in ("factor", "band", "block", "block_a", "block_b"))
+    bits = codes.shape[1] * 64
+    marks = np.zeros((count, bits), dtype=bool)
+    np.put_along_axis(marks, band_bits(bits, width, count), True, axis=1)
+    masks = np.packbits(marks, axis=1).view(np.uint64)
+    limit = widest(bits, threshold)
+    i = np.arange(len(ends))
+    for step in numbers(1):
+        i = i[i + step < ends[i]]
         if not len(i):
-            continue
-        links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
-        known = Forest(len(ids))
-        tree = [(p, q) for p, q in zip(i.tolist(), j.tolist()) if known.join(p, q)]
-        some = np.flatnonzero(links)
-        left, right = (np.array(x, dtype=np.int64) for x in zip(*tree))
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.concatenate([ids[some], ids[left]])),
-                pa.concat_arrays([pa.nulls(len(some), pa.int64()), pa.array(ids[right])]),
-                pa.array(np.concatenate([links[some].astype(np.int64), np.zeros(len(left), np.int64)])),
-            ],
-            ["id", "other", "links"],
-        )
+            return
+        j = i + step
+        differ = codes[i] ^ codes[j]
+        angle = np.bitwise_count(differ).sum(axis=1) * (factor[i] + factor[j]) / 2
+        near = (angle <= limit) & ((a[i] == b[i]) | (block[i] != block[j]))
+        i_near, differ = i[near], differ[near]
+        for earlier in range(band[i_near].max(initial=0)):
+            new = (band[i_near] <= earlier) | (differ & masks[earlier]).any(axis=1)
+            i_near, differ = i_near[new], differ[new]
+        if len(i_near):
+            yield i_near, i_near + step
+
+
+def _links(rows: pa.Table, pairs: Iterable[tuple[np.ndarray, np.ndarray]], threshold: float) -> pa.RecordBatch:
+    """(``id``, null, links) counts and (``id``, ``other``, 0) tree edges of the ``pairs`` that reach the threshold."""
+    ids, copies, unit = rows["id"].to_numpy(), rows["copies"].to_numpy(), _unit(rows["vector"])
+    links = np.zeros(len(ids), dtype=np.int64)
+    known, tree = Forest(len(ids)), []
+    for i, j in pairs:
+        exact = np.einsum("ij,ij->i", unit[i], unit[j]) >= threshold
+        i, j = i[exact], j[exact]
+        links[i] += copies[j]
+        links[j] += copies[i]
+        new = known.up[i] != known.up[j]
+        tree += [(p, q) for p, q in zip(i[new].tolist(), j[new].tolist()) if known.join(p, q)]
+    some = np.flatnonzero(links)
+    left, right = np.array(tree, dtype=np.int64).reshape(-1, 2).T
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.concatenate([ids[some], ids[left]])),
+            pa.concat_arrays([pa.nulls(len(some), pa.int64()), pa.array(ids[right])]),
+            pa.array(np.concatenate([links[some], np.zeros(len(left), np.int64)])),
+        ],
+        ["id", "other", "links"],
+    )
+
+
+def _found(classes: DataFrame, threshold: float) -> DataFrame:
+    """Link counts and tree edges of all distinct vectors."""
+    width, count = bands(classes.count(), threshold)
+    keys = ["size", "band", "key", "block_a", "block_b"]
+
+    def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, ends in whole_groups(batches, keys):
+            open_ = np.zeros(len(ends), dtype=bool)
+            for i, j in undecided(rows, ends, threshold, width, count):
+                open_[i] = open_[j] = True
+            yield from rows.filter(pa.array(open_)).to_batches()
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, ends in whole_groups(batches, keys):
+            yield _links(rows, undecided(rows, ends, threshold, width, count), threshold)
+
+    members = in_blocks(_codes(classes, threshold, width, count), keys[:3], "id", BLOCK)
+    shape = ", ".join(f"{name} {kind}" for name, kind in members.dtypes)
+    chosen = members.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(select, shape)
+    fetched = materialize(chosen).join(classes, "id")
+    return fetched.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "id long, other long, links long")
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.95, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -150,18 +203,12 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, key: str = "vec_id
     other. Rows that repeat a key count as rows of their own. Other columns are
     ignored.
     """
-    element = dict(vectors.dtypes)[vector].removeprefix("array<").removesuffix(">")
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = rows.withColumn("vector", F.when(usable, F.col("vector")))
     classes = materialize(rows.filter("vector is not null").groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).select("id", "copies", "vector"))
-    width, count = bands(classes.count(), threshold)
-    keys = ["size", "band", "key"]
-    members = in_blocks(_codes(classes, element, width, count), keys, "id", BLOCK)
-    found = materialize(
-        map_groups(members, [*keys, "block_a", "block_b"], lambda g: _links(g, threshold, width, count), "id long, other long, links long")
-    )
+    found = materialize(_found(classes, threshold))
     roots = components(found.filter("other is not null"), "id", "other")
     sums = found.groupBy("id").agg(F.sum("links").alias("links"))
     solved = classes.join(sums, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left")

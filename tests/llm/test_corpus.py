@@ -206,7 +206,9 @@ def test_pieces_are_those_of_the_library_and_decode(spark, data_dir):
     assert [x.tolist() for x in own.encode(texts)] == library.encode(texts)
 
 
-def test_near_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("block", [8, 1024])
+def test_near_vectors_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_vectors, "BLOCK", block)
     rng = np.random.default_rng(2)
     base = rng.normal(size=(30, 16))
     rows = [(base[i % 30] + rng.normal(size=16) * 0.06).tolist() for i in range(200)]
@@ -225,8 +227,12 @@ def test_pairs_at_the_threshold_share_a_band(rows):
     rng = np.random.default_rng(3)
     a, b = np.linalg.qr(rng.normal(size=(20_000, 64, 2)))[0].transpose(2, 0, 1)
     width, count = near_vectors.bands(rows, 0.95)
-    keys = [near_vectors.band_keys(near_vectors.encode(x)[0], width, count) for x in (a, 0.95 * a + np.sqrt(1 - 0.95**2) * b)]
+    signs, factors = zip(*(near_vectors.encode(x, near_vectors.rotation(64), 0.95) for x in (a, 0.95 * a + np.sqrt(1 - 0.95**2) * b)))
+    keys = [near_vectors.band_keys(x, width, count) for x in signs]
     assert (keys[0] != keys[1]).all(axis=1).mean() < 2 * near_vectors.MISS
+    angle = (signs[0] != signs[1]).sum(axis=1) * (factors[0] + factors[1]) / 2
+    assert abs(angle.mean() - np.arccos(0.95)) < 0.002
+    assert (angle > near_vectors.widest(signs[0].shape[1], 0.95)).mean() < near_vectors.MISS
 
 
 def test_components_of_a_long_chain(spark):
