@@ -51,4 +51,5 @@ def epoch_to_day_string(epoch_col: Column | str) -> Column:
 
 
 def parse_day(day_col: Column | str) -> Column:
-    return F.to_date(_col(day_col), "yyyy-MM-dd")
+    """Date of a 'yyyy-MM-dd' string; null if it is none."""
+    return F.try_to_date(_col(day_col), "yyyy-MM-dd")

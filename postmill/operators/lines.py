@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmill.config import COMMENT_FIELDS, INTEGER_FIELDS, SUBMISSION_FIELDS
+from postmill.functions.time import parse_day
 
 _STRING_TYPES = ("STRING", "VOID")
 _OUTPUT_FIELDS = ("id", "author", "created_utc", "title", "body", "num_comments", "total_awards_received")
@@ -72,7 +73,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "line_id",
         F.try_element_at(parts, F.lit(2)).alias("community"),
         F.try_element_at(parts, F.lit(3)).alias("mode"),
-        F.try_to_date(F.try_element_at(parts, F.lit(4)), "yyyy-MM-dd").alias("window_start"),
+        parse_day(F.try_element_at(parts, F.lit(4))).alias("window_start"),
         # Parsed as the only element of an array: trailing text or a second
         # object then makes the whole value invalid, so one parse decides.
         F.expr("try_parse_json(concat('[', line, ']'))").alias("_arr"),

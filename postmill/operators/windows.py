@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmill.config import epoch_of_day
-from postmill.functions.time import epoch_of_date, utc_date
+from postmill.functions.time import epoch_of_date, epoch_to_day_string, utc_date
 
 
 def feed_window_list(feeds: DataFrame) -> DataFrame:
@@ -54,14 +54,14 @@ def in_feed_weeks(records: DataFrame, feeds: DataFrame, mode: str) -> DataFrame:
 
 def window_labels(feeds: DataFrame) -> DataFrame:
     """Per feed window: last day, bounds in Unix seconds and lake key."""
-    w = feed_window_list(feeds)
-    return w.select(
+    start = epoch_of_date("window_start")
+    return feed_window_list(feeds).select(
         "feed_id",
         "window_start",
         F.date_add("window_start", 6).alias("window_last_day"),
-        epoch_of_date("window_start").alias("start_utc"),
+        start.alias("start_utc"),
         epoch_of_date("window_end").alias("end_utc"),
-        F.concat_ws("/", F.lower("subreddit"), "mode", F.date_format("window_start", "yyyy-MM-dd")).alias("lake_key"),
+        F.concat_ws("/", F.lower("subreddit"), "mode", epoch_to_day_string(start)).alias("lake_key"),
     )
 
 

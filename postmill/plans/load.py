@@ -1,8 +1,8 @@
 """Warehouse loads: posts, comments and term tables, one window at a time.
 
-Each load validates its batch against the window, overwrites the days the
-batch holds and drops the window's other days, so a rerun changes nothing and
-a failed step never leaves counts appended on top of old ones.
+Each load writes its batch to new files, checks it against the window, points the
+batch's days to the files and drops the window's other days, so a rerun changes
+nothing and a failed step never leaves counts appended on top of old ones.
 """
 
 from __future__ import annotations
@@ -61,9 +61,7 @@ def refresh_wordcount_window(
     day = date_column(mode)
     tables.create_partitioned_table(spark, table, wordcount_ddl(mode), day)
     counts = wordcount_by_date(records, lexicon, community, window, mode)
-    # The counts derive from the checkpointed vocabulary, so reading them twice
-    # (days, then rows) never rescans the archive; no second staging needed.
-    tables.replace_window(spark, table, counts, day, window, staged=True)
+    tables.replace_window(spark, table, counts, day, window)
 
 
 def append_wordcount(spark: SparkSession, table: str, counts: DataFrame, mode: str = SUBMISSION) -> None:
@@ -73,14 +71,14 @@ def append_wordcount(spark: SparkSession, table: str, counts: DataFrame, mode: s
     tables.append(spark, table, counts.select("word", F.col("wordcount").cast("long"), day))
 
 
-def load_posts_batch(spark: SparkSession, table: str, batch: DataFrame, window: Window, staged: bool = False) -> None:
+def load_posts_batch(spark: SparkSession, table: str, batch: DataFrame, window: Window) -> None:
     """Replace a window (any number of weeks) of a posts table with ``batch``.
 
     Weeks never share a day, so loading a range at once equals loading its
     weeks one by one, in any order or repeatedly.
     """
     tables.create_partitioned_table(spark, table, POSTS_DDL, "submission_date")
-    tables.replace_window(spark, table, batch, "submission_date", window, staged=staged)
+    tables.replace_window(spark, table, batch, "submission_date", window)
 
 
 def erase_deleted_posts(spark: SparkSession, table: str, submissions: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Tables are managed Parquet tables partitioned by a DATE column. Dropping a
 partition of a managed table removes its files, so deleting a day range is a
-metadata operation on whole days. A window is replaced by overwriting the
-days the batch holds (dynamic partition overwrite), then dropping the window's
-other days: the new counts are written before stale days are cleared, and
-nothing is ever appended on top of old rows.
+metadata operation on whole days. A window is replaced by writing its rows to
+new files first, then pointing its days to them and dropping its other days: a
+query that runs meanwhile still finds the files of replaced days, a failed write
+changes nothing, and nothing is ever appended on top of old rows.
 """
 
 from __future__ import annotations
@@ -72,11 +72,6 @@ def delete_window(spark: SparkSession, table: str, partition_col: str, window: W
     delete_date_range(spark, table, partition_col, window.first_day, window.last_day)
 
 
-def _batch_days(batch: DataFrame, partition_col: str) -> list[dt.date]:
-    """Distinct days of a batch: at most one row per calendar day, so small."""
-    return [r[0] for r in batch.select(partition_col).distinct().collect()]
-
-
 def _staged(batch: DataFrame) -> DataFrame:
     """The batch written once to the checkpoint folder, so validating it and
     inserting it read the same rows without computing them twice."""
@@ -105,27 +100,25 @@ def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, part
     spark.catalog.refreshTable(table)
 
 
-def replace_window(
-    spark: SparkSession, table: str, batch: DataFrame, partition_col: str, window: Window, staged: bool = False
-) -> None:
+def replace_window(spark: SparkSession, table: str, batch: DataFrame, partition_col: str, window: Window) -> None:
     """Make the window's days of ``table`` hold exactly ``batch``.
 
-    A batch row outside the window's days is rejected before anything is
-    written. Days in the batch are overwritten; window days the batch lacks
-    are dropped afterwards. Running it twice gives the same table. ``staged``
-    says the batch is already read from written files, so it is not
-    materialized again.
+    The rows are written once, to a new folder inside the table's own. A batch
+    row outside the window's days is rejected before the table changes. Each day
+    then changes from old to new rows at once; window days that the batch lacks are
+    dropped with their files. Running it twice gives the same table. Files of replaced
+    days stay in the table's folder, for queries that still read them, until the
+    table is dropped.
     """
-    allowed = set(window.days)
-    staged = batch if staged else _staged(batch)
-    days = _batch_days(staged, partition_col)
-    outside = [d for d in days if d not in allowed]
-    if outside:
-        shown = sorted(str(d) for d in outside)[:5]
-        raise ValueError(f"batch holds days outside {window.first_day}..{window.last_day}: {shown}")
-    if days:
-        _overwrite_partitions(spark, table, staged, [partition_col])
-    drop_days(spark, table, partition_col, allowed - set(days))
+    place = spark.sql(f"DESCRIBE EXTENDED {table}").filter("col_name = 'Location'").first().data_type
+    folder = f"{place}/load-{run_suffix()}"
+    rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in spark.table(table).schema])
+    others = [c for c in rows.columns if c != partition_col]
+    tiebreak = "id" if "id" in others else others[0]
+    cluster_for_write(rows, [partition_col], [tiebreak]).write.partitionBy(partition_col).parquet(folder)
+    # One row per calendar day.
+    written = spark.read.schema(f"{partition_col} DATE").parquet(folder).distinct().collect()
+    switch_days(spark, table, partition_col, {d: f"{folder}/{partition_col}={d}" for (d,) in written}, window.days)
 
 
 def _literal(value) -> str:

@@ -65,3 +65,23 @@ def test_delete_range_and_append(spark, scratch):
     assert content(spark, name) == sorted((i, v, d) for i, v, d in expect)
     tables.delete_date_range(spark, name, "d", dt.date(2022, 3, 6), dt.date(2022, 3, 12))
     assert len(content(spark, name)) == 3
+
+
+def test_files_of_replaced_days_outlive_a_load(spark, scratch):
+    name = table(spark, scratch)
+    tables.append(spark, name, rows(spark, BEFORE[1:2]))
+    for version in range(2):
+        files = spark.table(name).inputFiles()  # what a query planned before the load reads
+        old = content(spark, name)
+        tables.replace_window(spark, name, rows(spark, [("x", version, "2022-03-06")]), "d", WEEK)
+        assert content(spark, name) == [("x", version, "2022-03-06")]
+        assert [(r.id, r.v) for r in spark.read.parquet(*files).collect()] == [r[:2] for r in old]
+    tables.append(spark, name, rows(spark, [("y", 5, "2022-03-06")]))
+    assert len(content(spark, name)) == 2
+
+
+def test_partitions_of_a_loaded_window_can_be_replaced(spark, scratch):
+    name = table(spark, scratch)
+    tables.replace_window(spark, name, rows(spark, BEFORE[1:3]), "d", WEEK)
+    tables.replace_partitions(spark, name, rows(spark, [("z", 7, "2022-03-06")]), ["d"], [(dt.date(2022, 3, d),) for d in (6, 7)])
+    assert content(spark, name) == [("z", 7, "2022-03-06")]
