@@ -11,7 +11,7 @@ membership is then exact: it is decided by the first level that rejects it.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from postmill.llm.textscan import mix
 from postmill.session import materialize
 
-BITS_PER_KEY, PROBES = 10, 7
+PROBES = 7  # of a level, at least: one other key in 128 gets through
 # A cascade is sent to every executor; larger rule lists are refused rather than sent.
 MOST_KEYS = 50_000_000
 
@@ -33,23 +33,28 @@ class Level:
 
     bits: np.ndarray
     seed: int
+    probes: int
 
     @classmethod
-    def of(cls, keys: np.ndarray, seed: int) -> Level:
-        size = 64 * max(1, math.ceil(len(keys) * BITS_PER_KEY / 64))
-        marks = np.zeros(size, dtype=bool)
-        marks[cls.places(keys, size, seed)] = True
-        return cls(np.packbits(marks, bitorder="little"), seed)
-
-    @staticmethod
-    def places(keys: np.ndarray, size: int, seed: int) -> np.ndarray:
-        keys = mix(keys.astype(np.int64).view(np.uint64) + np.uint64(seed))
-        low, high = keys & np.uint64(0xFFFFFFFF), (keys >> np.uint64(32)) | np.uint64(1)
-        return ((low[:, None] + high[:, None] * np.arange(PROBES, dtype=np.uint64)) % np.uint64(size)).astype(np.int64)
+    def of(cls, keys: np.ndarray, seed: int, probes: int = PROBES) -> Level:
+        """A filter that one other key in ``2 ** probes`` gets through."""
+        level = cls(np.zeros(8 * math.ceil((len(keys) + 1) * probes / math.log(2) / 64), dtype=np.uint8), seed, probes)
+        for at in level.places(keys):
+            np.bitwise_or.at(level.bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
+        return level
+
+    def places(self, keys: np.ndarray) -> Iterator[np.ndarray]:
+        """The bit of every key, probe by probe. Probes are independent, as small filters need."""
+        keys = keys.astype(np.int64).view(np.uint64)
+        for probe in range(self.probes):
+            start = mix(np.array([self.seed * 64 + probe + 1], dtype=np.uint64))
+            yield (mix(keys ^ start) % np.uint64(len(self.bits) * 8)).astype(np.int64)
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
-        at = self.places(keys, len(self.bits) * 8, self.seed)
-        return ((self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1).all(axis=1)
+        out = np.ones(len(keys), dtype=bool)
+        for at in self.places(keys):
+            out &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+        return out
 
 
 def listed(levels: Sequence[Level], keys: np.ndarray) -> np.ndarray:
@@ -66,26 +71,23 @@ def listed(levels: Sequence[Level], keys: np.ndarray) -> np.ndarray:
 def build_cascade(rules: Sequence[str], universe: DataFrame) -> list[Level]:
     """Levels that tell ``rules`` from every other string in ``universe`` (column ``key``).
 
-    Spark hashes and tries the universe level by level; the driver only gets the
-    false positives of the first level, a hundredth of the number of rules for
-    each distinct key tried, and refuses to go on beyond ``MOST_KEYS``.
+    The first level is sized by both: it lets about as many other keys through as
+    there are rules, however large the universe is. So the deeper levels, which the
+    driver builds from these keys, grow with the rules alone.
     """
     if len(rules) > MOST_KEYS:
         raise ValueError(f"{len(rules)} rules; a cascade holds {MOST_KEYS} at most")
     spark = universe.sparkSession
     own = np.array([r[0] for r in spark.createDataFrame([(r,) for r in rules], "key string").select(F.xxhash64("key")).collect()], dtype=np.int64)
-    levels = [Level.of(own, 0)]
-    first = levels[0]
+    tried = universe.select(F.approx_count_distinct("key")).first()[0]
+    first = Level.of(own, 0, max(PROBES, math.ceil(math.log2((tried + 1) / (len(own) + 1)))))
 
     @F.pandas_udf("boolean")
     def passes(keys: pd.Series) -> pd.Series:
         return pd.Series(first.holds(keys.to_numpy()))
 
-    others = universe.select(F.xxhash64("key").alias("hash")).distinct().filter(passes("hash"))
-    found = others.limit(MOST_KEYS + 1).toPandas()["hash"].to_numpy()
-    if len(found) > MOST_KEYS:
-        raise ValueError("too many false positives for one cascade; raise BITS_PER_KEY")
-    inside, outside = own, np.setdiff1d(found, own)
+    found = universe.select(F.xxhash64("key").alias("hash")).filter(passes("hash")).distinct().toPandas()["hash"].to_numpy()
+    levels, inside, outside = [first], own, np.setdiff1d(found, own)
     while len(outside):
         levels.append(Level.of(outside, len(levels)))
         inside, outside = outside, inside[levels[-1].holds(inside)]
@@ -116,18 +118,19 @@ def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], url
     first in alphabetical order. A URL that no rule fits has a null rule; it is
     on no list, so its verdict is ``allow``. A null URL or one without ``://``
     has an empty host and path. Columns of these names that ``pages`` has
-    already are replaced.
+    already are replaced; all others stay.
     """
     if both := set(allow) & set(block):
         raise ValueError(f"rules both allowed and blocked: {sorted(both)}")
-    pages = pages.drop("host", "path", "rule", "verdict").withColumn("_host", host_of(F.col(url))).withColumn("_path", path_of(F.col(url)))
+    others = [pages[c] for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    pages = pages.select(F.struct(*others).alias("_row"), host_of(F.col(url)).alias("_host"), path_of(F.col(url)).alias("_path"))
     labels = F.size(F.split("_host", r"\."))
     keys = [
         F.when((labels >= n) & (F.length("_path") >= size), F.concat(F.substring_index("_host", ".", -n), F.substring("_path", 1, size)))
         for n, size in _shapes([*allow, *block])
     ]
     if not keys:
-        return pages.withColumnsRenamed({"_host": "host", "_path": "path"}).withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit("allow")})
+        return pages.select("_row.*", F.col("_host").alias("host"), F.col("_path").alias("path"), F.lit(None).cast("string").alias("rule"), F.lit("allow").alias("verdict"))
     candidates = F.array_distinct(F.array_compact(F.array(*keys)))
     hosts = materialize(pages.select(F.explode(candidates).alias("key")).distinct())
     allowed, blocked = build_cascade(allow, hosts), build_cascade(block, hosts)
@@ -147,9 +150,10 @@ def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], url
         lambda x: F.when(x["_allow"] | x["_block"], F.struct((-F.length(x["_keys"])).alias("order"), x["_keys"].alias("rule"), x["_block"].alias("block"))),
     )
     best = F.array_min(F.array_compact(fits))
-    return (
-        tried.withColumn("_best", best)
-        .withColumns({"rule": F.col("_best.rule"), "verdict": F.when(F.col("_best.block"), "block").otherwise("allow")})
-        .withColumnsRenamed({"_host": "host", "_path": "path"})
-        .drop("_keys", "_allow", "_block", "_best")
+    return tried.withColumn("_best", best).select(
+        "_row.*",
+        F.col("_host").alias("host"),
+        F.col("_path").alias("path"),
+        F.col("_best.rule").alias("rule"),
+        F.when(F.col("_best.block"), "block").otherwise("allow").alias("verdict"),
     )

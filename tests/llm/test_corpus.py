@@ -60,6 +60,31 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert url_filter.listed(levels, hashes[keys].to_numpy()).tolist() == [i < 500 for i in range(5000)]
 
 
+def test_few_other_keys_pass_the_first_level(spark):
+    rules = [f"site{i}.net/" for i in range(5)]
+    universe = spark.range(300_000).select(F.concat(F.lit("page"), "id", F.lit("/")).alias("key"))
+    first = url_filter.build_cascade(rules, universe)[0]
+    hashes = universe.select(F.xxhash64("key").alias("h")).toPandas()["h"].to_numpy()
+    assert first.holds(hashes).sum() <= 40
+
+
+def test_verdicts_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    draw = lambda options, most: [str(x) for x in rng.choice(options, rng.integers(1, most + 1))]
+    rules = sorted({".".join(draw(["a", "b", "c"], 2)) + "/" + "".join(draw(["x", "y"], 3))[: rng.integers(0, 4)] for _ in range(25)})
+    allow, block = rules[::2], rules[1::2]
+    urls = ["http://" + ".".join(draw(["a", "B", "c"], 4)) + "/" + "".join(draw(["x", "y", "?", "/"], 5)) for _ in range(400)]
+    pages = spark.createDataFrame([(u, "mine", "too") for u in urls], "url string, _host string, _row string")
+    for row in url_filter.judge_urls(pages, allow, block).collect():
+        host, _, rest = row.url.removeprefix("http://").partition("/")
+        path = "/" + rest.partition("?")[0]
+        fits = [r for r in rules if ("." + host.lower()).endswith("." + r.partition("/")[0]) and path.startswith("/" + r.partition("/")[2])]
+        best = min(fits, key=lambda r: (-len(r), r), default=None)
+        assert (row.host, row.path, row.rule) == (host.lower(), path, best)
+        assert row.verdict == ("block" if best in block else "allow")
+        assert (row["_host"], row["_row"]) == ("mine", "too")
+
+
 def test_shingles_of_few_words():
     for n in range(6):
         assert [len(x) for x in shingle_sets(pa.array([" ".join("abcde"[:n])]))] == [min(n, 1)]
