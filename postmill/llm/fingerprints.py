@@ -82,13 +82,14 @@ def fingerprint_documents(docs: DataFrame, text: str, others: Sequence[str] = ()
     """Add ``<column>_fingerprint`` for ``text`` and every column of ``others``,
     and ``<other>_likeness``, the estimated resemblance of each of these to ``text``.
 
-    The text columns themselves are dropped; all other columns stay. A null text
+    The text columns themselves are dropped and columns of the added names replaced;
+    all other columns stay. A null text
     is an empty one; an empty or wordless text has an empty fingerprint, which is
     like another empty one (1.0) and unlike the rest (0.0).
     """
     columns = [text, *others]
-    kept = [c for c in docs.columns if c not in columns]
     made = [f"{c}_fingerprint string" for c in columns] + [f"{c}_likeness double" for c in others]
+    kept = [c for c in docs.columns if c not in (*columns, *(m.split()[0] for m in made))]
     types = dict(docs.dtypes)
     schema = ", ".join([*(f"`{c}` {types[c]}" for c in kept), *made])
 

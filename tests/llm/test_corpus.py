@@ -91,6 +91,21 @@ def test_shingles_of_few_words():
     assert [len(x) for x in shingle_sets(pa.array(["one two", None]))] == [1, 0]
 
 
+def test_likeness_matches_brute_force(spark):
+    rng = np.random.default_rng(7)
+    words = [f"w{i}" for i in range(900)]
+    pairs = [(" ".join(words[:600]), " ".join(words[start : start + 600])) for start in rng.integers(0, 300, 40).tolist()]
+    pairs += [(None, ""), ("", "a b"), ("a b", "a b"), ("a b", None)]
+    frame = spark.createDataFrame([(i, a, b, "old") for i, (a, b) in enumerate(pairs)], "n int, a string, b string, a_fingerprint string")
+    got = {r.n: r for r in fingerprints.fingerprint_documents(frame, "a", ["b"]).collect()}
+    shingles = lambda text: {tuple(w[i : i + 5]) for w in [(text or "").split()] for i in range(max(len(w) - 4, min(len(w), 1)))}
+    for i, texts in enumerate(pairs):
+        a, b = map(shingles, texts)
+        true = len(a & b) / len(a | b) if a | b else 1.0
+        assert abs(got[i].b_likeness - true) <= 4 * np.sqrt(true * (1 - true) / fingerprints.K)
+        assert got[i].a_fingerprint != "old"
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 4, 5])
 def test_similar_documents_of_one_short_row(spark, n):
     got = similarity_join.similar_documents(docs_of(spark, [" ".join("abcde"[:n])])).collect()
