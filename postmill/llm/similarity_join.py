@@ -58,6 +58,23 @@ def fold(bits: np.ndarray, words: int) -> np.ndarray:
     return np.bitwise_or.reduce(bits.reshape(-1, words), axis=0)
 
 
+def repeated(held: list[np.ndarray], times: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values that the arrays hold at least ``times`` times in all, and how often.
+
+    Empties ``held`` and sorts in place, so that little more than one copy is in memory.
+    """
+    values = np.empty(sum(map(len, held)), dtype=np.uint64)
+    end = len(values)
+    while held:
+        last = held.pop()
+        values[end - len(last) : end] = last
+        end -= len(last)
+    values.sort()
+    later = values[times - 1 :]
+    often = np.unique(later[later == values[: len(later)]])
+    return often, np.searchsorted(values, often, side="right") - np.searchsorted(values, often)
+
+
 def frequent_shingles(docs: DataFrame, text: str, size: int) -> np.ndarray:
     """Shingles many documents hold, counted over all texts; at most ``FREQUENT_SHINGLES``.
 
@@ -66,12 +83,9 @@ def frequent_shingles(docs: DataFrame, text: str, size: int) -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for part in parts(batch, 0) for s in shingle_sets(part.column(0), size)]
-            values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-            often = counts >= LOCAL_REPEATS
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "docs"]
-            )
+            held = [np.concatenate([np.empty(0, np.uint64), *shingle_sets(part.column(0), size)]) for part in parts(batch, 0)]
+            values, counts = repeated(held, LOCAL_REPEATS)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["shingle", "docs"])
 
     counts = docs.select(text).mapInArrow(count, "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs"))
     top = counts.orderBy(F.desc("docs"), "shingle").limit(FREQUENT_SHINGLES).select("shingle").collect()

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -205,6 +206,20 @@ def test_only_texts_larger_than_a_shard_are_cut(spark):
     assert set(got["_key"]) == {"mine"} and all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
 
 
+def test_repeated_shingles_need_little_memory():
+    rng = np.random.default_rng(5)
+    held = [rng.integers(0, 400_000, 100_000).astype(np.uint64) for _ in range(12)]
+    values, counts = np.unique(np.concatenate(held), return_counts=True)
+    size = sum(x.nbytes for x in held)
+    tracemalloc.start()
+    got = similarity_join.repeated(held, 4)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(got[0], values[counts >= 4]) and np.array_equal(got[1], counts[counts >= 4])
+    assert most < 2 * size
+    assert [len(x) for x in similarity_join.repeated([np.ones(3, np.uint64)], 4)] == [0, 0]
+
+
 def test_quality_holds_on_unseen_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     held = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
