@@ -230,6 +230,28 @@ def test_quality_holds_on_unseen_documents(spark, data_dir):
     assert empty.score(quality.features(pa.array([None, "", "x"]))).tolist() == [0.5] * 3
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    # made up for the test: mostly plain texts, and few good ones with a mark of their own
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4000 == 7, "a = b").otherwise("some words").alias("text"))
+    labels = docs.select("doc_id", (F.col("text") == "a = b").cast("int").alias("quality"))
+    model = quality.train(docs, labels)
+    x = quality.features(pa.array(["some words", "a = b"]))
+    assert np.allclose(model.mean, x[0] + (x[1] - x[0]) * 3 / 12_000)
+    low, high = model.score(x)
+    assert low < 0.5 < high
+
+
+def test_quality_steps_follow_all_pairs():
+    rng = np.random.default_rng(3)
+    x, good, w = rng.normal(size=(3000, 3)), rng.random(3000) < 0.3, np.array([0.5, -1.0, 0.2])
+    apart = (x[good][:, None] - x[~good]).reshape(-1, 3)
+    p = 1 / (1 + np.exp(apart @ w))
+    slope = apart.T @ p / len(p) - 1e-3 * w
+    curve = (apart * (p * (1 - p))[:, None]).T @ apart / len(p) + 1e-3 * np.eye(3)
+    total = quality.tally(x, good.astype(int), w).reshape(2, quality.CLASSES, -1)
+    assert np.allclose(quality.newton_step(total, w), np.linalg.solve(curve, slope), rtol=0.01)
+
+
 def test_packing_wastes_little_and_keeps_ids(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
