@@ -38,7 +38,7 @@ from postmill.session import materialize
 
 # Rows of whole buckets that are ranked together.
 ROWS = 4096
-# Stretches of the largest bucket that one task ranks; that takes about 7 KB for each.
+# Stretches of the largest bucket that one task ranks; that takes about 4 KB for each.
 LARGE = 1 << 14
 _PLACE_BITS = 21
 _SPAN = (1 << _PLACE_BITS) - 1024
@@ -181,10 +181,9 @@ def repeated_strings(buckets: np.ndarray, leads: np.ndarray, texts: list[bytes],
         for block in blocks[at + 1 : at + steps]:
             rank = np.unique(rank * len(texts) + block, return_inverse=True)[1]
         ranks.append(rank)
-    codes = BYTE_CODES[table]
     sums, down = np.zeros((len(texts), table.shape[1] + 1), dtype=np.uint64), prefix_sums(np.zeros(table.shape[1], np.uint64))[1]
     for i in range(len(texts)):
-        sums[i] = prefix_sums(codes[i])[0]
+        sums[i] = prefix_sums(BYTE_CODES[table[i]])[0]
     piece = lambda a, b: (sums[:, b] - sums[:, a]) * down[a]
     bucket = mix(buckets.view(np.uint64))
     out = np.zeros((len(texts), width + 1), dtype=bool)
@@ -320,6 +319,10 @@ def kept_bytes(text: str, repeats: str = "repeats") -> Column:
 
 
 def kept_text(text: str, repeats: str = "repeats") -> Column:
-    """The text outside its repeats; characters that a cut splits go too."""
+    """The text outside its repeats; characters that a cut splits go too.
+
+    It is decoded once, also where a filter on it follows. Spark would copy a
+    deterministic function into the filter, and each task would need two Python workers.
+    """
     whole = F.arrow_udf(lambda raw: pa.array([r.as_py().decode("utf-8", "ignore") for r in raw], pa.string()), "string")
-    return F.when(F.size(repeats) > 0, whole(kept_bytes(text, repeats))).otherwise(F.col(text))
+    return F.when(F.size(repeats) > 0, whole.asNondeterministic()(kept_bytes(text, repeats))).otherwise(F.col(text))

@@ -18,8 +18,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-WINDOW = 1 << 20
-PART = 1 << 20
+WINDOW = 1 << 18
+PART = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 3
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACES = b" \t\n\v\f\r"

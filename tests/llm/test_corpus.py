@@ -185,6 +185,23 @@ def test_no_task_ranks_a_large_bucket(spark, monkeypatch):
     assert all(r["count"] <= 100 for r in ranked[0].groupBy("bucket").count().collect())
 
 
+def test_cut_texts_need_one_python_worker(spark):
+    docs = docs_of(spark, ["x" * 300, "x" * 300, "short"]).withColumn("n_chars", F.length("text").cast("long"))
+    plan = corpus_pipeline.cut_repeated_passages(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert sum("ArrowEvalPython" in line for line in plan.split("Initial Plan")[0].splitlines()) == 1
+
+
+def test_ranking_stretches_needs_little_memory():
+    rng = np.random.default_rng(6)
+    texts = [rng.integers(97, 123, 320, dtype=np.uint8).tobytes() for _ in range(4096)]
+    given = np.zeros(4096, np.int64), np.full(4096, 160), texts, np.ones(4096, np.int64), 200
+    tracemalloc.start()
+    got = passages.repeated_strings(*given)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert not got.any() and most < 4500 * 4096
+
+
 def test_shards_are_even_and_gapless(spark):
     texts = ["hot"] * 700 + [None] + [f"text {i}" * (i % 9) for i in range(1300)]
     docs = docs_of(spark, texts).withColumn("size", F.lit(10) + F.coalesce(F.length("text"), F.lit(0)))
